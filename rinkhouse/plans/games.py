@@ -92,3 +92,87 @@ def build_games(landing: Landing) -> DataFrame:
 def completed_games(games: DataFrame) -> DataFrame:
     """Ids and seasons of games the table holds as completed."""
     return games.filter(F.col("completed")).select("game_id", "season")
+
+
+# DuckDB statement of the same table, over the landing tables as views.  Used
+# by the tests as an independent check of the DataFrame plan.
+GOOD_DOC_SQL = (
+    "status = 200 AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
+)
+CLUB_LIST_SQL = "['ANA','BOS','BUF','CGY','CAR','CHI','COL','CBJ','DAL','DET','EDM','FLA','LAK','MIN','MTL','NSH'," \
+    "'NJD','NYI','NYR','OTT','PHI','PIT','SJS','SEA','STL','TBL','TOR','UTA','VAN','VGK','WSH','WPG']"
+
+
+def game_fields_sql(g: str, season: str) -> str:
+    """SQL select list of the 12 games columns from a JSON game ``g``."""
+    off = (f"CASE WHEN NOT json_exists({g}, '$.easternUTCOffset') THEN '-05:00' "
+           f"WHEN json_type({g}, '$.easternUTCOffset') = 'VARCHAR' THEN {g}->>'$.easternUTCOffset' END")
+    hours = f"TRY_CAST(trim(split_part({off}, ':', 1)) AS INTEGER)"
+    mins = (f"CASE WHEN len(string_split({off}, ':')) > 1 THEN TRY_CAST(trim(split_part({off}, ':', 2)) AS INTEGER) "
+            f"ELSE 0 END")
+    start = f"epoch(try_strptime({g}->>'$.startTimeUTC', '%Y-%m-%dT%H:%M:%SZ'))::BIGINT"
+    secs = f"({start} + {hours} * 3600 + {mins} * 60)"
+    day = f"((({secs} % 86400) + 86400) % 86400)"
+    done = f"coalesce(({g}->>'$.gameState') IN ('OFF', 'FINAL'), false)"
+    lpt = f"({g}->>'$.gameOutcome.lastPeriodType')"
+    return f"""
+        ({g}->>'$.id')::BIGINT AS game_id,
+        {season}::INTEGER AS season,
+        TRY_CAST({g}->>'$.gameDate' AS DATE) AS date,
+        CASE WHEN {secs} IS NOT NULL THEN printf('%02d:%02d:%02d', {day} // 3600, ({day} % 3600) // 60, {day} % 60)
+        END AS time,
+        {g}->>'$.venue.default' AS location,
+        {g}->>'$.homeTeam.abbrev' AS home_team,
+        CASE WHEN {done} THEN TRY_CAST({g}->>'$.homeTeam.score' AS SMALLINT) END AS home_score,
+        {g}->>'$.awayTeam.abbrev' AS away_team,
+        CASE WHEN {done} THEN TRY_CAST({g}->>'$.awayTeam.score' AS SMALLINT) END AS away_score,
+        CASE WHEN {done} THEN coalesce({lpt} <> '' AND {lpt} <> 'REG', false) END AS overtime,
+        CASE WHEN {done} THEN coalesce({lpt} <> '' AND {lpt} = 'SO', false) END AS shootout,
+        {done} AS completed"""
+
+
+def valid_game_sql(g: str) -> str:
+    return (f"({g}->>'$.gameType') = '2' AND coalesce(({g}->>'$.id')::BIGINT, 0) <> 0 "
+            f"AND coalesce({g}->>'$.gameDate', '') <> '' AND coalesce({g}->>'$.homeTeam.abbrev', '') <> '' "
+            f"AND coalesce({g}->>'$.awayTeam.abbrev', '') <> ''")
+
+
+GAME_WINNERS_CTE = f"""
+sched AS (SELECT * REPLACE (CASE WHEN {GOOD_DOC_SQL} THEN payload END AS payload)
+          FROM schedule_docs WHERE {GOOD_DOC_SQL}),
+sched_ts AS (SELECT load_id, max(fetched_at) AS load_ts FROM sched GROUP BY load_id),
+sched_el AS (
+    SELECT load_id, doc_id, fetched_at, team, season AS req_season,
+           unnest(json_extract(payload, '$.games[*]')) AS g,
+           generate_subscripts(json_extract(payload, '$.games[*]'), 1) AS pos
+    FROM sched),
+sched_rows AS (
+    SELECT load_id, doc_id, fetched_at, pos, list_position({CLUB_LIST_SQL}, team) - 1 AS team_rank,
+           {game_fields_sql('g', 'req_season')}
+    FROM sched_el WHERE {valid_game_sql('g')}),
+sched_valid AS (
+    SELECT * FROM sched_rows
+    WHERE date IS NOT NULL AND length(home_team) <= 3 AND length(away_team) <= 3),
+load_winners AS (
+    SELECT w.*, t.load_ts FROM (
+        SELECT *, row_number() OVER (PARTITION BY load_id, game_id
+                                     ORDER BY team_rank NULLS LAST, fetched_at DESC, doc_id DESC, pos) AS rn
+        FROM sched_valid) w JOIN sched_ts t USING (load_id)
+    WHERE rn = 1)"""
+
+GAMES_CTE = GAME_WINNERS_CTE + """,
+games_agg AS (
+    SELECT game_id,
+           arg_min({'season': season, 'date': date, 'time': time, 'location': location,
+                    'home_team': home_team, 'away_team': away_team, 'ts': load_ts}, load_id) AS f,
+           arg_max({'home_score': home_score, 'away_score': away_score, 'overtime': overtime,
+                    'shootout': shootout, 'completed': completed, 'ts': load_ts}, load_id) AS l
+    FROM load_winners GROUP BY game_id),
+games AS (
+    SELECT game_id, f.season AS season, f.date AS date, f.time AS time, f.location AS location,
+           f.home_team AS home_team, l.home_score AS home_score, f.away_team AS away_team,
+           l.away_score AS away_score, l.overtime AS overtime, l.shootout AS shootout,
+           l.completed AS completed, f.ts AS created_at, l.ts AS updated_at
+    FROM games_agg)"""
+
+INGEST_GAMES_SQL = f"WITH {GAMES_CTE}\nSELECT * FROM games"

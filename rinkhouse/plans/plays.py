@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions import shot_distance, strength
 from rinkhouse.operators.constraints import enforce_constraints
+from rinkhouse.plans.games import GAMES_CTE, GOOD_DOC_SQL
 from rinkhouse.operators.joins import semi_join
 from rinkhouse.operators.merge import ORDER_COLS, merge_latest
 from rinkhouse.schemas import PBP_PAYLOAD, PLAY_BY_PLAY
@@ -108,3 +109,102 @@ def build_play_by_play(landing: Landing, completed: DataFrame) -> DataFrame:
     """The play_by_play table (with order and home-id columns kept)."""
     valid, _ = candidate_plays(landing, completed)
     return latest_plays(valid)
+
+
+# DuckDB statement of the same table over the landing tables, for the tests.
+# ``PLAYS_CTE`` needs the ``games`` CTE of ``rinkhouse.plans.games.GAMES_CTE``.
+def _play_select_sql(pl: str) -> str:
+    d = f"{pl}->'$.details'"
+    et = f"({pl}->>'$.typeDescKey')"
+    sc = f"({pl}->>'$.situationCode')"
+    owner = f"TRY_CAST({d}->>'$.eventOwnerTeamId' AS INTEGER)"
+    away = f"TRY_CAST(substr({sc}, 2, 1) AS INTEGER)"
+    home = f"TRY_CAST(substr({sc}, 3, 1) AS INTEGER)"
+    edge = f"CASE WHEN {owner} = home_id THEN {home} - {away} ELSE {away} - {home} END"
+    side = f"({pl}->>'$.homeTeamDefendingSide')"
+    x = f"TRY_CAST({d}->>'$.xCoord' AS INTEGER)"
+    y = f"TRY_CAST({d}->>'$.yCoord' AS INTEGER)"
+    net = f"CASE WHEN ({owner} = home_id) = ({side} = 'left') THEN 89 ELSE -89 END"
+    zone = f"({d}->>'$.zoneCode')"
+
+    def big(name):
+        return f"TRY_CAST({d}->>'$.{name}' AS BIGINT)"
+
+    def small(name):
+        return f"TRY_CAST({d}->>'$.{name}' AS SMALLINT)"
+
+    return f"""
+        game_id::BIGINT AS game_id,
+        TRY_CAST({pl}->>'$.eventId' AS INTEGER) AS event_id,
+        TRY_CAST({pl}->>'$.sortOrder' AS INTEGER) AS sort_order,
+        TRY_CAST({pl}->>'$.periodDescriptor.number' AS SMALLINT) AS period,
+        {pl}->>'$.periodDescriptor.periodType' AS period_type,
+        {pl}->>'$.timeInPeriod' AS time_in_period,
+        {pl}->>'$.timeRemaining' AS time_remaining,
+        {et} AS event_type,
+        TRY_CAST({pl}->>'$.typeCode' AS SMALLINT) AS type_code,
+        {sc} AS situation_code,
+        CASE WHEN length({sc}) = 4 AND {owner} IS NOT NULL AND {away} IS NOT NULL AND {home} IS NOT NULL
+             THEN CASE WHEN {edge} = 0 THEN 'EV' WHEN {edge} > 0 THEN 'PP' ELSE 'SH' END END AS strength,
+        {side} AS home_team_defending_side,
+        TRY_CAST({x} AS SMALLINT) AS x_coord,
+        TRY_CAST({y} AS SMALLINT) AS y_coord,
+        {zone} AS zone,
+        {owner} AS event_owner_team_id,
+        CASE WHEN {et} IN ('shot-on-goal', 'goal', 'missed-shot') AND {zone} = 'O' AND {x} IS NOT NULL
+                  AND {y} IS NOT NULL AND {side} IS NOT NULL AND {owner} IS NOT NULL
+             THEN round(sqrt(({x} - ({net})) ** 2 + {y} ** 2))::SMALLINT END AS distance,
+        {big('winningPlayerId')} AS winning_player_id,
+        {big('losingPlayerId')} AS losing_player_id,
+        {big('hittingPlayerId')} AS hitting_player_id,
+        {big('hitteePlayerId')} AS hittee_player_id,
+        {big('shootingPlayerId')} AS shooting_player_id,
+        {d}->>'$.shotType' AS shot_type,
+        {big('goalieInNetId')} AS goalie_in_net_id,
+        {small('awaySOG')} AS away_sog,
+        {small('homeSOG')} AS home_sog,
+        {big('scoringPlayerId')} AS scoring_player_id,
+        {small('scoringPlayerTotal')} AS scoring_player_total,
+        {big('assist1PlayerId')} AS assist1_player_id,
+        {small('assist1PlayerTotal')} AS assist1_player_total,
+        {big('assist2PlayerId')} AS assist2_player_id,
+        {small('assist2PlayerTotal')} AS assist2_player_total,
+        {small('awayScore')} AS away_score,
+        {small('homeScore')} AS home_score,
+        {big('blockingPlayerId')} AS blocking_player_id,
+        CASE WHEN {et} = 'blocked-shot' THEN {d}->>'$.reason' END AS block_reason,
+        {big('playerId')} AS player_id,
+        CASE WHEN {et} = 'stoppage' THEN {d}->>'$.reason' END AS stoppage_reason,
+        CASE WHEN {et} = 'stoppage' THEN {d}->>'$.secondaryReason' END AS stoppage_secondary_reason,
+        CASE WHEN {et} = 'missed-shot' THEN {d}->>'$.reason' END AS miss_reason"""
+
+
+PLAY_COLUMNS_SQL = ", ".join(PLAY_BY_PLAY.data_columns)
+PLAY_TABLE_COLUMNS_SQL = ", ".join(PLAY_BY_PLAY.columns)
+
+PLAYS_CTE = f"""
+pbp AS (
+    SELECT * REPLACE (CASE WHEN {GOOD_DOC_SQL} THEN payload END AS payload) FROM pbp_docs
+    WHERE game_id IN (SELECT game_id FROM games WHERE completed) AND {GOOD_DOC_SQL}),
+pbp_ok AS (
+    SELECT * FROM pbp
+    WHERE (payload->>'$.homeTeam.id') IS NOT NULL AND coalesce(json_array_length(payload, '$.plays'), 0) > 0),
+play_el AS (
+    SELECT doc_id, fetched_at, game_id, (payload->>'$.homeTeam.id')::INTEGER AS home_id,
+           unnest(json_extract(payload, '$.plays[*]')) AS pl,
+           generate_subscripts(json_extract(payload, '$.plays[*]'), 1) AS pos
+    FROM pbp_ok),
+play_rows AS (SELECT {_play_select_sql('pl')}, home_id, doc_id, fetched_at, pos FROM play_el),
+play_valid AS (
+    SELECT * FROM play_rows
+    WHERE event_id IS NOT NULL AND period IS NOT NULL AND time_in_period IS NOT NULL AND event_type IS NOT NULL
+      AND coalesce(length(situation_code), 0) <= 4 AND coalesce(length(zone), 0) <= 1),
+play_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY game_id, event_id ORDER BY fetched_at DESC, doc_id DESC, pos DESC) AS rn,
+           min(fetched_at) OVER (PARTITION BY game_id, event_id) AS first_at
+    FROM play_valid),
+plays AS (
+    SELECT {PLAY_COLUMNS_SQL}, first_at AS created_at, fetched_at AS updated_at, home_id
+    FROM play_ranked WHERE rn = 1)"""
+
+INGEST_PLAY_BY_PLAY_SQL = f"WITH {GAMES_CTE},{PLAYS_CTE}\nSELECT {PLAY_TABLE_COLUMNS_SQL} FROM plays"
