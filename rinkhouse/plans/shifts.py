@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.constraints import enforce_constraints
+from rinkhouse.plans.games import GAMES_CTE, GOOD_DOC_SQL
 from rinkhouse.operators.joins import semi_join
 from rinkhouse.operators.merge import ORDER_COLS, merge_latest
 from rinkhouse.schemas import SHIFT_PAYLOAD, SHIFTS
@@ -61,3 +62,35 @@ def build_shifts(landing: Landing, completed: DataFrame) -> DataFrame:
     """The shifts table (with order columns kept)."""
     valid, _ = candidate_shifts(landing, completed)
     return latest_shifts(valid)
+
+
+# DuckDB statement of the same table, for the tests; needs the ``games`` CTE.
+SHIFTS_CTE = f"""
+shift_src AS (
+    SELECT * REPLACE (CASE WHEN {GOOD_DOC_SQL} THEN payload END AS payload) FROM shift_docs
+    WHERE game_id IN (SELECT game_id FROM games WHERE completed) AND {GOOD_DOC_SQL}),
+shift_el AS (
+    SELECT doc_id, fetched_at, unnest(json_extract(payload, '$.data[*]')) AS s,
+           generate_subscripts(json_extract(payload, '$.data[*]'), 1) AS pos
+    FROM shift_src),
+shift_rows AS (
+    SELECT TRY_CAST(s->>'$.id' AS BIGINT) AS shift_id, TRY_CAST(s->>'$.gameId' AS BIGINT) AS game_id,
+           TRY_CAST(s->>'$.playerId' AS BIGINT) AS player_id, TRY_CAST(s->>'$.period' AS SMALLINT) AS period,
+           TRY_CAST(s->>'$.shiftNumber' AS SMALLINT) AS shift_number, s->>'$.startTime' AS start_time,
+           s->>'$.endTime' AS end_time, s->>'$.duration' AS duration, TRY_CAST(s->>'$.teamId' AS INTEGER) AS team_id,
+           s->>'$.teamAbbrev' AS team_abbrev, TRY_CAST(s->>'$.typeCode' AS SMALLINT) AS type_code,
+           TRY_CAST(s->>'$.detailCode' AS SMALLINT) AS detail_code,
+           TRY_CAST(s->>'$.eventNumber' AS INTEGER) AS event_number, doc_id, fetched_at, pos
+    FROM shift_el),
+shift_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY shift_id ORDER BY fetched_at DESC, doc_id DESC, pos DESC) AS rn,
+           min(fetched_at) OVER (PARTITION BY shift_id) AS first_at
+    FROM shift_rows
+    WHERE shift_id IS NOT NULL AND game_id IS NOT NULL AND player_id IS NOT NULL AND period IS NOT NULL
+      AND start_time IS NOT NULL AND end_time IS NOT NULL AND coalesce(length(team_abbrev), 0) <= 3),
+shifts AS (
+    SELECT shift_id, game_id, player_id, period, shift_number, start_time, end_time, duration, team_id,
+           team_abbrev, type_code, detail_code, event_number, first_at AS created_at, fetched_at AS updated_at
+    FROM shift_ranked WHERE rn = 1)"""
+
+INGEST_SHIFTS_SQL = f"WITH {GAMES_CTE},{SHIFTS_CTE}\nSELECT * FROM shifts"
