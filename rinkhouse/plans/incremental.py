@@ -1,0 +1,73 @@
+"""Incremental maintenance of play_by_play.
+
+A full load re-reads every document of every completed game.  This job keeps
+the stored table current by merging only what changed since its last run:
+
+* documents that landed at or after the previous run's landing watermark, and
+* every document of games that became completed since the previous run;
+* plays of games that are no longer completed are dropped.
+
+The state folder remembers the watermark and the completed games.  Plays
+carry their winning document's order, so merging a late document with an
+older ``fetched_at`` never overwrites a newer value, and a rerun merges
+nothing new.  Only the seasons that received or lost rows are rewritten.
+With the landing table partitioned by landing date, the watermark filter
+prunes every older partition, so a run reads only the new documents plus
+those of newly completed games.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rinkhouse.operators.joins import small_side
+from rinkhouse.plans.games import build_games, completed_games
+from rinkhouse.schemas import PLAY_BY_PLAY
+from rinkhouse.sources.landing import Landing
+from rinkhouse.storage.keyed import KeyedStore
+from rinkhouse.storage.tables import VersionedTable
+from rinkhouse.streaming.jobs import play_batch_rows, play_store
+
+COMPLETED_SCHEMA = T.StructType([T.StructField("game_id", T.LongType()), T.StructField("season", T.IntegerType())])
+WATERMARK_SCHEMA = T.StructType([T.StructField("landed_watermark", T.TimestampNTZType())])
+
+
+class IncrementalPlayByPlay:
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark = spark
+        self.store: KeyedStore = play_store(spark, state_dir)
+        self.completed_state = VersionedTable(spark, f"{state_dir}/completed")
+        self.watermark_state = VersionedTable(spark, f"{state_dir}/watermark")
+
+    def read(self) -> DataFrame:
+        return self.store.read().select(*PLAY_BY_PLAY.columns)
+
+    def _previous(self):
+        before = self.completed_state.read(COMPLETED_SCHEMA)
+        wm = self.watermark_state.read(WATERMARK_SCHEMA)
+        mark = wm.collect()[0][0] if wm is not None else None
+        return before, mark
+
+    def update(self, landing: Landing, games: DataFrame | None = None) -> DataFrame:
+        """Merge what is new in ``landing`` (games from ``games`` or its schedules) into the table."""
+        games = build_games(landing) if games is None else games
+        now = small_side(completed_games(games))
+        before, mark = self._previous()
+        docs = landing.table("pbp_docs")
+        if before is not None and mark is not None:
+            newly = now.join(before, "game_id", "left_anti").select("game_id", F.lit(True).alias("newly"))
+            docs = docs.join(small_side(newly), "game_id", "left") \
+                .filter((F.col("landed_at") >= F.lit(mark)) | F.col("newly").isNotNull()).drop("newly")
+            removed = before.join(now, "game_id", "left_anti")
+        else:
+            removed = self.spark.createDataFrame([], COMPLETED_SCHEMA)
+        # The watermark and removed seasons are single values per run: bounded metadata.
+        next_mark = landing.table("pbp_docs").agg(F.max("landed_at")).collect()[0][0]
+        removed_seasons = [r.season for r in removed.select("season").distinct().collect()]
+        rows = play_batch_rows(docs, now)
+        self.store.merge_latest(rows, removed=removed.select("game_id"), removed_partitions=removed_seasons)
+        v = self.completed_state.write(now)
+        self.watermark_state.write(self.spark.createDataFrame([(next_mark,)], WATERMARK_SCHEMA), version=v)
+        return self.read()

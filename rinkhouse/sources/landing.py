@@ -26,16 +26,24 @@ LANDED_AT_TABLES = ["pbp_docs", "shift_docs", "odds_docs"]
 class Landing:
     """The landing folder of one lake: ``<root>/<table>.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.overrides = dict(overrides or {})
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A landing table; ``overrides`` may stand in for any of them (a filtered view, a test input)."""
+        if name in self.overrides:
+            return self.overrides[name]
         return self.spark.read.parquet(self.path(name))
 
+    def with_tables(self, **tables: DataFrame) -> "Landing":
+        """The same landing folder with some tables replaced."""
+        return Landing(self.spark, self.root, {**self.overrides, **tables})
+
     def good(self, name: str) -> DataFrame:
         """Good documents of a table (copies sharing ``doc_id`` not yet collapsed)."""
         return self.table(name).filter(is_good_document())

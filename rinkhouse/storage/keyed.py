@@ -1,0 +1,75 @@
+"""Keyed tables maintained by merges of new rows.
+
+``KeyedStore`` holds one row per key in a ``PartitionedTable`` whose
+partition is a function of the key (a game's season, or a hash bucket of the
+key), so a merge reads and rewrites only the partitions its rows fall in.
+Two merge rules cover the jobs:
+
+* ``merge_latest``: rows carry their order (document time, id, position); the
+  latest row per key wins and ``created_at`` is the earliest seen.  Merging
+  the same rows twice, or rows older than the stored winner, changes nothing.
+* ``replace``: rows computed by a streaming aggregation replace the stored row
+  of their key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rinkhouse.operators.merge import ORDER_COLS, merge_latest
+from rinkhouse.storage.tables import PartitionedTable
+
+
+class KeyedStore:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], schema: T.StructType,
+                 partition: str, sort_by: Sequence[str] = ()):
+        self.spark = spark
+        self.key = list(key)
+        self.schema = schema
+        self.partition = partition
+        self.sort_by = list(sort_by) or list(key)
+        self.table = PartitionedTable(spark, root, partition)
+
+    @property
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
+    def read(self) -> DataFrame:
+        return self.table.read(self.schema)
+
+    def _touched(self, rows: DataFrame) -> list:
+        # One value per touched partition (seasons or buckets): bounded metadata.
+        return [r[0] for r in rows.select(self.partition).distinct().collect()]
+
+    def merge_latest(self, rows: DataFrame, version: int | None = None,
+                     removed: DataFrame | None = None, removed_partitions: Sequence = ()) -> int | None:
+        """Merge ``rows`` (table columns, ``created_at`` and order columns) by latest-wins.
+
+        ``removed`` lists keys (a subset of the key columns) whose stored rows are
+        dropped, in the partitions ``removed_partitions``.
+        """
+        touched = set(self._touched(rows)) | set(removed_partitions)
+        if not touched:
+            return None
+        version = self.table.next_version() if version is None else version
+        old = self.table.read(self.schema, touched)
+        if removed is not None:
+            old = old.join(F.broadcast(removed), list(removed.columns), "left_anti")
+        data = [c for c in self.columns if c not in ("created_at", "updated_at", *ORDER_COLS)]
+        both = old.select(*data, "created_at", *ORDER_COLS).unionByName(rows.select(*data, "created_at", *ORDER_COLS))
+        merged = merge_latest(both, self.key, data).select(*self.columns)
+        self.table.write(merged, version, self.sort_by)
+        return version
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Replace the stored row of every key in ``rows``."""
+        touched = self._touched(rows)
+        if not touched:
+            return
+        old = self.table.read(self.schema, touched)
+        kept = old.join(rows.select(*self.key), self.key, "left_anti")
+        self.table.write(kept.unionByName(rows.select(*self.columns)), version, self.sort_by)

@@ -1,9 +1,9 @@
 """Stored tables on a shared file system.
 
 A table lives in a folder of versions, ``<root>/v=<n>/``.  A write always goes
-to a new version and the table moves to it only when Spark has committed the
-job (its ``_SUCCESS`` marker exists), so a failed write never loses the old
-table and a reader never sees a half-written one.  File-system calls go
+to a new version and the table moves to it only once the write job finished
+and a ``_COMMITTED`` marker was written after it, so a failed write never
+loses the old table and a reader never sees a half-written one.  File-system calls go
 through Hadoop's ``FileSystem`` so the same code runs on HDFS, object stores
 and local disk.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,6 +53,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/{COMMIT_MARKER}")
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    write_text(spark, f"{path}/{COMMIT_MARKER}", "")
+
+
 class VersionedTable:
     """A table whose every write is a new committed version."""
 
@@ -62,7 +74,7 @@ class VersionedTable:
     def versions(self) -> list[int]:
         out = []
         for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            if name.startswith("v=") and is_committed(self.spark, f"{self.root}/{name}"):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -94,8 +106,66 @@ class VersionedTable:
             # partition value over many tasks while each task writes a sorted,
             # contiguous slice into few partition folders.
             out = out.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
-        w = out.write.mode("errorifexists")
+        w = out.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(version))
+        mark_committed(self.spark, self.path(version))
         return version
+
+
+class PartitionedTable:
+    """A table whose partitions are replaced independently.
+
+    Version ``n`` is a folder ``<root>/v=<n>/`` holding only the partitions
+    that write touched (``_part=<value>/``); the table is, per partition
+    value, its folder in the latest committed version.  A merge therefore
+    rewrites only the partitions it touches, in one job, and a failed write
+    leaves every partition at its previous version.  The partition column
+    itself stays inside the files.
+    """
+
+    PART = "_part"
+
+    def __init__(self, spark: SparkSession, root: str, column: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.column = column
+        self.versions = VersionedTable(spark, root)
+
+    def current_paths(self, values=None) -> dict:
+        """Partition value (as its folder name) to the folder holding it now."""
+        out = {}
+        for v in self.versions.versions():
+            base = self.versions.path(v)
+            for name in list_dirs(self.spark, base):
+                if name.startswith(self.PART + "="):
+                    out[name[len(self.PART) + 1:]] = f"{base}/{name}"
+        if values is not None:
+            wanted = {_folder_name(x) for x in values}
+            out = {k: p for k, p in out.items() if k in wanted}
+        return out
+
+    def read(self, schema, values=None) -> DataFrame:
+        paths = list(self.current_paths(values).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def next_version(self) -> int:
+        cur = self.versions.current_version()
+        return 0 if cur is None else cur + 1
+
+    def write(self, df: DataFrame, version: int, sort_by: Sequence[str] = ()) -> None:
+        """Commit the partitions present in ``df`` as version ``version`` (kept if already committed)."""
+        if is_committed(self.spark, self.versions.path(version)):
+            return
+        out = df.withColumn(self.PART, F.col(self.column))
+        keys = [self.PART, *sort_by]
+        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        out.write.mode("overwrite").partitionBy(self.PART).parquet(self.versions.path(version))
+        mark_committed(self.spark, self.versions.path(version))
+
+
+def _folder_name(value) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
