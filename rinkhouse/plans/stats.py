@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions import attacked_net_x
 from rinkhouse.operators.joins import small_side
+from rinkhouse.plans.games import GAMES_CTE
 from rinkhouse.plans.lake import Lake
+from rinkhouse.plans.plays import PLAYS_CTE
 
 SHOT_ATTEMPT_TYPES = ["shot-on-goal", "missed-shot", "blocked-shot", "goal"]
 
@@ -262,3 +264,90 @@ def event_type_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.count("*").alias("plays"), F.countDistinct("game_id").alias("games"), first.alias("f"))
     return agg.select("event_type", "plays", "games", F.col("f.game_id").alias("first_game_id"),
                       F.col("f.event_id").alias("first_event_id"))
+
+
+# DuckDB statements of the jobs above over the landing tables, for the tests.
+_BASE = f"WITH {GAMES_CTE},{PLAYS_CTE}\n"
+
+PLAY_STRENGTH_SQL = _BASE + """SELECT game_id, event_id, situation_code, event_owner_team_id,
+    home_id AS home_team_id, strength FROM plays"""
+
+SHOT_DISTANCE_SQL = _BASE + """SELECT game_id, event_id, event_type, zone, x_coord, y_coord,
+    home_team_defending_side, event_owner_team_id, distance FROM plays"""
+
+SHOTS_BY_STRENGTH_SQL = _BASE + """SELECT strength, event_type, count(*) AS shots, avg(distance) AS avg_distance
+FROM plays WHERE event_type IN ('shot-on-goal', 'missed-shot', 'blocked-shot', 'goal') GROUP BY ALL"""
+
+TEAM_STANDINGS_SQL = f"WITH {GAMES_CTE}" + """,
+res AS (
+    SELECT season, home_team AS team, home_score AS gf, away_score AS ga, overtime FROM games
+    WHERE completed AND home_score IS NOT NULL AND away_score IS NOT NULL
+    UNION ALL
+    SELECT season, away_team, away_score, home_score, overtime FROM games
+    WHERE completed AND home_score IS NOT NULL AND away_score IS NOT NULL)
+SELECT season, team, count(*) AS games, count(*) FILTER (WHERE gf > ga) AS wins,
+       count(*) FILTER (WHERE gf < ga AND NOT overtime) AS losses_reg,
+       count(*) FILTER (WHERE gf < ga AND overtime) AS losses_ot,
+       2 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf < ga AND overtime) AS points,
+       sum(gf) AS goals_for, sum(ga) AS goals_against
+FROM res GROUP BY season, team"""
+
+TEAM_GAME_STATS_SQL = _BASE + """SELECT game_id, event_owner_team_id AS team_id,
+    count(*) FILTER (WHERE event_type = 'goal') AS goals,
+    count(*) FILTER (WHERE event_type IN ('shot-on-goal', 'goal')) AS shots_on_goal,
+    count(*) FILTER (WHERE event_type = 'missed-shot') AS missed_shots,
+    count(*) FILTER (WHERE event_type = 'blocked-shot') AS blocked_shots,
+    count(*) FILTER (WHERE event_type = 'hit') AS hits,
+    count(*) FILTER (WHERE event_type = 'giveaway') AS giveaways,
+    count(*) FILTER (WHERE event_type = 'takeaway') AS takeaways,
+    count(*) FILTER (WHERE event_type = 'faceoff') AS faceoffs_won
+FROM plays WHERE event_owner_team_id IS NOT NULL AND period_type IS DISTINCT FROM 'SO' GROUP BY ALL"""
+
+GOALIE_GAME_SAVES_SQL = _BASE + """SELECT game_id, goalie_in_net_id AS goalie_id,
+    count(*) FILTER (WHERE event_type IN ('shot-on-goal', 'goal')) AS shots_against,
+    count(*) FILTER (WHERE event_type = 'goal') AS goals_against,
+    count(*) FILTER (WHERE event_type = 'shot-on-goal') AS saves,
+    CASE WHEN count(*) FILTER (WHERE event_type IN ('shot-on-goal', 'goal')) > 0
+         THEN count(*) FILTER (WHERE event_type = 'shot-on-goal')
+              / count(*) FILTER (WHERE event_type IN ('shot-on-goal', 'goal')) END AS save_pct
+FROM plays WHERE goalie_in_net_id IS NOT NULL AND period_type IS DISTINCT FROM 'SO' GROUP BY ALL"""
+
+PLAYER_GAME_LOG_SQL = _BASE + """, pl AS (SELECT * FROM plays WHERE period_type IS DISTINCT FROM 'SO'),
+roles AS (
+    SELECT game_id, scoring_player_id AS player_id, 'goal' AS role FROM pl WHERE event_type = 'goal'
+    UNION ALL SELECT game_id, scoring_player_id, 'shot' FROM pl WHERE event_type = 'goal'
+    UNION ALL SELECT game_id, shooting_player_id, 'shot' FROM pl WHERE event_type = 'shot-on-goal'
+    UNION ALL SELECT game_id, assist1_player_id, 'assist' FROM pl WHERE event_type = 'goal'
+    UNION ALL SELECT game_id, assist2_player_id, 'assist' FROM pl
+        WHERE event_type = 'goal' AND assist2_player_id IS DISTINCT FROM assist1_player_id
+    UNION ALL SELECT game_id, hitting_player_id, 'hit' FROM pl WHERE event_type = 'hit'
+    UNION ALL SELECT game_id, blocking_player_id, 'block' FROM pl WHERE event_type = 'blocked-shot'
+    UNION ALL SELECT game_id, winning_player_id, 'fo_win' FROM pl WHERE event_type = 'faceoff'
+    UNION ALL SELECT game_id, losing_player_id, 'fo_loss' FROM pl WHERE event_type = 'faceoff')
+SELECT game_id, player_id,
+    count(*) FILTER (WHERE role = 'goal') AS goals, count(*) FILTER (WHERE role = 'assist') AS assists,
+    count(*) FILTER (WHERE role IN ('goal', 'assist')) AS points, count(*) FILTER (WHERE role = 'shot') AS shots,
+    count(*) FILTER (WHERE role = 'hit') AS hits, count(*) FILTER (WHERE role = 'block') AS blocks,
+    count(*) FILTER (WHERE role = 'fo_win') AS faceoff_wins, count(*) FILTER (WHERE role = 'fo_loss') AS faceoff_losses
+FROM roles WHERE player_id IS NOT NULL GROUP BY ALL"""
+
+SCORE_STATE_EVENTS_SQL = _BASE + """SELECT p.game_id, p.event_id, p.sort_order, p.event_type,
+    coalesce((SELECT g.home_score FROM plays g WHERE g.game_id = p.game_id AND g.event_type = 'goal'
+              AND g.sort_order < p.sort_order ORDER BY g.sort_order DESC, g.event_id DESC LIMIT 1), 0) AS home_before,
+    coalesce((SELECT g.away_score FROM plays g WHERE g.game_id = p.game_id AND g.event_type = 'goal'
+              AND g.sort_order < p.sort_order ORDER BY g.sort_order DESC, g.event_id DESC LIMIT 1), 0) AS away_before
+FROM plays p WHERE p.sort_order IS NOT NULL"""
+
+EVENT_TYPE_CATALOG_SQL = _BASE + """, typed AS (SELECT coalesce(event_type, 'unknown') AS t, * FROM plays),
+firsts AS (SELECT t, min(game_id) AS g FROM typed GROUP BY t)
+SELECT typed.t AS event_type, count(*) AS plays, count(DISTINCT game_id) AS games, any_value(firsts.g) AS first_game_id,
+    arg_min(event_id, (game_id <> firsts.g, sort_order IS NULL, coalesce(sort_order, 0), event_id)) AS first_event_id
+FROM typed JOIN firsts USING (t) GROUP BY typed.t"""
+
+REST_DAYS_SQL = f"WITH {GAMES_CTE}" + """, clubs AS (
+    SELECT home_team AS team, game_id, season, date FROM games UNION ALL
+    SELECT away_team, game_id, season, date FROM games),
+ordered AS (SELECT *, lag(game_id) OVER w AS prev_game_id, lag(date) OVER w AS prev_date
+            FROM clubs WINDOW w AS (PARTITION BY team, season ORDER BY date, game_id))
+SELECT team, game_id, season, date, prev_game_id, (date - prev_date)::INTEGER AS rest_days,
+       CASE WHEN prev_date IS NOT NULL THEN date - prev_date = 1 END AS back_to_back FROM ordered"""
