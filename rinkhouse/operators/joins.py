@@ -15,9 +15,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap when
-    ``df`` is large; a large side is left to a shuffle join.
+    The side is persisted first, so the check and the join share one
+    computation (an executor lost meanwhile recomputes its part from the
+    lineage).  The check counts at most ``max_rows + 1`` rows; a large side
+    is left to a shuffle join.
     """
+    df = df.persist()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,8 @@ def _xg_pipeline() -> Pipeline:
 
 def expected_goals_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Chance of a goal for every unblocked shot of the latest season, learned from earlier seasons."""
-    shots = shot_features(Lake(spark, landing_dir))
+    # The optimiser passes over the training rows many times: keep them materialised.
+    shots = shot_features(Lake(spark, landing_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     train = shots.filter(F.col("season") < SCORED_SEASON)
     scored = shots.filter(F.col("season") == SCORED_SEASON)
     model = _xg_pipeline().fit(train)
@@ -81,7 +83,8 @@ def win_probability_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     frac_left = regulation_left / 3600.0
     feats = state.join(small_side(games), "game_id").filter(F.col("period").isNotNull()).select(
         "game_id", "event_id", "season", "label", diff.alias("score_diff"), frac_left.alias("time_left"),
-        (diff / F.sqrt(frac_left + 0.01)).alias("pressure"), (period > 3).cast("double").alias("overtime"))
+        (diff / F.sqrt(frac_left + 0.01)).alias("pressure"), (period > 3).cast("double").alias("overtime")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(inputCols=["score_diff", "time_left", "pressure", "overtime"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=200)
     model = Pipeline(stages=[assembler, lr]).fit(feats.filter(F.col("season") < SCORED_SEASON))
@@ -121,7 +124,7 @@ def player_role_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     shares = area_shares(d)
     rows = base.join(shares, ["player_id", "load_id"], "left")
     area_cols = [c for c in shares.columns if c.startswith("area_")]
-    rows = rows.na.fill(0.0, area_cols)
+    rows = rows.na.fill(0.0, area_cols).persist(StorageLevel.MEMORY_AND_DISK)
     # k-means needs at least k points; the count is one small aggregate.
     k = min(ROLE_COUNT, rows.count())
     if k < 2:

@@ -35,10 +35,20 @@ class Landing:
         return f"{self.root}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        """A landing table; ``overrides`` may stand in for any of them (a filtered view, a test input)."""
+        """A landing table; ``overrides`` may stand in for any of them (a filtered view, a test input).
+
+        Bodies are parsed right after the scan, so the scan's parallelism is the
+        parsing parallelism.  A large lake has far more file splits than cores;
+        a table stored in a few large row groups is spread round-robin over the
+        cluster's cores first (filters and column pruning still reach the scan).
+        """
         if name in self.overrides:
             return self.overrides[name]
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     def with_tables(self, **tables: DataFrame) -> "Landing":
         """The same landing folder with some tables replaced."""
@@ -54,12 +64,17 @@ class Landing:
 
 
 def failure_reason(status, payload):
-    """Why a load must skip a response, or null for a good one."""
+    """Why a load must skip a response, or null for a good one.
+
+    A good body leaves after the cheap object test; only the few bad bodies
+    are parsed fully to tell a truncated body from a non-object one.
+    """
     return (
         F.when(status != 200, F.lit("http_status"))
         .when(payload.isNull(), F.lit("empty"))
+        .when(F.json_object_keys(payload).isNotNull(), F.lit(None).cast("string"))
         .when(F.try_parse_json(payload).isNull(), F.lit("unparsable"))
-        .when(F.json_object_keys(payload).isNull(), F.lit("not_object"))
+        .otherwise(F.lit("not_object"))
     )
 
 

@@ -95,13 +95,20 @@ class VersionedTable:
         return r.parquet(self.path(v))
 
     def write(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = (),
-              sort_by: Sequence[str] = ()) -> int:
-        """Write ``df`` as a new version (default: one past the current) and return it."""
+              sort_by: Sequence[str] = (), small: bool = False) -> int:
+        """Write ``df`` as a new version (default: one past the current) and return it.
+
+        ``small`` marks a table bounded by the league's size: one sorted file
+        per partition value instead of a range-partitioned write.
+        """
         if version is None:
             cur = self.current_version()
             version = 0 if cur is None else cur + 1
         out = df
-        if partition_by or sort_by:
+        if small:
+            out = (out.repartition(*partition_by) if partition_by else out.coalesce(1)) \
+                .sortWithinPartitions(*partition_by, *sort_by)
+        elif partition_by or sort_by:
             # Range partitioning on (partition, sort) columns spreads one large
             # partition value over many tasks while each task writes a sorted,
             # contiguous slice into few partition folders.
