@@ -27,17 +27,18 @@ def parse_pbp(docs: DataFrame) -> DataFrame:
                        F.from_json("payload", PBP_PAYLOAD).alias("p"))
 
 
-def usable_pbp(parsed: DataFrame) -> DataFrame:
-    """Documents a load can use: a home team id and at least one play."""
-    return parsed.filter(F.col("p.homeTeam.id").isNotNull() & (F.size("p.plays") > 0))
-
-
 def play_rows(parsed: DataFrame) -> DataFrame:
-    """One row per play: the 40 data columns plus order and home-id columns."""
-    exploded = parsed.select(
-        "doc_id", "fetched_at", "game_id", F.col("p.homeTeam.id").alias("home_team_id"),
-        F.posexplode("p.plays").alias("pos", "pl"),
-    )
+    """One row per play of a usable document: the 40 data columns plus order and home-id columns.
+
+    A usable document has a home team id and at least one play.  Each play
+    carries its document's home id out of the generator, so the test runs on
+    the parsed rows and is not pushed back into the scan as a second parse.
+    """
+    home = F.col("p.homeTeam.id")
+    tagged = F.transform(F.col("p.plays"), lambda e, i: F.struct(
+        e.alias("pl"), i.alias("pos"), home.alias("home_team_id")))
+    exploded = parsed.select("doc_id", "fetched_at", "game_id", F.inline(tagged)) \
+        .filter(F.col("home_team_id").isNotNull())
     pl, d = F.col("pl"), F.col("pl.details")
     etype = pl.typeDescKey
     return exploded.select(
@@ -89,8 +90,8 @@ def play_rows(parsed: DataFrame) -> DataFrame:
 
 def candidate_plays(landing: Landing, completed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid play rows of completed games (all copies) and the quarantined ones."""
-    docs = semi_join(landing.good("pbp_docs"), completed, "game_id")
-    rows = play_rows(usable_pbp(parse_pbp(docs)))
+    docs = semi_join(landing.answered("pbp_docs"), completed, "game_id")
+    rows = play_rows(parse_pbp(docs))
     return enforce_constraints(rows, PLAY_BY_PLAY)
 
 

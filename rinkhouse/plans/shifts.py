@@ -26,8 +26,7 @@ def parse_shift_docs(docs: DataFrame) -> DataFrame:
 
 def shift_rows(parsed: DataFrame) -> DataFrame:
     """One row per chart element: the 13 data columns plus order columns."""
-    exploded = parsed.filter(F.size("p.data") > 0).select(
-        "doc_id", "fetched_at", F.posexplode("p.data").alias("pos", "s"))
+    exploded = parsed.select("doc_id", "fetched_at", F.posexplode("p.data").alias("pos", "s"))
     s = F.col("s")
     return exploded.select(
         s.id.alias("shift_id"),
@@ -49,7 +48,7 @@ def shift_rows(parsed: DataFrame) -> DataFrame:
 
 def candidate_shifts(landing: Landing, completed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid shift rows of completed games' charts (all copies) and quarantined ones."""
-    docs = semi_join(landing.good("shift_docs"), completed, "game_id")
+    docs = semi_join(landing.answered("shift_docs"), completed, "game_id")
     return enforce_constraints(shift_rows(parse_shift_docs(docs)), SHIFTS)
 
 

@@ -58,6 +58,16 @@ class Landing:
         """Good documents of a table (copies sharing ``doc_id`` not yet collapsed)."""
         return self.table(name).filter(is_good_document())
 
+    def answered(self, name: str) -> DataFrame:
+        """Responses with status 200, for jobs whose parse itself rejects bad bodies.
+
+        ``from_json`` yields only nulls for a truncated, non-object or null
+        body, so a job that keeps only rows with parsed content (a play, a
+        shift) drops exactly the documents that are not good, and each large
+        body is tokenised once instead of twice.
+        """
+        return self.table(name).filter(F.col("status") == 200)
+
     def good_distinct(self, name: str) -> DataFrame:
         """Good documents, one row per ``doc_id``."""
         return self.good(name).dropDuplicates(["doc_id"])

@@ -12,7 +12,8 @@ from rinkhouse.operators.merge import replay_upserts, upsert
 from rinkhouse.plans import loads, stats
 from rinkhouse.plans.games import load_winners
 from rinkhouse.plans.lake import Lake
-from rinkhouse.plans.plays import candidate_plays
+from rinkhouse.operators.joins import semi_join
+from rinkhouse.plans.plays import candidate_plays, parse_pbp, play_rows
 from rinkhouse.schemas import GAMES, PLAY_BY_PLAY
 from rinkhouse.session import fresh_dir
 from rinkhouse.sources.landing import Landing
@@ -61,10 +62,8 @@ def test_repartitioned_input_gives_the_same_table(spark, sf001, lake):
 
 def test_valid_plus_rejected_is_the_input(spark, sf001, lake):
     valid, rejected = candidate_plays(Landing(spark, sf001), lake.completed)
-    from rinkhouse.plans.plays import parse_pbp, play_rows, usable_pbp
-    from rinkhouse.operators.joins import semi_join
-    docs = semi_join(Landing(spark, sf001).good("pbp_docs"), lake.completed, "game_id")
-    assert valid.count() + rejected.count() == play_rows(usable_pbp(parse_pbp(docs))).count()
+    docs = semi_join(Landing(spark, sf001).answered("pbp_docs"), lake.completed, "game_id")
+    assert valid.count() + rejected.count() == play_rows(parse_pbp(docs)).count()
     v2, r2 = enforce_constraints(lake.games, GAMES)
     assert r2.count() == 0 and v2.count() == lake.games.count()
 
