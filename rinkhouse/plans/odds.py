@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions import implied_probability
 from rinkhouse.operators.joins import small_side
+from rinkhouse.plans.games import GOOD_DOC_SQL
 from rinkhouse.plans.lake import Lake
 from rinkhouse.schemas import ODDS_PAYLOAD
 from rinkhouse.sources.landing import Landing
@@ -101,3 +102,48 @@ def favorite_results(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.count("*").alias("games"), F.count(F.when(fav_won, 1)).alias("favorite_wins"))
     return agg.select("partner_id", "season", "games", "favorite_wins",
                       (F.col("favorite_wins") / F.col("games")).alias("favorite_win_rate"))
+
+
+# DuckDB statements over the landing tables, for the tests.
+def _odds_side_sql(side: str, pos: int) -> str:
+    return (f"SELECT partner_id, doc_id, fetched_at, upd, od, gp, g, '{side}' AS side, {pos} AS sp, "
+            f"g->'$.{side}Team' AS t FROM odds_games")
+
+
+BETTING_LINES_CTE = f"""
+odds_src AS (SELECT * REPLACE (CASE WHEN {GOOD_DOC_SQL} THEN payload END AS payload) FROM odds_docs
+             WHERE {GOOD_DOC_SQL}),
+odds_games AS (
+    SELECT partner_id, doc_id, fetched_at, payload->>'$.lastUpdatedUTC' AS upd, payload->>'$.currentOddsDate' AS od,
+           unnest(json_extract(payload, '$.games[*]')) AS g,
+           generate_subscripts(json_extract(payload, '$.games[*]'), 1) AS gp
+    FROM odds_src),
+odds_sides AS ({_odds_side_sql('home', 0)} UNION ALL {_odds_side_sql('away', 1)}),
+odds_el AS (
+    SELECT *, unnest(json_extract(t, '$.odds[*]')) AS o, generate_subscripts(json_extract(t, '$.odds[*]'), 1) AS op
+    FROM odds_sides),
+odds_rows AS (
+    SELECT partner_id, TRY_CAST(regexp_replace(upd, 'Z$', '') AS TIMESTAMP) AS snapshot_at,
+           TRY_CAST(od AS DATE) AS odds_date, TRY_CAST(g->>'$.gameId' AS BIGINT) AS game_id,
+           TRY_CAST(regexp_replace(g->>'$.startTimeUTC', 'Z$', '') AS TIMESTAMP) AS start_time_utc, side,
+           t->>'$.abbrev' AS team_abbrev, TRY_CAST(t->>'$.id' AS INTEGER) AS team_id,
+           o->>'$.description' AS market, o->>'$.qualifier' AS qualifier, TRY_CAST(o->>'$.value' AS DOUBLE) AS odds,
+           fetched_at, doc_id, gp, sp, op
+    FROM odds_el),
+lines AS (
+    SELECT * EXCLUDE (fetched_at, doc_id, gp, sp, op, rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY partner_id, snapshot_at, game_id, side, market, qualifier
+                                     ORDER BY fetched_at DESC, doc_id DESC, gp DESC, sp DESC, op DESC) AS rn
+        FROM odds_rows) WHERE rn = 1)"""
+
+BETTING_LINES_SQL = f"WITH {BETTING_LINES_CTE}\nSELECT * FROM lines"
+
+ODDS_LINE_MOVEMENT_SQL = f"WITH {BETTING_LINES_CTE}\n" + """SELECT partner_id, game_id, side, market, qualifier,
+    count(DISTINCT snapshot_at) AS snapshots, arg_min(odds, snapshot_at) AS first_odds,
+    arg_max(odds, snapshot_at) AS last_odds, arg_max(odds, snapshot_at) - arg_min(odds, snapshot_at) AS change,
+    min(odds) AS min_odds, max(odds) AS max_odds
+FROM lines GROUP BY ALL"""
+
+CLOSING_LINES_SQL = f"WITH {BETTING_LINES_CTE}\n" + """SELECT partner_id, game_id, side, market, qualifier,
+    max(snapshot_at) AS snapshot_at, arg_max(odds, snapshot_at) AS odds
+FROM lines WHERE snapshot_at <= start_time_utc GROUP BY ALL"""
