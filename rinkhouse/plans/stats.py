@@ -266,6 +266,19 @@ def event_type_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
                       F.col("f.event_id").alias("first_event_id"))
 
 
+def special_teams(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per season and owning team, goals and shot attempts at even strength, on the power play and short-handed."""
+    lake = Lake(spark, landing_dir)
+    p = lake.plays.filter(F.col("event_owner_team_id").isNotNull() & F.col("event_type").isin(*SHOT_ATTEMPT_TYPES)
+                          & lake.not_shootout()).join(small_side(lake.seasons), "game_id")
+    goal, st = F.col("event_type") == "goal", F.col("strength")
+    cols = []
+    for label in ("EV", "PP", "SH"):
+        cols += [_count_if(goal & (st == label)).alias(f"{label.lower()}_goals"),
+                 _count_if(st == label).alias(f"{label.lower()}_attempts")]
+    return p.groupBy("season", F.col("event_owner_team_id").alias("team_id")).agg(*cols)
+
+
 # DuckDB statements of the jobs above over the landing tables, for the tests.
 _BASE = f"WITH {GAMES_CTE},{PLAYS_CTE}\n"
 
@@ -351,3 +364,15 @@ ordered AS (SELECT *, lag(game_id) OVER w AS prev_game_id, lag(date) OVER w AS p
             FROM clubs WINDOW w AS (PARTITION BY team, season ORDER BY date, game_id))
 SELECT team, game_id, season, date, prev_game_id, (date - prev_date)::INTEGER AS rest_days,
        CASE WHEN prev_date IS NOT NULL THEN date - prev_date = 1 END AS back_to_back FROM ordered"""
+
+SPECIAL_TEAMS_SQL = f"WITH {GAMES_CTE},{PLAYS_CTE}\n" + """SELECT g.season, p.event_owner_team_id AS team_id,
+    count(*) FILTER (WHERE event_type = 'goal' AND strength = 'EV') AS ev_goals,
+    count(*) FILTER (WHERE strength = 'EV') AS ev_attempts,
+    count(*) FILTER (WHERE event_type = 'goal' AND strength = 'PP') AS pp_goals,
+    count(*) FILTER (WHERE strength = 'PP') AS pp_attempts,
+    count(*) FILTER (WHERE event_type = 'goal' AND strength = 'SH') AS sh_goals,
+    count(*) FILTER (WHERE strength = 'SH') AS sh_attempts
+FROM plays p JOIN games g USING (game_id)
+WHERE p.event_owner_team_id IS NOT NULL AND p.period_type IS DISTINCT FROM 'SO'
+  AND p.event_type IN ('shot-on-goal', 'missed-shot', 'blocked-shot', 'goal')
+GROUP BY ALL"""

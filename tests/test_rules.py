@@ -1,4 +1,7 @@
-"""Rule tests: each derivation and first-copy rule on small made-up documents."""
+"""Rule tests: each derivation and first-copy rule on small made-up documents.
+
+All names, ids, clubs and documents here are invented for the tests.
+"""
 
 from __future__ import annotations
 
