@@ -17,9 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rinkhouse.operators.joins import small_side
 from rinkhouse.operators.merge import ORDER_COLS, merge_latest
 from rinkhouse.storage.tables import PartitionedTable
 
@@ -58,7 +58,7 @@ class KeyedStore:
         version = self.table.next_version() if version is None else version
         old = self.table.read(self.schema, touched)
         if removed is not None:
-            old = old.join(F.broadcast(removed), list(removed.columns), "left_anti")
+            old = old.join(small_side(removed), list(removed.columns), "left_anti")
         data = [c for c in self.columns if c not in ("created_at", "updated_at", *ORDER_COLS)]
         both = old.select(*data, "created_at", *ORDER_COLS).unionByName(rows.select(*data, "created_at", *ORDER_COLS))
         merged = merge_latest(both, self.key, data).select(*self.columns)
