@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.functions import is_good_document
-from rinkhouse.plans.games import load_winners
+from rinkhouse.plans.games import GAME_WINNERS_CTE, GAMES_CTE, GOOD_DOC_SQL, load_winners
 from rinkhouse.plans.lake import Lake
+from rinkhouse.plans.plays import PLAYS_CTE
+from rinkhouse.plans.shifts import SHIFTS_CTE
 from rinkhouse.schemas import CLUB_ORDER
 from rinkhouse.sources.landing import Landing
 
@@ -106,3 +108,32 @@ def ingest_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     out = per_game.groupingSets([["game_id", "season"], []], "game_id", "season").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in cols])
     return out.select(F.col("game_id").cast("bigint"), F.col("season").cast("int"), *cols)
+
+
+# DuckDB statements over the landing tables, for the tests.
+_CLUBS_SQL = "[" + ", ".join(f"'{c}'" for c in CLUB_ORDER) + "]"
+
+REQUEST_PLAN_SQL = f"WITH {GAME_WINNERS_CTE}" + f""",
+loads AS (SELECT load_id, min(season) AS season FROM schedule_docs GROUP BY load_id),
+states AS (SELECT game_id, season, load_id, completed,
+                  lead(load_id) OVER (PARTITION BY game_id ORDER BY load_id) AS next_load FROM load_winners),
+done AS (SELECT l.load_id, s.game_id, l.season FROM loads l JOIN states s
+         ON s.load_id <= l.load_id AND (s.next_load IS NULL OR l.load_id < s.next_load) AND s.season = l.season
+         WHERE s.completed),
+clubs AS (SELECT unnest({_CLUBS_SQL}) AS team, generate_subscripts({_CLUBS_SQL}, 1) - 1 AS team_rank)
+SELECT load_id, '{SCHEDULE}' AS endpoint, team, team_rank, season, NULL::BIGINT AS game_id FROM loads, clubs
+UNION ALL SELECT load_id, '{ROSTER}', team, team_rank, NULL::INTEGER, NULL::BIGINT FROM loads, clubs
+UNION ALL SELECT load_id, '{PLAYS}', NULL, NULL, season, game_id FROM done
+UNION ALL SELECT load_id, '{SHIFTS}', NULL, NULL, season, game_id FROM done"""
+
+INGEST_COUNTS_SQL = f"WITH {GAMES_CTE},{PLAYS_CTE},{SHIFTS_CTE}" + f""",
+per_game AS (
+    SELECT g.game_id, g.season, 1 AS games,
+           (SELECT count(DISTINCT doc_id) FROM pbp_docs d WHERE d.game_id = g.game_id AND {GOOD_DOC_SQL}) AS play_docs,
+           (SELECT count(*) FROM plays p WHERE p.game_id = g.game_id) AS plays,
+           (SELECT count(DISTINCT doc_id) FROM shift_docs d WHERE d.game_id = g.game_id AND {GOOD_DOC_SQL})
+               AS shift_docs,
+           (SELECT count(*) FROM shifts s WHERE s.game_id = g.game_id) AS shifts
+    FROM games g WHERE g.completed)
+SELECT * FROM per_game
+UNION ALL SELECT NULL, NULL, sum(games), sum(play_docs), sum(plays), sum(shift_docs), sum(shifts) FROM per_game"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rinkhouse.functions import game_id_from_link
 from rinkhouse.operators.dedup import first_per, latest_document
+from rinkhouse.plans.games import GOOD_DOC_SQL
 from rinkhouse.schemas import (
     GOALIE_5V5_PAYLOAD,
     GOALIE_DETAIL_PAYLOAD,
@@ -152,3 +153,37 @@ def goalie_5v5_last10(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.try_to_date(F.col("e.gameDate"), "yyyy-MM-dd").alias("game_date"),
         F.col("e.savePctg").alias("save_pctg"), F.col("e.decision").alias("decision"),
         F.col("e.playerOnHomeTeam").alias("player_on_home_team"))
+
+
+# DuckDB statements over the landing tables, for the tests.
+def _latest_tracking_sql(endpoint: str) -> str:
+    return f"""SELECT * EXCLUDE (rn) FROM (
+        SELECT * REPLACE (CASE WHEN {GOOD_DOC_SQL} THEN payload END AS payload),
+               row_number() OVER (PARTITION BY player_id, load_id ORDER BY fetched_at DESC, doc_id DESC) AS rn
+        FROM tracking_docs WHERE endpoint = '{endpoint}' AND {GOOD_DOC_SQL}) WHERE rn = 1"""
+
+
+SKATER_DETAIL_STATS_SQL = f"""WITH d AS ({_latest_tracking_sql('skater-detail')})
+SELECT player_id, load_id, payload->>'$.player.position' AS position,
+    TRY_CAST(payload->>'$.player.gamesPlayed' AS INTEGER) AS games_played,
+    TRY_CAST(payload->>'$.player.goals' AS INTEGER) AS goals, TRY_CAST(payload->>'$.player.assists' AS INTEGER) AS assists,
+    TRY_CAST(payload->>'$.player.points' AS INTEGER) AS points,
+    TRY_CAST(payload->>'$.topShotSpeed.imperial' AS DOUBLE) AS top_shot_speed_mph,
+    TRY_CAST(payload->>'$.topShotSpeed.percentile' AS DOUBLE) AS top_shot_speed_pctile,
+    TRY_CAST(payload->>'$.skatingSpeed.speedMax.imperial' AS DOUBLE) AS max_speed_mph,
+    TRY_CAST(payload->>'$.skatingSpeed.burstsOver20.value' AS INTEGER) AS bursts_over_20,
+    TRY_CAST(payload->>'$.totalDistanceSkated.imperial' AS DOUBLE) AS total_distance_mi,
+    TRY_CAST(payload->>'$.distanceMaxGame.imperial' AS DOUBLE) AS max_game_distance_mi,
+    TRY_CAST(payload->>'$.zoneTimeDetails.offensiveZonePctg' AS DOUBLE) AS offensive_zone_pctg,
+    TRY_CAST(payload->>'$.zoneTimeDetails.neutralZonePctg' AS DOUBLE) AS neutral_zone_pctg,
+    TRY_CAST(payload->>'$.zoneTimeDetails.defensiveZonePctg' AS DOUBLE) AS defensive_zone_pctg
+FROM d"""
+
+GOALIE_5V5_LAST10_SQL = f"""WITH d AS ({_latest_tracking_sql('goalie-5v5-detail')}),
+e AS (SELECT player_id, load_id, unnest(json_extract(payload, '$.savePctg5v5Last10[*]')) AS e,
+             generate_subscripts(json_extract(payload, '$.savePctg5v5Last10[*]'), 1) AS game_order FROM d)
+SELECT player_id, load_id, game_order::INTEGER AS game_order,
+    TRY_CAST(regexp_extract(e->>'$.gameCenterLink', '/(\\d+)/?$', 1) AS BIGINT) AS game_id,
+    TRY_CAST(e->>'$.gameDate' AS DATE) AS game_date, TRY_CAST(e->>'$.savePctg' AS DOUBLE) AS save_pctg,
+    e->>'$.decision' AS decision, TRY_CAST(e->>'$.playerOnHomeTeam' AS BOOLEAN) AS player_on_home_team
+FROM e"""
