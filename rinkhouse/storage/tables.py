@@ -10,6 +10,7 @@ and local disk.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,25 +66,39 @@ def mark_committed(spark: SparkSession, path: str) -> None:
 
 
 class VersionedTable:
-    """A table whose every write is a new committed version."""
+    """A table whose every write is a new committed version.
+
+    Each attempt at version ``n`` writes a folder of its own,
+    ``v=<n>-<attempt>``, and nothing is ever overwritten or removed: an attempt
+    that failed part-way is left without a commit marker and ignored, and a
+    retry writes a new attempt folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
+    def committed(self) -> dict[int, str]:
+        """Version number to the folder of its first committed attempt."""
+        out: dict[int, str] = {}
+        for name in sorted(list_dirs(self.spark, self.root)):
             if name.startswith("v=") and is_committed(self.spark, f"{self.root}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+                out.setdefault(int(name[2:].split("-")[0]), f"{self.root}/{name}")
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted(self.committed())
 
     def current_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+        """Folder of a committed version."""
+        return self.committed()[version]
+
+    def new_attempt(self, version: int) -> str:
+        return f"{self.root}/v={version:06d}-{uuid.uuid4().hex[:12]}"
 
     def read(self, schema=None) -> DataFrame | None:
         v = self.current_version()
@@ -106,18 +121,20 @@ class VersionedTable:
             version = 0 if cur is None else cur + 1
         out = df
         if small:
-            out = (out.repartition(*partition_by) if partition_by else out.coalesce(1)) \
-                .sortWithinPartitions(*partition_by, *sort_by)
+            out = out.repartition(*partition_by) if partition_by else out.coalesce(1)
+            if partition_by or sort_by:
+                out = out.sortWithinPartitions(*partition_by, *sort_by)
         elif partition_by or sort_by:
             # Range partitioning on (partition, sort) columns spreads one large
             # partition value over many tasks while each task writes a sorted,
             # contiguous slice into few partition folders.
             out = out.repartitionByRange(*partition_by, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
-        w = out.write.mode("overwrite")
+        w = out.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(version))
-        mark_committed(self.spark, self.path(version))
+        target = self.new_attempt(version)
+        w.parquet(target)
+        mark_committed(self.spark, target)
         return version
 
 
@@ -143,8 +160,7 @@ class PartitionedTable:
     def current_paths(self, values=None) -> dict:
         """Partition value (as its folder name) to the folder holding it now."""
         out = {}
-        for v in self.versions.versions():
-            base = self.versions.path(v)
+        for _, base in sorted(self.versions.committed().items()):
             for name in list_dirs(self.spark, base):
                 if name.startswith(self.PART + "="):
                     out[name[len(self.PART) + 1:]] = f"{base}/{name}"
@@ -165,13 +181,14 @@ class PartitionedTable:
 
     def write(self, df: DataFrame, version: int, sort_by: Sequence[str] = ()) -> None:
         """Commit the partitions present in ``df`` as version ``version`` (kept if already committed)."""
-        if is_committed(self.spark, self.versions.path(version)):
+        if version in self.versions.committed():
             return
         out = df.withColumn(self.PART, F.col(self.column))
         keys = [self.PART, *sort_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        out.write.mode("overwrite").partitionBy(self.PART).parquet(self.versions.path(version))
-        mark_committed(self.spark, self.versions.path(version))
+        target = self.versions.new_attempt(version)
+        out.write.mode("errorifexists").partitionBy(self.PART).parquet(target)
+        mark_committed(self.spark, target)
 
 
 def _folder_name(value) -> str:
