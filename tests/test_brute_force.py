@@ -106,3 +106,73 @@ def test_schema_profile(spark, scale):
     got = {(r.source_table, r.endpoint, r.key): (r.docs, r.types, r.max_array_length, list(r.child_keys))
            for r in health.schema_profile(spark, sf001).collect()}
     assert got == expected
+
+
+@SCALES
+def test_sample_entities(spark, scale):
+    folder = data_dir(scale)
+    latest = {}
+    for r, body in _good_bodies(folder, "roster_docs"):
+        k = (r["load_id"], r["team"])
+        if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
+            latest[k] = ((r["fetched_at"], r["doc_id"]), r["doc_id"], body)
+
+    def first_id(group):
+        return group[0].get("id") if isinstance(group, list) and group and isinstance(group[0], dict) else None
+
+    expected = {}
+    for k, (_, doc_id, body) in latest.items():
+        f, d, g = body.get("forwards"), body.get("defensemen"), body.get("goalies")
+        skater = first_id(f) if isinstance(f, list) and f else first_id(d)
+        expected[k] = (doc_id, skater, first_id(g))
+    got = {(r.load_id, r.team): (r.doc_id, r.skater_id, r.goalie_id)
+           for r in health.sample_entities(spark, folder).collect()}
+    assert got == expected
+
+
+@SCALES
+def test_goals_vs_final_score(spark, scale):
+    folder = data_dir(scale)
+    lake = Lake(spark, folder)
+    games = {g.game_id: g for g in lake.games.filter("completed").collect()}
+    best = {}
+    for p in lake.plays.select("game_id", "event_type", "period_type", "home_score", "away_score").collect():
+        h, a = best.get(p.game_id, (0, 0))
+        if p.event_type == "goal" and p.period_type != "SO":
+            h = max(h, p.home_score) if p.home_score is not None else h
+            a = max(a, p.away_score) if p.away_score is not None else a
+        best[p.game_id] = (h, a)
+    expected = {}
+    for gid, (h, a) in best.items():
+        g = games.get(gid)
+        if g is None:
+            continue
+        fh, fa = g.home_score, g.away_score
+        if g.shootout and fh is not None and fa is not None:
+            fh, fa = (fh - 1, fa) if fh > fa else ((fh, fa - 1) if fa > fh else (fh, fa))
+        match = None if fh is None or fa is None else (h == fh and a == fa)
+        expected[gid] = (h, a, fh, fa, match)
+    got = {r.game_id: (r.pbp_home, r.pbp_away, r.final_home, r.final_away, r.matches)
+           for r in stats.goals_vs_final_score(spark, folder).collect()}
+    assert got == expected
+
+
+@SCALES
+def test_player_team_history(spark, scale):
+    from rinkhouse.plans import history
+    from rinkhouse.plans.players import load_winners
+    from rinkhouse.sources.landing import Landing
+    folder = data_dir(scale)
+    winners = load_winners(Landing(spark, folder))[0].select("player_id", "load_id", "team").collect()
+    by_player = defaultdict(list)
+    for w in winners:
+        by_player[w.player_id].append((w.load_id, w.team))
+    expected = {}
+    for pid, loads in by_player.items():
+        prev = None
+        for load_id, team in sorted(loads):
+            expected[(pid, load_id)] = (team, prev, prev is not None and prev != team)
+            prev = team
+    got = {(r.player_id, r.load_id): (r.team, r.prev_team, r.changed)
+           for r in history.player_team_history(spark, folder).collect()}
+    assert got == expected
