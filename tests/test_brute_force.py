@@ -176,3 +176,49 @@ def test_player_team_history(spark, scale):
     got = {(r.player_id, r.load_id): (r.team, r.prev_team, r.changed)
            for r in history.player_team_history(spark, folder).collect()}
     assert got == expected
+
+
+@SCALES
+def test_schedule_copy_conflicts(spark, scale):
+    folder = data_dir(scale)
+    copies = defaultdict(list)
+    for r, body in _good_bodies(folder, "schedule_docs"):
+        for g in body.get("games") or []:
+            if isinstance(g, dict) and g.get("gameType") == 2 and g.get("id"):
+                venue = g.get("venue") if isinstance(g.get("venue"), dict) else {}
+                copies[(r["load_id"], g["id"])].append((g.get("gameDate"), g.get("startTimeUTC"), venue.get("default")))
+    expected = {}
+    for k, cs in copies.items():
+        counts = tuple(len({c[i] for c in cs}) for i in range(3))
+        if max(counts) > 1:
+            expected[k] = (len(cs), *counts)
+    got = {(r.load_id, r.game_id): (r.copies, r.dates, r.starts, r.venues)
+           for r in health.schedule_copy_conflicts(spark, folder).collect()}
+    assert got == expected
+
+
+@SCALES
+def test_favorite_results(spark, scale):
+    from rinkhouse.plans import odds
+    folder = data_dir(scale)
+    lake = Lake(spark, folder)
+    closing = odds.closing_lines_of(lake.landing).filter("market = 'MONEY_LINE_2_WAY'").collect()
+    sides = defaultdict(dict)
+    for c in closing:
+        prev = sides[(c.partner_id, c.game_id)].get(c.side)
+        sides[(c.partner_id, c.game_id)][c.side] = c.odds if prev is None else min(prev, c.odds)
+    games = {g.game_id: g for g in lake.games.filter(
+        "completed AND home_score IS NOT NULL AND away_score IS NOT NULL").collect()}
+    tally = defaultdict(lambda: [0, 0])
+    for (partner, gid), s in sides.items():
+        g = games.get(gid)
+        if g is None or s.get("home") is None or s.get("away") is None or s["home"] == s["away"]:
+            continue
+        won = g.home_score > g.away_score if s["home"] < s["away"] else g.away_score > g.home_score
+        t = tally[(partner, g.season)]
+        t[0] += 1
+        t[1] += int(won)
+    expected = {k: (n, w, w / n) for k, (n, w) in tally.items()}
+    got = {(r.partner_id, r.season): (r.games, r.favorite_wins, r.favorite_win_rate)
+           for r in odds.favorite_results(spark, folder).collect()}
+    assert got == expected
