@@ -222,3 +222,24 @@ def test_favorite_results(spark, scale):
     got = {(r.partner_id, r.season): (r.games, r.favorite_wins, r.favorite_win_rate)
            for r in odds.favorite_results(spark, folder).collect()}
     assert got == expected
+
+
+@SCALES
+def test_rescheduled_games(spark, scale):
+    from rinkhouse.plans import history
+    from rinkhouse.plans.games import load_winners
+    from rinkhouse.sources.landing import Landing
+    folder = data_dir(scale)
+    winners = load_winners(Landing(spark, folder))[0].collect()
+    stored = {g.game_id: g for g in Lake(spark, folder).games.collect()}
+    first = {}
+    for w in winners:
+        first[w.game_id] = min(first.get(w.game_id, w.load_id), w.load_id)
+    expected = {}
+    for w in winners:
+        s = stored[w.game_id]
+        if w.load_id > first[w.game_id] and (w.date, w.time, w.location) != (s.date, s.time, s.location):
+            expected[(w.game_id, w.load_id)] = (s.date, s.time, s.location, w.date, w.time, w.location)
+    got = {(r.game_id, r.load_id): (r.stored_date, r.stored_time, r.stored_location, r.new_date, r.new_time,
+                                    r.new_location) for r in history.rescheduled_games(spark, folder).collect()}
+    assert got == expected
