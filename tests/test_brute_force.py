@@ -243,3 +243,38 @@ def test_rescheduled_games(spark, scale):
     got = {(r.game_id, r.load_id): (r.stored_date, r.stored_time, r.stored_location, r.new_date, r.new_time,
                                     r.new_location) for r in history.rescheduled_games(spark, folder).collect()}
     assert got == expected
+
+
+@SCALES
+def test_boxscore_games_merge(spark, scale):
+    from rinkhouse.plans import feeds
+    folder = data_dir(scale)
+    games = {g.game_id: g.asDict() for g in Lake(spark, folder).games.collect()}
+    latest = {}
+    for r, body in _good_bodies(folder, "scoreboard_docs"):
+        if r["endpoint"] == "boxscore":
+            k = r["game_id"]
+            if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
+                latest[k] = ((r["fetched_at"], r["doc_id"]), r["fetched_at"], body)
+    updates = {"home_score", "away_score", "overtime", "shootout", "completed"}
+    built = {r.game_id: r.asDict() for r in feeds.boxscore_games(spark, folder).collect()}
+    for _, ts, body in latest.values():
+        home, away = body.get("homeTeam") or {}, body.get("awayTeam") or {}
+        if not (body.get("gameType") == 2 and body.get("id") and body.get("gameDate") and home.get("abbrev")
+                and away.get("abbrev")):
+            continue
+        gid = body["id"]
+        done = body.get("gameState") in ("OFF", "FINAL")
+        last = (body.get("gameOutcome") or {}).get("lastPeriodType")
+        row = built[gid]
+        assert row["completed"] == done and row["updated_at"] == ts
+        assert (row["home_score"], row["away_score"]) == ((home.get("score"), away.get("score")) if done else (None, None))
+        if done:
+            assert row["overtime"] == bool(last and last != "REG") and row["shootout"] == (last == "SO")
+        if gid in games:
+            old = games[gid]
+            assert all(row[c] == old[c] for c in old if c not in updates | {"updated_at"})
+        else:
+            assert row["created_at"] == ts
+    untouched = set(games) - {b["id"] for _, _, b in latest.values() if b.get("id")}
+    assert all(built[g] == games[g] for g in untouched)
