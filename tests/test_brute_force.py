@@ -278,3 +278,27 @@ def test_boxscore_games_merge(spark, scale):
             assert row["created_at"] == ts
     untouched = set(games) - {b["id"] for _, _, b in latest.values() if b.get("id")}
     assert all(built[g] == games[g] for g in untouched)
+
+
+@SCALES
+def test_daily_score_goals(spark, scale):
+    from rinkhouse.plans import feeds
+    folder = data_dir(scale)
+    picked = {}
+    for r, body in _good_bodies(folder, "scoreboard_docs"):
+        if r["endpoint"] != "score":
+            continue
+        for pos, g in enumerate(body.get("games") or []):
+            if isinstance(g, dict) and g.get("id"):
+                key = (r["fetched_at"], r["doc_id"], -pos)
+                if g["id"] not in picked or key > picked[g["id"]][0]:
+                    picked[g["id"]] = (key, g)
+    expected = {}
+    for gid, (_, g) in picked.items():
+        for i, x in enumerate(g.get("goals") or []):
+            assists = [a.get("playerId") for a in (x.get("assists") or [])]
+            expected[(gid, i + 1)] = (x.get("period"), x.get("timeInPeriod"), x.get("playerId"), x.get("teamAbbrev"),
+                                      x.get("strength"), assists)
+    got = {(r.game_id, r.goal_index): (r.period, r.time_in_period, r.player_id, r.team_abbrev, r.strength,
+                                       list(r.assist_ids)) for r in feeds.daily_score_goals(spark, folder).collect()}
+    assert got == expected
