@@ -302,3 +302,28 @@ def test_daily_score_goals(spark, scale):
     got = {(r.game_id, r.goal_index): (r.period, r.time_in_period, r.player_id, r.team_abbrev, r.strength,
                                        list(r.assist_ids)) for r in feeds.daily_score_goals(spark, folder).collect()}
     assert got == expected
+
+
+@SCALES
+def test_goalie_shot_band_pivot(spark, scale):
+    from rinkhouse.plans import tracking
+    folder = data_dir(scale)
+    latest = {}
+    for r, body in _good_bodies(folder, "tracking_docs"):
+        if r["endpoint"] == "goalie-shot-location-detail":
+            k = (r["player_id"], r["load_id"])
+            if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
+                latest[k] = ((r["fetched_at"], r["doc_id"]), body)
+    expected = {}
+    for k, (_, body) in latest.items():
+        bands = {}
+        for e in body.get("shotLocationTotals") or []:
+            code = e.get("locationCode") if isinstance(e, dict) else None
+            if code in tracking.BANDS and code not in bands:
+                bands[code] = (e.get("shotsAgainst"), e.get("savePctg"))
+        expected[k] = tuple(bands.get(b, (None, None))[0] for b in tracking.BANDS) + \
+            tuple(bands.get(b, (None, None))[1] for b in tracking.BANDS)
+    cols = [f"shots_{b}" for b in tracking.BANDS] + [f"save_pctg_{b}" for b in tracking.BANDS]
+    got = {(r.player_id, r.load_id): tuple(r[c] for c in cols)
+           for r in tracking.goalie_shot_band_pivot(spark, folder).collect()}
+    assert got == expected
