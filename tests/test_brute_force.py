@@ -327,3 +327,31 @@ def test_goalie_shot_band_pivot(spark, scale):
     got = {(r.player_id, r.load_id): tuple(r[c] for c in cols)
            for r in tracking.goalie_shot_band_pivot(spark, folder).collect()}
     assert got == expected
+
+
+@SCALES
+def test_skater_shot_areas(spark, scale):
+    from rinkhouse.plans import tracking
+    folder = data_dir(scale)
+    latest = {}
+    for r, body in _good_bodies(folder, "tracking_docs"):
+        if r["endpoint"] in ("skater-detail", "skater-comparison"):
+            k = (r["endpoint"], r["player_id"], r["load_id"])
+            if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
+                latest[k] = ((r["fetched_at"], r["doc_id"]), body)
+    expected = defaultdict(lambda: [None, None, None, None])
+    seen = set()
+    for (endpoint, pid, load), (_, body) in latest.items():
+        items = body.get("sogDetails" if endpoint == "skater-detail" else "shotLocationDetails") or []
+        for e in items:
+            if not isinstance(e, dict) or e.get("area") is None or (endpoint, pid, load, e["area"]) in seen:
+                continue
+            seen.add((endpoint, pid, load, e["area"]))
+            row = expected[(pid, load, e["area"])]
+            if endpoint == "skater-detail":
+                row[0] = e.get("shots")
+            else:
+                row[1:] = [e.get("sog"), e.get("goals"), e.get("shootingPctg")]
+    got = {(r.player_id, r.load_id, r.area): [r.shots, r.sog, r.goals, r.shooting_pctg]
+           for r in tracking.skater_shot_areas(spark, folder).collect()}
+    assert got == dict(expected)
