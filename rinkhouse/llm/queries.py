@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import simhash
+from rinkhouse.llm import contamination, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint (3-word shingles) and the component it belongs to (3 bits)."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document's words lies in 13-word windows of benchmark items, and of which items."""
+    found = contamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        contamination.is_contaminated(5).alias("contaminated"))
