@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from rinkhouse.session import fresh_dir
 
@@ -44,7 +48,6 @@ def map_rows(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, list]], sc
     """Apply ``fn`` to columns of ``df`` in chunks; the columns in ``keep`` are passed through."""
     kept = "".join(f"`{c}` {df.schema[c].dataType.simpleString()}, " for c in keep)
     read = [c for c in df.columns if c not in keep]
-    out_names = [f.split()[0] for f in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,18 +57,35 @@ def map_rows(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, list]], sc
                 cols = {c: (v.cast(pa.binary()) if c in as_bytes else v).to_pylist() for c, v in cols.items()}
                 made = fn(cols)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in keep] + [pa.array(made[n], type=types[n]) for n in out_names],
-                    names=[*keep, *out_names])
+                    [part.column(c) for c in keep] + [pa.array(made[n], type=t) for n, t in types.items()],
+                    names=[*keep, *types])
 
-    types = {f.name: _arrow_type(f.dataType) for f in _struct(schema)}
+    types = {f.name: to_arrow_type(f.dataType) for f in StructType.fromDDL(schema)}
     return df.mapInArrow(run, kept + schema)
 
 
-def _struct(schema: str):
-    from pyspark.sql.types import StructType
-    return StructType.fromDDL(schema)
+#: Schema of found spans: code points, end exclusive.
+SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def _arrow_type(data_type) -> pa.DataType:
-    from pyspark.sql.pandas.types import to_arrow_type
-    return to_arrow_type(data_type)
+def in_order(spans: Iterable[tuple[str, int, int]], kinds: tuple[str, ...]) -> list[dict]:
+    """Spans by start, then by the order of ``kinds``, as rows of the ``SPANS`` schema."""
+    return [{"kind": k, "start": s, "end": e} for k, s, e in sorted(spans, key=lambda x: (x[1], kinds.index(x[0]), x[2]))]
+
+
+def outside(spans: Iterable[tuple[str, int, int]], taken: Iterable[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The spans that overlap neither ``taken`` nor an earlier one that was kept."""
+    free, cuts = [], sorted((s, e) for _, s, e in taken)
+    reach = list(accumulate((e for _, e in cuts), max))
+    last = 0
+    for kind, start, end in sorted(spans, key=lambda x: x[1:]):
+        before = bisect_left(cuts, (end,))  # of the taken ones, those that start before this one ends
+        if start >= last and (not before or reach[before - 1] <= start):
+            free.append((kind, start, end))
+            last = end
+    return free
+
+
+def span_list(column: str):
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import contamination, simhash
+from rinkhouse.llm import contamination, personal_data, secrets, simhash
+from rinkhouse.llm.common import span_list
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         contamination.is_contaminated(5).alias("contaminated"))
+
+
+def _counts(kinds: tuple[str, ...]) -> list:
+    return [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the pattern spans, and all spans with the novel strings."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", *_counts(("assign", "access", "hex")), F.sha2(span_list("base"), 256).alias("base_sha256"),
+                        span_list("spans").alias("spans"))
+
+
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the pattern spans, and all spans with the tagger's."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(personal_data.labelled_sample(docs)))
+    return found.select("doc_id", *_counts(personal_data.KINDS), F.sha2(span_list("base"), 256).alias("base_sha256"),
+                        span_list("spans").alias("spans"))
