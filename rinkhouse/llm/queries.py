@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import contamination, personal_data, secrets, simhash
+from rinkhouse.llm import contamination, personal_data, secrets, simhash, text_rules, tokenization
 from rinkhouse.llm.common import span_list
 
 
@@ -48,3 +48,16 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.train(personal_data.labelled_sample(docs)))
     return found.select("doc_id", *_counts(personal_data.KINDS), F.sha2(span_list("base"), 256).alias("base_sha256"),
                         span_list("spans").alias("spans"))
+
+
+def text_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition and symbol counts of each document, and whether its make-up is usual for its language."""
+    return text_rules.judge_texts(_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of the ids and of the text they decode to."""
+    tokenizer = tokenization.word_tokenizer()
+    found = tokenization.decode(tokenization.encode(_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return found.select("doc_id", tokenization.token_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
