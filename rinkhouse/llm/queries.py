@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import contamination, personal_data, secrets, simhash, text_rules, tokenization
+from rinkhouse.llm import contamination, personal_data, quality_model, secrets, simhash, text_rules, tokenization
 from rinkhouse.llm.common import span_list
 
 
@@ -61,3 +61,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     found = tokenization.decode(tokenization.encode(_table(spark, folder, "documents"), tokenizer), tokenizer)
     return found.select("doc_id", tokenization.token_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from four fifths of the corpus; the rest is marked as held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    weights = quality_model.fit(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
+    return quality_model.score(docs, weights).select("doc_id", held_out.alias("held_out"), "score",
+                                                     (F.col("score") >= 0.3).cast("int").alias("predicted"))
