@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import contamination, personal_data, quality_model, secrets, simhash, text_rules, tokenization
+from rinkhouse.llm import contamination, personal_data, quality_model, secrets, sharding, simhash, text_rules, tokenization
 from rinkhouse.llm.common import span_list
 
 
@@ -66,7 +66,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document, learned from four fifths of the corpus; the rest is marked as held out."""
     docs = _table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     weights = quality_model.fit(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     return quality_model.score(docs, weights).select("doc_id", held_out.alias("held_out"), "score",
                                                      (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document in one of 40 shards of equal row counts, copies of a text together."""
+    return sharding.balanced_shards(_table(spark, folder, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
