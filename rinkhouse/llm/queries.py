@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import contamination, personal_data, quality_model, secrets, sharding, simhash, text_rules, tokenization
+from rinkhouse.llm import contamination, language_model, personal_data, quality_model, secrets, sharding, simhash, text_rules, tokenization
 from rinkhouse.llm.common import span_list
 
 
@@ -76,3 +76,12 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 40 shards of equal row counts, copies of a text together."""
     return sharding.balanced_shards(_table(spark, folder, "documents"), 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of six sevenths of the corpus; the rest is marked as held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                                    F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
