@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import contamination, language_model, personal_data, quality_model, secrets, sharding, simhash, text_rules, tokenization
+from rinkhouse.llm import contamination, language_model, personal_data, quality_model, repeated_spans, secrets, sharding, simhash, text_rules, tokenization
 from rinkhouse.llm.common import span_list
 
 
@@ -85,3 +85,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.fit(docs.where(~held_out))
     return language_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                     F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the 50-byte strings that documents with smaller ids have, as counts and a digest."""
+    found = repeated_spans.remove_repeats(_table(spark, folder, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
