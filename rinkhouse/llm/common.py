@@ -27,6 +27,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, job)
     df.write.parquet(path)
+    # shuffle files of finished steps fill the disks until the driver's JVM collects its garbage
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -79,18 +79,17 @@ def repeated_spans(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     near = (map_rows(packed.join(stored(shared, "shared_anchors"), key), around, "start array<int>, lead array<int>, bytes array<binary>", keep=(key,))
             .select(key, F.explode(F.arrays_zip("start", "lead", "bytes")).alias("c")).select(key, "c.*"))
     half = reach // 2
-    near = (near.withColumn("anchor", F.xxhash64(F.substring("bytes", F.col("lead") + 1, F.lit(ANCHOR))))
-            .withColumn("whole", F.xxhash64("lead", "bytes"))
+    near = near.withColumn("anchor", F.xxhash64(F.substring("bytes", F.col("lead") + 1, F.lit(ANCHOR)))).repartition("anchor")
+    near = (near.withColumn("whole", F.xxhash64("lead", "bytes"))
             .withColumn("left", F.when(F.col("lead") >= half, F.xxhash64(F.substring("bytes", F.col("lead") + 1 - half, F.lit(ANCHOR + half)))))
-            .withColumn("right", F.xxhash64(F.substring("bytes", F.col("lead") + 1, F.lit(ANCHOR + half)))).repartition("anchor"))
-    for part in ("whole", "left", "right"):
-        own = Window.partitionBy("anchor", part)
-        near = near.withColumn(f"{part}_low", F.min(key).over(own))
-        if part != "whole":
-            near = near.withColumn(f"{part}_high", F.max(key).over(own))
-    partly = (F.col("left").isNotNull() & (F.col("left_low") < F.col("left_high"))) | (F.col("right_low") < F.col("right_high"))
+            .withColumn("right", F.xxhash64(F.substring("bytes", F.col("lead") + 1, F.lit(ANCHOR + half))))
+            .withColumn("low", F.min(key).over(Window.partitionBy("anchor", "whole"))))
+    first = F.col("low") == F.col(key)
+    mixed = lambda part: (lambda own: F.min("whole").over(own) < F.max("whole").over(own))(Window.partitionBy("anchor", part))
+    near = near.withColumn("by_left", F.col("left").isNotNull() & mixed("left")).withColumn("by_right", mixed("right"))
+    # surroundings that agree on one side only may still have windows in common
+    partly = F.col("by_left") | F.col("by_right")
     # all windows around a place that an earlier document has with the same surroundings; else window by window
-    first = F.col("whole_low") == F.col(key)
     near = near.where(~first | partly).select(
         key, "start", "anchor", "bytes", first.alias("first"),
         F.explode(F.when(first, F.sequence(F.lit(0), F.length("bytes") - length)).otherwise(F.array(F.lit(0)))).alias("o"))
