@@ -48,8 +48,8 @@ def game_id_from_link(link: Column) -> Column:
 
 
 def season_from_game_id(game_id: Column) -> Column:
-    """Season code ``YYYY(YYYY+1)`` from the start year leading a game id."""
-    y = F.floor(game_id / 100000000).cast("int")
+    """Season code ``YYYY(YYYY+1)`` from the start year, the first four digits of a game id of any length."""
+    y = F.substring(game_id.cast("string"), 1, 4).try_cast("int")
     return (y * 10000 + y + 1).cast("int")
 
 

@@ -11,9 +11,9 @@ SHOT_TYPES = ["shot-on-goal", "goal", "missed-shot"]
 def strength(situation_code: Column, owner_team_id: Column, home_team_id: Column) -> Column:
     """``EV``, ``PP`` or ``SH`` from the event owner's side of the situation code.
 
-    The code is ``[away goalie][away skaters][home skaters][home goalie]``.  It
-    must have four characters and the owner must be known; goalie digits are
-    ignored.  Any owner other than the home id counts as away.
+    The second character of the code counts the away skaters, the third the home
+    skaters; the outer two tell whether a goalie is in net and don't matter.  The
+    code must have four characters and the owner must be known.  Any owner other than the home id counts as away.
     """
     away = F.substring(situation_code, 2, 1).try_cast("int")
     home = F.substring(situation_code, 3, 1).try_cast("int")
@@ -40,5 +40,5 @@ def shot_distance(event_type: Column, zone: Column, x: Column, y: Column,
                   home_defending_side: Column, owner_team_id: Column, home_team_id: Column) -> Column:
     """Whole feet from an offensive-zone shot or goal to the net its team attacks."""
     net = attacked_net_x(home_defending_side, owner_team_id, home_team_id)
-    feet = F.round(F.sqrt(F.pow(x - net, 2) + F.pow(y, 2))).cast("smallint")
+    feet = F.round(F.sqrt(F.pow(x - net, 2) + F.pow(y, 2))).try_cast("smallint")
     return F.when(event_type.isin(*SHOT_TYPES) & (zone == "O") & x.isNotNull() & y.isNotNull(), feet)

@@ -26,7 +26,8 @@ SCHEDULE, ROSTER, PLAYS, SHIFTS = "club-schedule-season", "roster", "play-by-pla
 def completed_as_of_load(landing: Landing) -> DataFrame:
     """``load_id, season, game_id`` of games completed in the table after each load, in the load's season."""
     winners, _ = load_winners(landing)
-    loads = sorted(r.load_id for r in winners.select("load_id").distinct().collect())
+    loads = sorted(r.load_id for r in landing.table("schedule_docs").where("load_id is not null")
+                   .select("load_id").distinct().collect())
     # A game's state after load L is that of its last load <= L: the row of load k
     # holds for every load from k up to the game's next load.
     w = winners.select("game_id", "season", "load_id", "completed")

@@ -16,6 +16,7 @@ from rinkhouse.plans.games import GAMES_CTE
 from rinkhouse.plans.lake import Lake
 from rinkhouse.plans.plays import PLAYS_CTE
 
+UNBLOCKED_TYPES = ["shot-on-goal", "missed-shot", "goal"]
 SHOT_ATTEMPT_TYPES = ["shot-on-goal", "missed-shot", "blocked-shot", "goal"]
 
 
@@ -267,9 +268,12 @@ def event_type_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def special_teams(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per season and owning team, goals and shot attempts at even strength, on the power play and short-handed."""
+    """Per season and shooting team, goals and unblocked attempts at even strength, on the power play and short-handed.
+
+    A blocked shot belongs to the club that blocked it, so it is no attempt of its owner.
+    """
     lake = Lake(spark, landing_dir)
-    p = lake.plays.filter(F.col("event_owner_team_id").isNotNull() & F.col("event_type").isin(*SHOT_ATTEMPT_TYPES)
+    p = lake.plays.filter(F.col("event_owner_team_id").isNotNull() & F.col("event_type").isin(*UNBLOCKED_TYPES)
                           & lake.not_shootout()).join(small_side(lake.seasons), "game_id")
     goal, st = F.col("event_type") == "goal", F.col("strength")
     cols = []
@@ -374,5 +378,5 @@ SPECIAL_TEAMS_SQL = f"WITH {GAMES_CTE},{PLAYS_CTE}\n" + """SELECT g.season, p.ev
     count(*) FILTER (WHERE strength = 'SH') AS sh_attempts
 FROM plays p JOIN games g USING (game_id)
 WHERE p.event_owner_team_id IS NOT NULL AND p.period_type IS DISTINCT FROM 'SO'
-  AND p.event_type IN ('shot-on-goal', 'missed-shot', 'blocked-shot', 'goal')
+  AND p.event_type IN ('shot-on-goal', 'missed-shot', 'goal')
 GROUP BY ALL"""

@@ -110,25 +110,16 @@ class VersionedTable:
         return r.parquet(self.path(v))
 
     def write(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = (),
-              sort_by: Sequence[str] = (), small: bool = False, arrange: bool = True) -> int:
+              sort_by: Sequence[str] = (), arrange: bool = True) -> int:
         """Write ``df`` as a new version (default: one past the current) and return it.
 
-        ``small`` marks a table bounded by the league's size: one sorted file
-        per partition value instead of a range-partitioned write.  With
-        ``arrange`` false the rows are written as they come (reports, staging).
+        With ``arrange`` false the rows are written as they come (reports, staging).
         """
         if version is None:
             cur = self.current_version()
             version = 0 if cur is None else cur + 1
         out = df
-        if not arrange:
-            pass
-        elif small:
-            # A shuffle (not coalesce) keeps the stages that compute ``df`` parallel.
-            out = out.repartition(*partition_by) if partition_by else out.repartition(1)
-            if partition_by or sort_by:
-                out = out.sortWithinPartitions(*partition_by, *sort_by)
-        elif partition_by or sort_by:
+        if arrange and (partition_by or sort_by):
             # Range partitioning on (partition, sort) columns spreads one large
             # partition value over many tasks while each task writes a sorted,
             # contiguous slice into few partition folders.

@@ -14,9 +14,11 @@ from rinkhouse.plans.games import load_winners
 from rinkhouse.plans.lake import Lake
 from rinkhouse.operators.joins import semi_join
 from rinkhouse.plans.plays import candidate_plays, parse_pbp, play_rows
-from rinkhouse.schemas import GAMES, PLAY_BY_PLAY
+from rinkhouse.plans.shifts import candidate_shifts
+from rinkhouse.schemas import GAMES, PLAY_BY_PLAY, SHIFTS
 from rinkhouse.session import fresh_dir
 from rinkhouse.sources.landing import Landing
+from rinkhouse.storage.layout import write_clustered
 from rinkhouse.storage.tables import VersionedTable
 
 
@@ -85,18 +87,30 @@ def test_stored_table_reads_back_and_reload_is_idempotent(spark, sf001, lake):
     assert _rows(loads.load_games(spark, Landing(spark, sf001), state)) == first
 
 
-def test_resume_after_a_stop_between_loads(spark, sf001, lake):
-    state = fresh_dir(spark, "test_stop")
-    landing = Landing(spark, sf001)
+def test_games_load_goes_on_with_new_loads(spark, sf001, lake):
+    landing, state = Landing(spark, sf001), fresh_dir(spark, "test_more_loads")
     early = landing.with_tables(schedule_docs=landing.table("schedule_docs").filter("load_id <= 3"))
-    winners, _ = load_winners(early)
-    loads.replay_loads(spark, winners, GAMES, state + "/partial")
-    # The batches of the full run are written afresh; the stored table resumes after load 3.
-    full_winners, _ = load_winners(landing)
-    table = VersionedTable(spark, state + "/resumed/games")
-    table.write(VersionedTable(spark, state + "/partial/games").read().select(*GAMES.columns), version=3)
-    resumed = loads.replay_loads(spark, full_winners, GAMES, state + "/resumed")
-    assert _rows(resumed) == _rows(lake.games)
+    assert 0 < loads.load_games(spark, early, state).count() < lake.games.count()
+    assert _rows(loads.load_games(spark, landing, state)) == _rows(lake.games)
+
+
+def test_play_and_shift_loads_merge_new_documents_and_keep_rejects(spark, sf001, lake):
+    landing, state = Landing(spark, sf001), fresh_dir(spark, "test_more_documents")
+    early = landing.with_tables(**{t: landing.table(t).filter("doc_id % 3 > 0") for t in ("pbp_docs", "shift_docs")},
+                                schedule_docs=landing.table("schedule_docs").filter("load_id <= 5"))
+    for run in (early, landing, landing):
+        plays, shifts = (f(spark, run, state) for f in (loads.load_play_by_play, loads.load_shifts))
+    assert _rows(plays.select(*PLAY_BY_PLAY.columns)) == _rows(lake.plays.select(*PLAY_BY_PLAY.columns))
+    assert _rows(shifts.select(*SHIFTS.columns)) == _rows(lake.shifts)
+    _, rejected = candidate_shifts(landing, lake.completed)
+    kept = VersionedTable(spark, f"{state}/rejected/shifts").read()
+    assert kept.count() == rejected.count() > 0 and kept.filter("size(broken) = 0").count() == 0
+
+
+def test_clustered_tables_hold_the_built_rows(spark, lake):
+    root = fresh_dir(spark, "test_clustered")
+    for name, built in (("games", lake.games), ("players", lake.players)):
+        assert _rows(write_clustered(spark, root, name, built).select(*built.columns)) == _rows(built)
 
 
 def test_written_layout_prunes_by_season(spark, sf001):

@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from rinkhouse.functions import local_time, shot_distance, strength
+from rinkhouse.functions import local_time, season_from_game_id, shot_distance, strength
 from rinkhouse.plans.games import build_games
 from rinkhouse.plans.lake import Lake
 from rinkhouse.plans.players import build_players
@@ -232,3 +232,14 @@ def test_failed_documents_reasons(spark):
             dict(doc_id=6, load_id=1, fetched_at=at(0), team="BOS", season=1, payload="{}")]
     got = {r.doc_id: r.reason for r in failed_documents(landing(spark, schedule_docs=docs)).collect()}
     assert got == {1: "http_status", 2: "http_status", 3: "empty", 4: "unparsable", 5: "not_object"}
+
+
+def test_a_far_coordinate_gives_no_distance_and_no_error(spark):
+    row = spark.createDataFrame([(40000, 0), (80, 0)], "x int, y int").select(
+        shot_distance(F.lit("goal"), F.lit("O"), F.col("x"), F.col("y"), F.lit("left"), F.lit(1), F.lit(1)).alias("d"))
+    assert [r.d for r in row.collect()] == [None, 9]
+
+
+def test_season_of_short_and_long_game_ids(spark):
+    row = spark.createDataFrame([(2025021135,), (202502001135,)], "id bigint").select(season_from_game_id(F.col("id")).alias("s"))
+    assert [r.s for r in row.collect()] == [20252026, 20252026]
