@@ -32,7 +32,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _counts(kinds: tuple[str, ...]) -> list:
-    return [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
+    def of(kind: str):
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return [of(k) for k in kinds]
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
