@@ -1,16 +1,17 @@
 """Club and player ratings per season.
 
-Elo is a sequential recurrence over a season's games, and Bradley-Terry and
-PageRank are fixed-point iterations; none is a relational operator.  Spark
-first reduces each season to its small sufficient input (the ordered game
-results, the win counts per club pair, the weighted assist edges) and then
-solves each season in one grouped pandas task.  A season's input is bounded
-by the league's schedule and rosters, not by the size of the lake, and
-seasons run in parallel.
+Elo is a recurrence over a season's games: Spark sorts them and a task streams
+through, holding only the clubs' ratings.  Bradley-Terry and PageRank are
+fixed-point iterations: Spark first reduces each season to its small sufficient
+input (the win counts per club pair, the weighted assist edges) and then solves
+each season in one grouped pandas task.  That input is bounded by the league's
+clubs and rosters, not by the size of the lake, and seasons run in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,28 +31,30 @@ def decided_games(games: DataFrame) -> DataFrame:
                 (F.col("home_score") > F.col("away_score")).alias("home_won"))
 
 
-def _elo_season(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["date", "game_id"])
-    rating, peak, games = {}, {}, {}
-    for h, a, hw in zip(pdf["home_team"], pdf["away_team"], pdf["home_won"]):
-        rh, ra = rating.get(h, ELO_START), rating.get(a, ELO_START)
-        eh = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
-        sh = 1.0 if hw else 0.0
-        rh, ra = rh + ELO_K * (sh - eh), ra + ELO_K * ((1.0 - sh) - (1.0 - eh))
-        for t, r in ((h, rh), (a, ra)):
-            rating[t] = r
-            peak[t] = max(peak.get(t, r), r)
-            games[t] = games.get(t, 0) + 1
-    season = pdf["season"].iloc[0]
-    teams = sorted(rating)
-    return pd.DataFrame({"season": [season] * len(teams), "team": teams,
-                         "rating": [rating[t] for t in teams], "games": [games[t] for t in teams],
-                         "peak": [peak[t] for t in teams]})
+def _elo_updates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Both clubs' ratings after each game; games come season by season in playing order, so only the ratings are held."""
+    season, rating = None, {}
+    for games in batches:
+        out = []
+        for g in games.itertuples(index=False):
+            if g.season != season:
+                season, rating = g.season, {}
+            home, away = rating.get(g.home_team, ELO_START), rating.get(g.away_team, ELO_START)
+            gain = ELO_K * (float(g.home_won) - 1.0 / (1.0 + 10.0 ** ((away - home) / 400.0)))
+            rating[g.home_team], rating[g.away_team] = home + gain, away - gain
+            out += [(season, g.date, g.game_id, t, rating[t]) for t in (g.home_team, g.away_team)]
+        yield pd.DataFrame(out, columns=["season", "date", "game_id", "team", "rating"])
+
+
+def elo_history(games: DataFrame) -> DataFrame:
+    """``(season, date, game_id, team, rating)``: each club's rating after each of its decided games."""
+    return decided_games(games).repartition("season").sortWithinPartitions("season", "date", "game_id").mapInPandas(
+        _elo_updates, "season int, date date, game_id bigint, team string, rating double")
 
 
 def elo_of(games: DataFrame) -> DataFrame:
-    return decided_games(games).groupBy("season").applyInPandas(
-        _elo_season, "season int, team string, rating double, games long, peak double")
+    return elo_history(games).groupBy("season", "team").agg(
+        F.max_by("rating", F.struct("date", "game_id")).alias("rating"), F.count("*").alias("games"), F.max("rating").alias("peak"))
 
 
 def team_elo_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -99,7 +102,11 @@ def _bradley_terry_season(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def bradley_terry_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Paired-comparison strength of each club per season."""
-    g = decided_games(Lake(spark, landing_dir).games)
+    return bradley_terry_of(Lake(spark, landing_dir).games)
+
+
+def bradley_terry_of(games: DataFrame) -> DataFrame:
+    g = decided_games(games)
     pairs = g.select("season", F.when(F.col("home_won"), F.col("home_team")).otherwise(F.col("away_team")).alias("winner"),
                      F.when(F.col("home_won"), F.col("away_team")).otherwise(F.col("home_team")).alias("loser")) \
         .groupBy("season", "winner", "loser").agg(F.count("*").alias("n"))

@@ -58,7 +58,11 @@ def team_results(games: DataFrame) -> DataFrame:
 
 def team_standings(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Season standings per club from completed games."""
-    r = team_results(Lake(spark, landing_dir).games)
+    return standings_of(Lake(spark, landing_dir).games)
+
+
+def standings_of(games: DataFrame) -> DataFrame:
+    r = team_results(games)
     lost = F.col("gf") < F.col("ga")
     out = r.groupBy("season", "team").agg(
         F.count("*").alias("games"),

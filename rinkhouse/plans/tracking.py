@@ -7,6 +7,8 @@ bodies carry no player id, so the request column supplies it.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +93,55 @@ def skater_comparison_last10(spark: SparkSession, landing_dir: str) -> DataFrame
         F.col("e.distanceSkated.imperial").alias("distance_mi"), F.col("e.toi").alias("toi_seconds"))
 
 
+#: Sections of the comparison feed whose numbers are listed one by one.
+COMPARISON_SECTIONS = ("shotSpeedDetails", "skatingSpeedDetails", "skatingDistanceDetails", "zoneStarts", "shotLocationTotals")
+
+
+def comparison_numbers(payload: str) -> list[tuple[str, str, float]]:
+    """``(section, path, value)`` of each number below the comparison sections, however deep.
+
+    Descriptions of single shots (``overlay``) and lists are left out, except
+    the shot totals, whose elements go by their location code.
+    """
+    body, found = json.loads(payload), {}
+    for section in COMPARISON_SECTIONS:
+        top = body.get(section)
+        if section == "shotLocationTotals" and isinstance(top, list):
+            top = {e["locationCode"]: e for e in top if isinstance(e, dict) and isinstance(e.get("locationCode"), str)}
+        todo = [((), top)]
+        while todo:
+            path, node = todo.pop()
+            if isinstance(node, dict):
+                todo += [((*path, k), v) for k, v in node.items() if k != "overlay"]
+            elif path and isinstance(node, (int, float)) and not isinstance(node, bool):
+                found[section, ".".join(path)] = float(node)
+    return [(*k, v) for k, v in found.items()]
+
+
+def skater_comparison_measures(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per skater and load, every speed bucket, distance, zone start and shot total of the comparison feed as a row."""
+    docs = Landing(spark, landing_dir).good("tracking_docs").filter(F.col("endpoint") == "skater-comparison")
+    numbers = F.udf(comparison_numbers, "array<struct<section:string,measure:string,value:double>>", useArrow=True)
+    return latest_document(docs, ["player_id", "load_id"]).select("player_id", "load_id", F.inline(numbers("payload")))
+
+
+def goalie_detail_saves(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per goalie and load, saves and save rates with their percentiles by distance band and by rink area."""
+    d = tracking(Landing(spark, landing_dir), "goalie-detail", GOALIE_DETAIL_PAYLOAD)
+
+    def part(kind: str, elements: str, name: str) -> DataFrame:
+        e = d.select("player_id", "load_id", F.posexplode(f"p.{elements}").alias("pos", "e"))
+        return e.select(
+            "player_id", "load_id", F.lit(kind).alias("kind"), "pos", F.col(f"e.{name}").alias("location"),
+            F.col("e.saves").alias("saves"), F.col("e.savesPercentile").alias("saves_percentile"),
+            F.col("e.savePctg").alias("save_pctg"), F.col("e.savePctgPercentile").alias("save_pctg_percentile"),
+            F.col("e.goalsAgainst").alias("goals_against"))
+
+    rows = part("band", "shotLocationSummary", "locationCode").unionByName(part("area", "shotLocationDetails", "area"))
+    return first_per(rows.filter(F.col("location").isNotNull()), ["player_id", "load_id", "kind", "location"],
+                     [F.col("pos").desc()]).drop("pos")
+
+
 def goalie_detail_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per goalie and load: record and the five rate statistics."""
     d = tracking(Landing(spark, landing_dir), "goalie-detail", GOALIE_DETAIL_PAYLOAD)

@@ -107,6 +107,9 @@ GOALIE_DETAIL_PAYLOAD = struct(
     player=struct(id=L, wins=I, losses=I, overtimeLosses=I, gamesPlayed=I, goalsAgainstAvg=D, savePctg=D),
     stats=struct(goalsAgainstAvg=STAT, gamesAbove900=STAT, goalDifferentialPer60=STAT,
                  goalSupportAvg=STAT, pointPctg=STAT),
+    shotLocationSummary=array_of(locationCode=S, saves=I, savesPercentile=D, savePctg=D, savePctgPercentile=D,
+                                 goalsAgainst=I),
+    shotLocationDetails=array_of(area=S, saves=I, savesPercentile=D, savePctg=D, savePctgPercentile=D, goalsAgainst=I),
 )
 GOALIE_SHOT_LOCATION_PAYLOAD = struct(
     shotLocationDetails=array_of(area=S, shotsAgainst=I, saves=I, goalsAgainst=I, savePctg=D),

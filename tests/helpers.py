@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 
 from rinkhouse.sources.landing import LANDING_TABLES
 
@@ -18,6 +20,21 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def good_bodies(folder: str, table: str):
+    """(row, parsed body) for each distinct good landing row, decoded with the json module."""
+    seen = set()
+    for r in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
+        if r["doc_id"] in seen or r["status"] != 200 or r["payload"] is None:
+            continue
+        try:
+            body = json.loads(r["payload"])
+        except json.JSONDecodeError:
+            continue
+        if isinstance(body, dict):
+            seen.add(r["doc_id"])
+            yield r, body
+
+
 def duck(sql: str, folder: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB with each landing table registered as a view."""
     con = duckdb.connect()

@@ -11,26 +11,11 @@ import pytest
 from rinkhouse.plans import health, stats
 from rinkhouse.plans.lake import Lake
 from rinkhouse.sources.landing import LANDING_TABLES
-from tests.helpers import data_dir
+from tests.helpers import data_dir, good_bodies
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 
 
-def _good_bodies(folder: str, table: str):
-    """(row, parsed body) for each distinct good landing row, decoded with the json module."""
-    seen = set()
-    for r in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
-        if r["doc_id"] in seen or r["status"] != 200 or r["payload"] is None:
-            continue
-        try:
-            body = json.loads(r["payload"])
-        except json.JSONDecodeError:
-            continue
-        if isinstance(body, dict):
-            seen.add(r["doc_id"])
-            yield r, body
-
-
 @SCALES
 def test_win_streaks(spark, scale):
     sf001 = data_dir(scale)
@@ -61,7 +46,7 @@ def test_duplicate_payloads_byte_for_byte(spark, scale):
     sf001 = data_dir(scale)
     groups = defaultdict(list)
     for table in ["pbp_docs", "shift_docs", "schedule_docs", "roster_docs"]:
-        for r, _ in _good_bodies(sf001, table):
+        for r, _ in good_bodies(sf001, table):
             req = str(r["game_id"]) if table in ("pbp_docs", "shift_docs") else (
                 f"{r['team']}|{r['season']}" if table == "schedule_docs" else r["team"])
             groups[(table, req, r["payload"])].append((r["fetched_at"], r["doc_id"]))
@@ -89,7 +74,7 @@ def test_schema_profile(spark, scale):
     sf001 = data_dir(scale)
     acc = defaultdict(lambda: {"docs": 0, "types": set(), "len": None, "children": set()})
     for table in LANDING_TABLES:
-        for r, body in _good_bodies(sf001, table):
+        for r, body in good_bodies(sf001, table):
             for key, v in body.items():
                 a = acc[(table, r["endpoint"], key)]
                 a["docs"] += 1
@@ -112,7 +97,7 @@ def test_schema_profile(spark, scale):
 def test_sample_entities(spark, scale):
     folder = data_dir(scale)
     latest = {}
-    for r, body in _good_bodies(folder, "roster_docs"):
+    for r, body in good_bodies(folder, "roster_docs"):
         k = (r["load_id"], r["team"])
         if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
             latest[k] = ((r["fetched_at"], r["doc_id"]), r["doc_id"], body)
@@ -182,7 +167,7 @@ def test_player_team_history(spark, scale):
 def test_schedule_copy_conflicts(spark, scale):
     folder = data_dir(scale)
     copies = defaultdict(list)
-    for r, body in _good_bodies(folder, "schedule_docs"):
+    for r, body in good_bodies(folder, "schedule_docs"):
         for g in body.get("games") or []:
             if isinstance(g, dict) and g.get("gameType") == 2 and g.get("id"):
                 venue = g.get("venue") if isinstance(g.get("venue"), dict) else {}
@@ -251,7 +236,7 @@ def test_boxscore_games_merge(spark, scale):
     folder = data_dir(scale)
     games = {g.game_id: g.asDict() for g in Lake(spark, folder).games.collect()}
     latest = {}
-    for r, body in _good_bodies(folder, "scoreboard_docs"):
+    for r, body in good_bodies(folder, "scoreboard_docs"):
         if r["endpoint"] == "boxscore":
             k = r["game_id"]
             if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
@@ -285,7 +270,7 @@ def test_daily_score_goals(spark, scale):
     from rinkhouse.plans import feeds
     folder = data_dir(scale)
     picked = {}
-    for r, body in _good_bodies(folder, "scoreboard_docs"):
+    for r, body in good_bodies(folder, "scoreboard_docs"):
         if r["endpoint"] != "score":
             continue
         for pos, g in enumerate(body.get("games") or []):
@@ -309,7 +294,7 @@ def test_goalie_shot_band_pivot(spark, scale):
     from rinkhouse.plans import tracking
     folder = data_dir(scale)
     latest = {}
-    for r, body in _good_bodies(folder, "tracking_docs"):
+    for r, body in good_bodies(folder, "tracking_docs"):
         if r["endpoint"] == "goalie-shot-location-detail":
             k = (r["player_id"], r["load_id"])
             if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
@@ -334,7 +319,7 @@ def test_skater_shot_areas(spark, scale):
     from rinkhouse.plans import tracking
     folder = data_dir(scale)
     latest = {}
-    for r, body in _good_bodies(folder, "tracking_docs"):
+    for r, body in good_bodies(folder, "tracking_docs"):
         if r["endpoint"] in ("skater-detail", "skater-comparison"):
             k = (r["endpoint"], r["player_id"], r["load_id"])
             if k not in latest or (r["fetched_at"], r["doc_id"]) > latest[k][0]:
