@@ -19,7 +19,7 @@ FORM_GAMES = 10
 DRAWS = 20_000
 
 
-def club_games(games: DataFrame) -> DataFrame:
+def club_results(games: DataFrame) -> DataFrame:
     """Each game once for either club, with the club's own and the other's goals."""
     def side(own: str, other: str) -> F.Column:
         return F.struct(F.lit(own).alias("side"), F.col(f"{own}_team").alias("team"),
@@ -32,7 +32,7 @@ def club_records(games: DataFrame) -> DataFrame:
     won, lost = F.col("gf") > F.col("ga"), F.col("gf") < F.col("ga")
     played = F.col("completed") & F.col("gf").isNotNull() & F.col("ga").isNotNull()
     latest = Window.partitionBy("season", "team", "played").orderBy("date", "game_id").rowsBetween(1 - FORM_GAMES, 0)
-    rows = club_games(games).withColumn("played", F.coalesce(played, F.lit(False))) \
+    rows = club_results(games).withColumn("played", F.coalesce(played, F.lit(False))) \
         .join(elo_history(games).select("season", "game_id", "team", "rating"), ["season", "game_id", "team"], "left") \
         .withColumn("form", F.avg(won.cast("int")).over(latest))
     earlier = Window.partitionBy("season", "team").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
@@ -110,7 +110,7 @@ def projected_standings(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.struct(F.col("away_team").alias("team"), (1 - F.col("chance")).alias("p"))))) \
         .groupBy("season", "team").agg(F.sum("n").alias("games_left"),
                                        F.sum(F.col("n") * (2 * F.col("p") + (1 - F.col("p")) * F.col("late"))).alias("more"))
-    clubs = club_games(games).select("season", "team").distinct() \
+    clubs = club_results(games).select("season", "team").distinct() \
         .join(standings_of(games).select("season", "team", "points"), ["season", "team"], "left") \
         .withColumn("points", F.coalesce("points", F.lit(0)).cast("bigint"))
     none = F.lit(None)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
 from rinkhouse.plans import health, stats
