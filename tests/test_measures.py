@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from rinkhouse.plans import feeds, health, odds, onice, ratings, requests, stats, tracking
+from rinkhouse.plans import feeds, health, loads, odds, onice, ratings, requests, stats, tracking
 from rinkhouse.plans.lake import Lake
+from rinkhouse.sources.landing import Landing
+from rinkhouse.storage.tables import VersionedTable
 from tests.helpers import data_dir, good_bodies
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -181,3 +183,28 @@ def test_missing_documents(spark, scale):
             seen = tried.get(k, {})
             expected[r.load_id, r.endpoint, r.team, r.season, r.game_id, len(seen), max(seen.values())[2] if seen else None] += 1
     assert Counter(tuple(r) for r in requests.missing_documents(spark, folder).collect()) == expected
+
+
+@SCALES
+def test_loads_report_failed_and_empty_documents_of_completed_games(spark, scale, tmp_path):
+    folder = data_dir(scale)
+    done = {g.game_id for g in Lake(spark, folder).games.filter("completed").collect()}
+    for table, job in (("pbp_docs", loads.load_play_by_play), ("shift_docs", loads.load_shifts)):
+        good = {r["doc_id"]: body for r, body in good_bodies(folder, table)}
+        expected = {}
+        for r in pq.read_table(f"{folder}/{table}.parquet").to_pylist():
+            body = good.get(r["doc_id"])
+            if r["game_id"] not in done:
+                continue
+            if body is None:
+                expected[r["doc_id"]] = None
+            elif table == "shift_docs" and not body.get("data"):
+                expected[r["doc_id"]] = "no_shifts"
+            elif table == "pbp_docs" and _at(body, "homeTeam.id") is None:
+                expected[r["doc_id"]] = "no_home_team"
+            elif table == "pbp_docs" and not body.get("plays"):
+                expected[r["doc_id"]] = "no_plays"
+        job(spark, Landing(spark, folder), str(tmp_path))
+        rows = VersionedTable(spark, f"{tmp_path}/failed/{table}").read().collect()
+        empty = {"no_shifts", "no_home_team", "no_plays"}
+        assert {r.doc_id: r.reason if r.reason in empty else None for r in rows} == expected
