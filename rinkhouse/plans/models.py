@@ -87,8 +87,9 @@ def win_probability_model(spark: SparkSession, landing_dir: str) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(inputCols=["score_diff", "time_left", "pressure", "overtime"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=200)
-    model = Pipeline(stages=[assembler, lr]).fit(feats.filter(F.col("season") < SCORED_SEASON))
-    out = model.transform(feats.filter(F.col("season") == SCORED_SEASON))
+    latest = feats.agg(F.max("season")).first()[0]
+    model = Pipeline(stages=[assembler, lr]).fit(feats.filter(F.col("season") < latest))
+    out = model.transform(feats.filter(F.col("season") == latest))
     return out.select("game_id", "event_id", "score_diff", "time_left",
                       vector_to_array("probability")[1].alias("home_win_prob"))
 

@@ -94,6 +94,8 @@ def _bradley_terry_season(pdf: pd.DataFrame) -> pd.DataFrame:
             s = new
             break
         s = new
+    else:
+        raise ArithmeticError("club strengths did not converge")
     s = s / np.exp(np.mean(np.log(s)))
     season = pdf["season"].iloc[0]
     return pd.DataFrame({"season": [season] * n, "team": teams, "strength": s,
@@ -136,6 +138,8 @@ def _pagerank_season(pdf: pd.DataFrame) -> pd.DataFrame:
             r = new
             break
         r = new
+    else:
+        raise ArithmeticError("assist ranks did not converge")
     season = pdf["season"].iloc[0]
     return pd.DataFrame({"season": [season] * n, "player_id": nodes.astype("int64"), "rank": r})
 

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkhouse.functions import clock_seconds
-from rinkhouse.plans import approx, models, onice, ratings
+from rinkhouse.plans import approx, models, onice, ratings, tracking
 from rinkhouse.plans.lake import Lake
+from tests.helpers import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -79,13 +80,24 @@ def test_expected_goals_laws(spark, sf001, lake):
     assert all(len(v) == 1 for v in same.values())
 
 
-def test_win_probability_beats_the_constant_model(spark, sf001):
-    wp = models.win_probability_model(spark, sf001).collect()
+def test_win_probability_beats_the_constant_model(spark):
+    folder = data_dir("sf0.1")  # smaller tables hold a handful of games in the latest season
+    wp = models.win_probability_model(spark, folder).collect()
     assert wp and all(0.0 <= r.home_win_prob <= 1.0 for r in wp)
-    leading = [r.home_win_prob for r in wp if r.score_diff >= 2]
-    trailing = [r.home_win_prob for r in wp if r.score_diff <= -2]
-    if leading and trailing:
-        assert np.mean(leading) > np.mean(trailing)
+    won = {g.game_id: (g.season, g.home_won) for g in ratings.decided_games(Lake(spark, folder).games).collect()}
+    latest = max(season for season, _ in won.values())
+    assert {won[r.game_id][0] for r in wp} == {latest}
+    constant = np.mean([w for season, w in won.values() if season < latest])
+    truth, chance = np.array([won[r.game_id][1] for r in wp]), np.array([r.home_win_prob for r in wp])
+    loss = lambda p: -np.mean(np.log(np.where(truth, p, 1 - p)))
+    assert loss(chance) < loss(constant), (loss(chance), loss(constant), constant, truth.mean(), len(truth))
+
+
+def test_roles_cover_every_skater_and_load(spark, sf001):
+    roles = models.player_role_clusters(spark, sf001).collect()
+    skaters = tracking.skater_detail_stats(spark, sf001).select("player_id", "load_id").collect()
+    assert sorted((r.player_id, r.load_id) for r in roles) == sorted(map(tuple, skaters))
+    assert roles and {r.role for r in roles} <= set(range(models.ROLE_COUNT))
 
 
 def test_elo_brute_force(spark, sf001, lake):
