@@ -1,14 +1,14 @@
-"""A Katz back-off bigram model of a corpus, and the log-probability of every text under it.
+"""A Katz back-off model of a corpus, and the log-probability of every text under it.
 
-Words with a share of the training tokens above ``VOCABULARY_SHARE`` have a class
-of their own; all other words share the class of rare words and are told apart
-by their own counts within it.  Bigrams of classes are discounted by Good-Turing
-and what is left for a context goes to the classes never seen after it, in
-proportion to their own frequency, so that every context sums to one.
+Every word counts as itself.  N-grams of all lengths up to the model's order are
+discounted by Good-Turing, and what is left for a context goes to the words never
+seen after it, in proportion to their chance after the context without its first
+word.  Single words have one more than their count, and one such share is left
+for new words, so that every context sums to one.
 
-Counts are tables as large as the corpus makes them.  What goes to every task is
-bounded by shares: at most ``1 / share`` words or pairs can have that share.
-Everything rarer is looked up by a join.
+The n-grams are tables as large as the corpus makes them, and texts look theirs
+up by a join.  Frequent n-grams also go to every task, which saves most look-ups
+of common words: at most ``1 / KNOWN_SHARE`` of each length can be that frequent.
 """
 
 from __future__ import annotations
@@ -16,78 +16,56 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from math import log10
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.llm.common import CHUNK_ROWS, LOWER_AZ, map_texts, stored
+from rinkhouse.llm.common import CHUNK_ROWS, LOWER_AZ, stored
 
-#: Least shares of the training tokens: of a word with its own class, and of words and pairs that every task knows.
-VOCABULARY_SHARE, KNOWN_WORD_SHARE, KNOWN_PAIR_SHARE = 2 ** -13, 2 ** -16, 2 ** -18
+#: Words in the longest n-grams.
+ORDER = 3
+#: Least share of the training tokens of the n-grams that every task knows.
+KNOWN_SHARE = 2 ** -17
 #: Counts up to this are discounted.
 LARGEST_DISCOUNTED = 5
-#: Words or pairs that a task counts before it passes them on.
-HELD_WORDS, HELD_PAIRS = 400_000, 4_000_000
-#: The token after the last word of a text, and the class of rare words.
-END, RARE = b"", 0
+#: N-grams that a task counts before it passes them on.
+HELD_GRAMS = 500_000
+#: The token after the last word of a text, which also stands before its first.
+END = b""
 
 
 def words_of(text: bytes) -> list[bytes]:
     return text.translate(LOWER_AZ).split()
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, CHUNK_ROWS):
-            yield batch.slice(i, CHUNK_ROWS).column(0).cast(pa.binary()).to_pylist()
+def grams_of(text: bytes, size: int) -> list[bytes]:
+    """Each token of a text, its ``END`` too, after the ``size - 1`` tokens before it, joined by spaces."""
+    tokens = [END] * (size - 1) + words_of(text) + [END]
+    return [*map(b" ".join, zip(*(tokens[i:] for i in range(size))))]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` over a single text column; every text also has one ``END``."""
-    def run(batches):
+def count_grams(texts: DataFrame, size: int) -> DataFrame:
+    """``(gram, n)`` over a single text column."""
+    def counts(held: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["gram", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
-        for chunk in _texts(batches):
-            held[END] += len(chunk)
-            for text in chunk:
-                held.update(words_of(text))
-            if len(held) > HELD_WORDS:
-                yield _counts("word", list(held), list(held.values()), pa.binary())
-                held = Counter()
-        yield _counts("word", list(held), list(held.values()), pa.binary())
-    return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _counts(name: str, keys, counts, kind) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(counts, pa.int64())], names=[name, "n"])
-
-
-def class_pairs(text: bytes, classes: dict[bytes, int]) -> np.ndarray:
-    """Each token's class with the one before it, as ``before * len(classes) + own`` (``END`` comes before the first)."""
-    words = words_of(text)
-    end = classes[END]
-    ids = np.fromiter((classes.get(w, RARE) for w in words), np.int64, len(words))
-    return np.concatenate(([end], ids)) * (len(classes) + 1) + np.concatenate((ids, [end]))
-
-
-def count_pairs(texts: DataFrame, classes) -> DataFrame:
-    """``(pair, n)`` over a single text column; ``classes`` is a broadcast vocabulary."""
-    def run(batches):
-        held, size = [], 0
-        for chunk in _texts(batches):
-            held += [class_pairs(t, classes.value) for t in chunk]
-            size += sum(map(len, held[-len(chunk):]))
-            if size > HELD_PAIRS:
-                yield _counts("pair", *np.unique(np.concatenate(held), return_counts=True), pa.int64())
-                held, size = [], 0
-        if held:
-            yield _counts("pair", *np.unique(np.concatenate(held), return_counts=True), pa.int64())
-    return texts.mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+        for batch in batches:
+            for text in batch.column(0).cast(pa.binary()):
+                held.update(grams_of(text.as_py(), size))
+                if len(held) > HELD_GRAMS:
+                    yield counts(held)
+                    held = Counter()
+        yield counts(held)
+    return texts.mapInArrow(run, "gram binary, n bigint").groupBy(F.col("gram").cast("string").alias("gram")).agg(F.sum("n").alias("n"))
 
 
 def good_turing(of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED) -> list[float]:
-    """Factors for counts 1 to ``largest`` from the number of pairs with each count (Katz's form).
+    """Factors for counts 1 to ``largest`` from the number of n-grams with each count (Katz's form).
 
     Where the corpus is too small for a factor between 0 and 1, half a count is taken off instead.
     """
@@ -103,78 +81,67 @@ def good_turing(of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED) ->
 
 @dataclass
 class KatzModel:
-    """Stored counts, and the parts of the model that every task gets."""
+    """What each n-gram adds to a text's score, as a table and for every task.
+
+    ``base`` is log10 of one more than a word's count, and null for longer
+    n-grams.  ``gain`` is what an n-gram scores above the estimate without its
+    first word, and its back-off weight as the context of the next word.
+    """
 
-    words: DataFrame
-    pairs: DataFrame
+    grams: DataFrame
+    known: dict[bytes, tuple[float, float]]
+    order: int
     n_tokens: int
     n_words: int
-    classes: dict[bytes, int]
-    known_words: dict[bytes, int]
-    known_pairs: tuple[np.ndarray, np.ndarray]
-    #: By class: log10 of its own share, and of its back-off weight as a context.
-    own: np.ndarray
-    back_off: np.ndarray
-    #: log10 of the total of counts, and of one more for new words, in the class of rare words.
-    rare_total: float
+    #: log10 of the total of counts, of one more for each word, and of one for new words.
+    scale: float
+    #: Sum of the back-off weights of the contexts before a text's first word.
+    start: float
 
 
-def fit(docs: DataFrame, text: str = "text") -> KatzModel:
+def _kept(rows: DataFrame) -> Column:
+    """The discounted count of each row of ``(gram, n)``."""
+    low = {r.n: r.number for r in rows.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("number")).collect()}
+    factors = F.array(*map(F.lit, good_turing(low)))
+    discounted = F.col("n") * F.element_at(factors, F.least("n", F.lit(LARGEST_DISCOUNTED)).cast("int"))
+    return F.when(F.col("n") <= LARGEST_DISCOUNTED, discounted).otherwise(F.col("n")).cast("double")
+
+
+def fit(docs: DataFrame, text: str = "text", order: int = ORDER) -> KatzModel:
     """Count all texts of ``docs`` and work out the model.  Null texts count as empty: they have an ``END`` only."""
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    words = stored(count_words(texts).where("n > 0"), "word_counts")
-    n_tokens, n_words = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
-    known = {bytes(r.word): r.n for r in words.where(F.col("n") >= max(1, n_tokens * KNOWN_WORD_SHARE)).collect()}
-    frequent = [w for w, n in known.items() if w != END and n >= n_tokens * VOCABULARY_SHARE]
-    classes = {w: i for i, w in enumerate([END, *sorted(frequent)], 1)}
-    size = len(classes) + 1
-
-    counts = np.zeros(size)
-    for w, i in classes.items():
-        counts[i] = known.get(w, 0)
-    counts[RARE] = n_tokens - counts.sum()
-    own = (counts + 1) / (n_tokens + size)
-
-    pairs = stored(count_pairs(texts, spark.sparkContext.broadcast(classes)).repartition(F.floor(F.col("pair") / size)), "pair_counts")
-    low = {r.n: r.number for r in pairs.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("number")).collect()}
-    factors = F.array(*map(F.lit, good_turing(low)))
-    kept = F.when(F.col("n") <= LARGEST_DISCOUNTED, F.col("n") * F.element_at(factors, F.least("n", F.lit(LARGEST_DISCOUNTED)).cast("int"))).otherwise(F.col("n"))
-    shares = spark.createDataFrame([(i, float(p)) for i, p in enumerate(own)], "after bigint, own double")
-    contexts = (pairs.withColumn("kept", kept.cast("double")).withColumn("after", F.col("pair") % size)
-                .join(F.broadcast(shares), "after")  # one row for each class
-                .groupBy(F.floor(F.col("pair") / size).alias("before")).agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"),
-                                                                            F.sum("own").alias("seen"), F.count("*").alias("followers")).collect())
-    total, weight = np.ones(size), np.ones(size)  # a context never seen leaves everything to the classes' own shares
-    for r in contexts:
-        if r.followers == size:  # nothing is left to back off to
-            total[r.before], weight[r.before] = r.kept, 1.0
-        else:  # one more than the count, so that something is always left
-            total[r.before] = r.n + 1
-            weight[r.before] = (1 - r.kept / (r.n + 1)) / (1 - r.seen)
-    log_own, log_weight = np.log10(own), np.log10(weight)
-
-    by_class = spark.createDataFrame([(i, float(np.log10(t)), float(a), float(p)) for i, (t, a, p) in enumerate(zip(total, log_weight, log_own))],
-                                     "class bigint, log_total double, back_off double, own double")
-    before, after = by_class.alias("before"), by_class.alias("after")
-    # what a seen pair scores above the back-off estimate
-    gains = (pairs.join(F.broadcast(before), F.floor(F.col("pair") / size) == F.col("before.class"))
-             .join(F.broadcast(after), F.col("pair") % size == F.col("after.class"))
-             .select("pair", "n", (F.log10(kept) - F.col("before.log_total") - F.col("before.back_off") - F.col("after.own")).alias("gain")))
-    top = gains.where(F.col("n") >= max(1, n_tokens * KNOWN_PAIR_SHARE)).orderBy("pair").toPandas()
-    rare_total = float(np.log10(counts[RARE] + n_words - sum(w in known for w in classes) + 1))
-    return KatzModel(words, gains.select("pair", "gain"), n_tokens, n_words, classes, known,
-                     (top["pair"].to_numpy(np.int64), top["gain"].to_numpy(float)), log_own, log_weight, rare_total)
-
-
-def _looked_up(parts: DataFrame, column: str, table: DataFrame, key: str, sums: list[str]) -> DataFrame:
-    """Per key: the means of ``sums`` over its rows, and ``gain`` and ``found`` summed over what ``column`` lists."""
-    rows = parts.select(key, *sums, F.posexplode_outer(column).alias("__pos", "__item"))
-    first = F.coalesce(F.col("__pos"), F.lit(0)) == 0
-    joined = rows.join(table.withColumnRenamed(table.columns[0], "__item"), "__item", "left")
-    copies = F.count(F.when(first, 1))
-    return joined.groupBy(key).agg(*[(F.sum(F.when(first, F.col(s))) / copies).alias(s) for s in sums],
-                                   (F.coalesce(F.sum("gain"), F.lit(0.0)) / copies).alias("gain"), (F.count("gain") / copies).alias("found"))
+    counts = {order: stored(count_grams(texts, order).where("n > 0"), "gram_counts")}
+    for size in range(order - 1, 0, -1):
+        shorter = counts[size + 1].groupBy(F.substring_index("gram", " ", -size).alias("gram")).agg(F.sum("n").alias("n"))
+        counts[size] = stored(shorter, "gram_counts")
+    n_tokens, n_words = (int(x or 0) for x in counts[1].agg(F.sum("n"), F.count("*")).first())
+    scale, start = log10(n_tokens + n_words + 1), 0.0
+
+    base = F.log10(F.col("n") + 1.0)
+    level = counts[1].select("gram", "n", base.alias("base"), (base - scale).alias("chance"), F.lit(0.0).alias("gain"))
+    levels = []
+    for size in range(2, order + 1):
+        kept = _kept(counts[size])
+        context, blank = F.substring_index("gram", " ", size - 1), " " * (size - 2)
+        # the end of a counted n-gram was counted too
+        rows = stored(counts[size].withColumn("end", F.substring_index("gram", " ", 1 - size))
+                      .join(level.select(F.col("gram").alias("end"), F.col("chance").alias("end_chance")), "end").drop("end"), "gram_ends")
+        total = F.sum("n") + 1  # one more than the count, so that something is always left
+        contexts = stored(rows.groupBy(context.alias("context")).agg(
+            F.log10(total).alias("log_total"),
+            F.log10((1 - F.sum(kept) / total) / (1 - F.sum(F.pow(F.lit(10.0), "end_chance")))).alias("back_off")), "gram_contexts")
+        start += sum(r.back_off for r in contexts.where(F.col("context") == blank).collect())
+        weights = contexts.where(F.col("context") != blank).select(F.col("context").alias("gram"), "back_off")
+        levels.append(stored(level.join(weights, "gram", "left").select(
+            "gram", "n", "base", (F.col("gain") + F.coalesce("back_off", F.lit(0.0))).alias("gain")), "grams"))
+        chance = F.log10(kept) - F.col("log_total")
+        level = stored(rows.withColumn("context", context).join(contexts, "context").select(
+            "gram", "n", F.lit(None).cast("double").alias("base"), chance.alias("chance"),
+            (chance - F.col("back_off") - F.col("end_chance")).alias("gain")), "grams")
+    grams = reduce(DataFrame.union, [*levels, level.drop("chance")])
+    frequent = grams.where(F.col("n") >= max(1, n_tokens * KNOWN_SHARE)).withColumn("gram", F.col("gram").cast("binary"))
+    known = {bytes(r.gram): (r.base or 0.0, r.gain) for r in frequent.collect()}
+    return KatzModel(grams.drop("n"), known, order, n_tokens, n_words, scale, start)
 
 
 def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,45 +151,52 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
     probability of the text with its end.  Rows that repeat a key get their mean,
     and rows without a key count as one.  Null texts count as empty ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.classes, model.known_words, *model.known_pairs, model.own, model.back_off))
-    size = len(model.classes) + 1
-
-    def by_word(texts: list[bytes]) -> dict[str, list]:
-        classes, known = shared.value[:2]
-        out: dict[str, list] = {k: [] for k in ("n_tokens", "n_near", "near", "near_rare", "n_rare", "far")}
-        for t in texts:
-            words = [*words_of(t), END]
-            counts = [known.get(w, 0) for w in words]
-            logs = np.log10(np.array(counts) + 1.0)
-            rare = np.fromiter((w not in classes for w in words), bool, len(words))
-            out["n_tokens"].append(len(words))
-            out["n_near"].append(len(words) - counts.count(0))
-            out["near"].append(float(logs.sum()))
-            out["near_rare"].append(float(logs[rare].sum()))
-            out["n_rare"].append(int(rare.sum()))
-            out["far"].append([w for w, n in zip(words, counts) if not n])
-        return out
-
-    def by_pair(texts: list[bytes]) -> dict[str, list]:
-        classes, _, pairs, gains, own, back_off = shared.value
-        out: dict[str, list] = {"near": [], "far": []}
-        for t in texts:
-            found = class_pairs(t, classes)
-            at = np.minimum(np.searchsorted(pairs, found), max(0, len(pairs) - 1))
-            near = pairs[at] == found if len(pairs) else np.zeros(len(found), bool)
-            out["near"].append(float(back_off[found // size].sum() + own[found % size].sum() + gains[at[near]].sum()))
-            out["far"].append(found[~near])
-        return out
-
-    words = map_texts(docs, by_word, "n_tokens bigint, n_near bigint, near double, near_rare double, n_rare bigint, far array<binary>",
-                      key=key, text=text, as_bytes=True)
-    counts = model.words.select("word", F.log10(F.col("n") + 1.0).alias("gain"))
-    words = _looked_up(words, "far", counts, key, ["n_tokens", "n_near", "near", "near_rare", "n_rare"])
-    pairs = _looked_up(map_texts(docs, by_pair, "near double, far array<bigint>", key=key, text=text, as_bytes=True),
-                       "far", model.pairs, key, ["near"]).select(F.col(key).alias("__key"), (F.col("near") + F.col("gain")).alias("by_class"))
-    scale = float(np.log10(model.n_tokens + model.n_words + 1))
-    return words.join(pairs, F.col(key).eqNullSafe(F.col("__key"))).select(
-        key, F.col("n_tokens").cast("long"), (F.col("n_near") + F.col("found")).cast("long").alias("n_known"),
-        (F.col("near") + F.col("gain") - F.col("n_tokens") * scale).alias("base_score"),
-        (F.col("by_class") + F.col("near_rare") + F.col("gain") - F.col("n_rare") * model.rare_total).alias("score"))
+    shared, order = docs.sparkSession.sparkContext.broadcast(model.known), model.order
+    sums = {"n_tokens": pa.int64(), "near_known": pa.int64(), "near_base": pa.float64(), "near_gain": pa.float64()}
+
+    def look_up(text: bytes) -> tuple[tuple, list[tuple[bytes, int]]]:
+        """Sums over the frequent n-grams of a text, and its other n-grams with their counts."""
+        n_known, base, gain, far = 0, 0.0, 0.0, []
+        for size in range(1, order + 1):
+            grams = grams_of(text, size)
+            for gram, n in Counter(grams).items():
+                if found := shared.value.get(gram):
+                    n_known += n if size == 1 else 0
+                    base += n * found[0]
+                    gain += n * found[1]
+                else:
+                    far.append((gram, n))
+        return (len(grams), n_known, base, gain), far or [(grams[-1], 0)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, CHUNK_ROWS):
+                part = batch.slice(i, CHUNK_ROWS)
+                rows, grams, times, near = [], [], [], []
+                for row, body in enumerate(part.column(1).cast(pa.binary()).to_pylist()):
+                    found, far = look_up(body)
+                    rows += [row] * len(far)
+                    grams += [g for g, _ in far]
+                    times += [n for _, n in far]
+                    near += [found] + [(None,) * len(sums)] * (len(far) - 1)  # a text's sums stand in one of its rows
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(grams, pa.binary()), pa.array(times, pa.int64()),
+                     *(pa.array(v, t) for v, t in zip(zip(*near), sums.values()))], names=[key, "gram", "times", *sums])
+
+    texts = docs.select(F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("__text"))
+    parts = texts.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, gram binary, times bigint, n_tokens bigint, "
+                                  "near_known bigint, near_base double, near_gain double")
+    found = parts.withColumn("gram", F.col("gram").cast("string")).join(model.grams, "gram", "left")
+    copies = F.count("n_tokens")
+
+    def mean(near: str, far: Column) -> Column:
+        return (F.sum(near) + F.coalesce(F.sum(far), F.lit(0))) / copies
+
+    return found.groupBy(key).agg(
+        (F.sum("n_tokens") / copies).alias("n_tokens"),
+        mean("near_known", F.when(F.col("base").isNotNull(), F.col("times"))).alias("n_known"),
+        mean("near_base", F.col("times") * F.col("base")).alias("base"),
+        mean("near_gain", F.col("times") * F.col("gain")).alias("gain"),
+    ).select(key, F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
+             (F.col("base") - F.col("n_tokens") * model.scale).alias("base_score"),
+             (F.col("base") - F.col("n_tokens") * model.scale + F.col("gain") + model.start).alias("score"))

@@ -1,3 +1,4 @@
+import functools
 import itertools
 import math
 import random
@@ -21,45 +22,57 @@ def _texts(n):
     return out
 
 
-@pytest.mark.parametrize("shares", [(2 ** -13, 2 ** -16, 2 ** -18), (0.03, 0.02, 0.01)])
-def test_scores(spark, monkeypatch, shares):
-    for name, share in zip(("VOCABULARY_SHARE", "KNOWN_WORD_SHARE", "KNOWN_PAIR_SHARE"), shares):
-        monkeypatch.setattr(language_model, name, share)
+def _plain_model(texts, order):
+    """P(word | context) by the plain recursive definition; ``None`` stands before and after a text."""
+    counts = [Counter() for _ in range(order + 1)]
+    for t in texts:
+        tokens = [None] * (order - 1) + t.lower().split() + [None]
+        for size in range(1, order + 1):
+            counts[size].update(tuple(tokens[i - size + 1:i + 1]) for i in range(order - 1, len(tokens)))
+    total, words = sum(counts[1].values()), len(counts[1])
+    factors = [language_model.good_turing(Counter(c.values())) for c in counts]
+
+    @functools.cache
+    def context(h):
+        after = {g[-1]: n for g, n in counts[len(h) + 1].items() if g[:-1] == h}
+        n = sum(after.values()) + 1
+        kept = {w: (c * factors[len(h) + 1][c - 1] if c <= 5 else c) / n for w, c in after.items()}
+        return kept, (1 - sum(kept.values())) / (1 - sum(chance(w, h[1:]) for w in after))
+
+    def chance(w, h):
+        if not h:
+            return (counts[1][(w,)] + 1) / (total + words + 1)
+        kept, left = context(h)
+        return kept[w] if w in kept else left * chance(w, h[1:])
+    return counts[1], chance
+
+
+@pytest.mark.parametrize("share,order", [(2 ** -17, 3), (0.01, 3), (2, 3), (0.01, 2), (0.01, 4)])
+def test_scores(spark, monkeypatch, share, order):
+    monkeypatch.setattr(language_model, "KNOWN_SHARE", share)
     texts = _texts(150)
-    model = language_model.fit(documents(spark, texts))
-    counts = Counter(w for t in texts for w in [*t.lower().split(), None])
+    model = language_model.fit(documents(spark, texts), order=order)
+    counts, chance = _plain_model(texts, order)
     n, v = sum(counts.values()), len(counts)
     assert (model.n_tokens, model.n_words) == (n, v)
-    new = texts[:20] + ["w1 w2 unseen w3", "", None]
+    new = texts[:20] + ["w1 w2 unseen w3", "w3 w3 w3 w3 w7 w60", "", None]
     got = by_id(language_model.score(documents(spark, new), model))
     for i, t in enumerate(new):
         tokens = [*(t or "").lower().split(), None]
-        assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum(w in counts for w in tokens))
-        assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in tokens), abs_tol=1e-9)
+        padded = [None] * (order - 1) + tokens
+        assert (got[i].n_tokens, got[i].n_known) == (len(tokens), sum((w,) in counts for w in tokens))
+        assert math.isclose(got[i].base_score, sum(math.log10((counts[w,] + 1) / (n + v + 1)) for w in tokens), abs_tol=1e-9)
+        assert math.isclose(got[i].score, sum(math.log10(chance(w, tuple(padded[j:j + order - 1]))) for j, w in enumerate(tokens)), abs_tol=1e-8)
     assert sum(got[i].score for i in range(20)) > sum(got[i].base_score for i in range(20))
-    # after "w1" the next token is one of the known ones, the end, or a new word: the chances add up to one
-    nexts = [w for w in counts if w] + ["neverseen"]
-    ends = by_id(language_model.score(documents(spark, ["w1"] + [f"w1 {w}" for w in nexts] + nexts), model))
-    first = {w: ends[1 + len(nexts) + i].score for i, w in enumerate(nexts)}
-    # P(w1 w end) / P(w end) * P(w | start) = P(w1 | start) * P(w | w1): solve for the last factor through one more text
-    pair = {w: ends[1 + i].score - first[w] for i, w in enumerate(nexts)}
-    start = _start_chances(spark, model, nexts)
-    total = sum(10 ** (pair[w] + start[w] - start["w1"]) for w in nexts) + 10 ** (ends[0].score - start["w1"])
-    assert abs(total - 1) < 1e-6
-
-
-def _start_chances(spark, model, words):
-    """log10 P(word | start), from the class tables of the model."""
-    size = len(model.classes) + 1
-    end = model.classes[language_model.END]
-    gains = {r.pair: r.gain for r in model.pairs.collect()}
-    counts = {bytes(r.word): r.n for r in model.words.collect()}
-    out = {}
-    for w in words:
-        c = model.classes.get(w.encode(), language_model.RARE)
-        own = 0 if c else math.log10(counts.get(w.encode(), 0) + 1) - model.rare_total
-        out[w] = model.back_off[end] + model.own[c] + gains.get(end * size + c, 0) + own
-    return out
+    for context in ("w1", "w1 w2", "w60 w60", "neverseen w1"):  # the next word is a known one, the end, or a new word
+        h = ([None] * order + context.split())[1 - order:]
+        assert abs(sum(chance(w, tuple(h)) for w in [*(w for w, in counts), "neverseen"]) - 1) < 1e-9
+
+
+def test_rare_words_have_n_grams_of_their_own(spark):
+    model = language_model.fit(documents(spark, [f"first{i} last{i} born{i}" for i in range(20_000)]))
+    got = by_id(language_model.score(documents(spark, ["first5 last5 born5", "first5 last6 born5", "first5 last5 born6"]), model))
+    assert got[0].score > max(got[1].score, got[2].score) + 1
 
 
 def test_discounts_lie_between_zero_and_one():
