@@ -3,21 +3,23 @@
 Documents with equal texts are linked.  They start spread evenly.  In each round
 a linked document asks to move to the shard where most of its group is; a group
 too large for one shard gathers in as many as it needs.  Moves are granted only
-in exchange: another document that wants the opposite way, or one without links,
-takes the free place.  So the number of rows in each shard never changes.
+in exchange: documents whose wishes form a ring of shards change places, or one
+without links takes the free place.  So the number of rows in each shard never
+changes.  Of shards with equally many of a group, each round picks another at
+random, so that wishes go all ways; rounds end when no move is granted.  Every
+move joins a document with at least as many others as it leaves, so they do end.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.common import stored
 
-#: Rounds for the groups that fit into a shard, and as many for the others.
-MAX_ROUNDS = 3
-
 
 def numbered(rows: DataFrame, group: str, *order: str, name: str = "slot") -> DataFrame:
     """``rows`` with a gapless number from 0 within each group, in the given order.
@@ -35,6 +37,20 @@ def numbered(rows: DataFrame, group: str, *order: str, name: str = "slot") -> Da
             .withColumn(name, F.col("__at") - F.col("__first") + F.col("__before")).drop("__at", "__task", "__first", "__before"))
 
 
+def _ring(wanted: np.ndarray) -> list[int]:
+    """Shards of which each has documents that ask for the next one, and the last for the first; empty if there are none."""
+    shards = np.arange(len(wanted))
+    while len(shards) and not (leads_on := (wanted[np.ix_(shards, shards)] > 0).any(axis=1)).all():
+        shards = shards[leads_on]
+    if not len(shards):
+        return []
+    path, at = [], int(shards[0])
+    while at not in path:
+        path.append(at)
+        at = int(shards[np.argmax(wanted[at, shards])])
+    return path[path.index(at):]
+
+
 def exchange(wanted: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Moves granted from shard to shard, and unlinked documents sent back, so that every shard keeps its count.
 
@@ -44,6 +60,11 @@ def exchange(wanted: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarr
     back = np.zeros_like(wanted)
     left = free.copy()
     rest = wanted - granted
+    while ring := _ring(rest):
+        to = ring[1:] + ring[:1]
+        most = rest[ring, to].min()
+        granted[ring, to] += most
+        rest[ring, to] -= most
     for j in range(len(free)):
         for i in np.argsort(-rest[:, j], kind="stable"):
             back[j, i] = min(rest[i, j], left[j])
@@ -51,14 +72,15 @@ def exchange(wanted: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return granted + back.T, back
 
 
-def _wishes(rows: DataFrame, shards: int, total: int, largest: int) -> DataFrame:
+def _wishes(rows: DataFrame, shards: int, total: int, largest: int, turn: int) -> DataFrame:
     """``rows`` with a lane: where a linked document wants to go, or the pool of free ones of its shard.
 
     Members of groups beyond ``largest`` are free for now.
     """
     capacity = max(1, total // shards)
+    tie = F.xxhash64("group", "shard", F.lit(turn))
     places = (rows.groupBy("group", "shard").count().groupBy("group")
-              .agg(F.sum("count").alias("members"), F.sort_array(F.collect_list(F.struct("count", "shard")), asc=False).alias("places"))
+              .agg(F.sum("count").alias("members"), F.sort_array(F.collect_list(F.struct("count", tie.alias("tie"), "shard")), asc=False).alias("places"))
               .where(F.col("members").between(2, largest))
               .withColumn("places", F.slice("places", F.lit(1), F.ceil(F.col("members") / capacity).cast("int")))
               .select("group", "members", F.col("places.shard").alias("homes")))
@@ -68,9 +90,9 @@ def _wishes(rows: DataFrame, shards: int, total: int, largest: int) -> DataFrame
                         .when(~F.array_contains("homes", F.col("shard")), F.col("shard") * shards + choice)).drop("homes"))
 
 
-def _round(rows: DataFrame, shards: int, total: int, largest: int) -> tuple[DataFrame, int]:
+def _round(rows: DataFrame, shards: int, total: int, largest: int, turn: int) -> tuple[DataFrame, int]:
     """One round of moves, small groups first; also the number of linked documents that moved."""
-    asked = numbered(_wishes(rows, shards, total, largest).withColumn("lane", F.coalesce("lane", F.lit(-1))), "lane", "members", "group", "doc_id")
+    asked = numbered(_wishes(rows, shards, total, largest, turn).withColumn("lane", F.coalesce("lane", F.lit(-1))), "lane", "members", "group", "doc_id")
     wanted, free = np.zeros((shards, shards), np.int64), np.zeros(shards, np.int64)
     for lane, n in asked.where("lane >= 0").groupBy("lane").count().collect():  # shards * (shards + 1) rows at most
         if lane >= shards * shards:
@@ -105,8 +127,8 @@ def balanced_shards(docs: DataFrame, shards: int = 40, key: str = "doc_id", text
                   .withColumn("shard", (F.col("place") % shards).cast("int")).drop("place", "spread", "all"), "shards")
     total = rows.count()
     for largest in (total // shards, total):  # groups that fill whole shards come last, or they would crowd out the others
-        for _ in range(MAX_ROUNDS):
-            rows, moved = _round(rows, shards, total, largest)
+        for turn in count():
+            rows, moved = _round(rows, shards, total, largest, turn)
             if not moved:
                 break
     return numbered(rows, "shard", "doc_id", "group").select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -17,6 +17,8 @@ def test_exchange_keeps_the_counts():
         assert (granted <= wanted).all() and (back.sum(axis=1) <= free).all() and (granted >= 0).all()
         flow = granted + back
         assert (flow.sum(axis=0) == flow.sum(axis=1)).all()
+    around = np.roll(np.eye(5, dtype=int) * 3, 1, axis=1)
+    assert (exchange(around, np.zeros(5, int))[0] == around).all()
 
 
 def test_shards_are_even_and_hold_groups_together(spark):
@@ -39,6 +41,15 @@ def test_shards_are_even_and_hold_groups_together(spark):
     assert sum(len(s) == 1 for t, s in by_text.items() if t.startswith(b"copy")) >= 32
 
 
+def test_pairs_meet_where_no_document_is_without_a_copy(spark):
+    rows = balanced_shards(documents(spark, [f"text {i % 600}" for i in range(1200)]), 8).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {150}
+    shards = {}
+    for r in rows:
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+    assert sum(len(s) == 1 for s in shards.values()) >= 0.97 * 600
+
+
 def test_odd_tables(spark):
     assert balanced_shards(documents(spark, [])).count() == 0
     rows = balanced_shards(documents(spark, ["a", "a", None], [1, 1, None]), 40).collect()
