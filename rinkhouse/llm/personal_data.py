@@ -187,11 +187,12 @@ def _trimmed(text: str, kind: str, start: int, end: int) -> tuple[str, int, int]
 def labelled_sample(docs: DataFrame, text: str = "text") -> DataFrame:
     """A small labelled table ``(text, spans)``: documents with digits or ``@``, labelled by the patterns.
 
-    At most ``TRAINING_ROWS`` rows, picked by the hash of the text, so the
-    choice does not depend on the order of the table.
+    At most ``TRAINING_ROWS`` different texts, picked by their hash, so the
+    choice depends neither on the order of the table nor on copies.
     """
-    some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_CHARS))
-    picked = some.withColumn("h", F.xxhash64("text")).orderBy("h").limit(TRAINING_ROWS)
+    some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") <= TRAINING_CHARS)).withColumn("h", F.xxhash64("text"))
+    first = some.select("h").distinct().orderBy("h").limit(TRAINING_ROWS)  # so that only texts that may be picked are compared
+    picked = some.join(F.broadcast(first), "h").distinct().orderBy("h", "text").limit(TRAINING_ROWS)
     return map_rows(picked.select("text"), lambda c: {"text": c["text"], "spans": [in_order(pattern_spans(t), KINDS) for t in c["text"]]},
                     f"text string, spans {SPANS}")
 
