@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.llm import contamination, language_model, personal_data, quality_model, repeated_spans, secrets, sharding, simhash, text_rules, tokenization
+from rinkhouse.llm import contamination, exact_duplicates, language_model, personal_data, quality_model, repeated_spans, secrets, sharding, simhash, text_rules, tokenization
 from rinkhouse.llm.common import span_list
 
 
@@ -93,3 +93,8 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the 50-byte strings that documents with smaller ids have, as counts and a digest."""
     found = repeated_spans.remove_repeats(_table(spark, folder, "documents"), length=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays: the one with the largest id."""
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"), keep="largest")
