@@ -128,6 +128,8 @@ class Index:
             found.append((wq[over], wl[over]))
             alive &= code > 0
             wrong = tuple(np.concatenate(x) for x in zip((wq[alive], wl[alive], wh[alive]), swapped, left_out))
+            _, once = np.unique((wrong[0] * (self.size + 1) + wrong[1]) * (self.size + 1) + wrong[2], return_index=True)
+            wrong = tuple(x[once] for x in wrong)  # errors in repeated letters often lead to the same place
             low, high = self.extend(codes[start[q] + i], low, high)
         pairs = np.unique(np.concatenate([a * len(self.words) + b for a, b in found]))
         return pairs // len(self.words), pairs % len(self.words)

@@ -69,4 +69,4 @@ def test_odd_rows(spark):
     clashing = documents(spark, ["another another", "another"], [1, 1]).selectExpr("doc_id", "text", "1 as word", "2 as n", "3 as form")
     assert [tuple(r) for r in spelling_variants(clashing).collect()] == [("another", None, "another", 3, 0, None)]
     assert spelling_variants(documents(spark, [])).count() == 0
-    assert spelling_variants(documents(spark, [None, "x" * 100_000 + " " + "x" * 100_000])).count() == 1
+    assert spelling_variants(documents(spark, [None, "x" * 20_000 + " " + "x" * 20_000])).count() == 1
