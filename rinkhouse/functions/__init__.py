@@ -10,7 +10,10 @@ from rinkhouse.functions.core import (
     game_id_from_link,
     implied_probability,
     is_good_document,
+    is_json_object,
+    is_valid_json,
     non_empty,
+    parse_body,
     season_from_game_id,
     slug,
 )
@@ -25,8 +28,11 @@ __all__ = [
     "game_outcome",
     "implied_probability",
     "is_good_document",
+    "is_json_object",
+    "is_valid_json",
     "local_time",
     "non_empty",
+    "parse_body",
     "season_from_game_id",
     "shot_distance",
     "slug",

@@ -4,19 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkhouse.schemas import CLUB_ORDER
 
 
-def is_good_document(status: Column | str = "status", payload: Column | str = "payload") -> Column:
-    """A response a load may use: HTTP 200 and a body that is a JSON object.
+def is_valid_json(body: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
 
-    ``json_object_keys`` is null for a null, empty, truncated or non-object
-    body, so one streaming tokenisation decides it without building a value.
+    Spark's JSON functions stop after the first value and take single quotes.  As the first
+    of two array elements the text must end where its value ends; a text with a single quote,
+    mostly in a name, is parsed by the strict variant parser too.
     """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    return alone & (~F.contains(body, F.lit("'")) | F.try_parse_json(body).isNotNull())
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether a text is a JSON object and nothing else; null for null."""
+    return body.rlike(r"^[ \t\r\n]*\{") & is_valid_json(body)
+
+
+def is_good_document(status: Column | str = "status", payload: Column | str = "payload") -> Column:
+    """A response a load may use: HTTP 200 and a body that is a JSON object."""
     status = F.col(status) if isinstance(status, str) else status
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return (status == 200) & F.json_object_keys(payload).isNotNull()
+    return (status == 200) & is_json_object(payload)
+
+
+def parse_body(schema: T.StructType | str, payload: str = "payload") -> Column:
+    """A body parsed with a declared schema; null unless it is a JSON object and nothing else.
+
+    The body is parsed as a field of an object that goes on after it, so one pass both reads and checks it.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    whole = F.from_json(F.concat(F.lit('{"body":'), F.col(payload), F.lit(',"end":0}')),
+                        T.StructType([T.StructField("body", schema), T.StructField("end", T.IntegerType())]), {"allowSingleQuotes": "false"})
+    return F.get(F.filter(F.array(whole), lambda w: w["end"] == 0), F.lit(0))["body"]
 
 
 def non_empty(c: Column) -> Column:

@@ -25,10 +25,8 @@ def broken_rules(spec: TableSpec):
 
 def enforce_constraints(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Return ``(valid, rejected)``; ``rejected`` has an extra ``broken`` column."""
-    flagged = df.withColumn("_broken", broken_rules(spec))
-    valid = flagged.filter(F.size("_broken") == 0).drop("_broken")
-    rejected = flagged.filter(F.size("_broken") > 0).withColumnRenamed("_broken", "broken")
-    return valid, rejected
+    flagged = df.withColumn("broken", broken_rules(spec))
+    return flagged.filter(F.size("broken") == 0).drop("broken"), flagged.filter(F.size("broken") > 0)
 
 
 def assert_no_rejects(rejected: DataFrame, table: str) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions import club_rank, game_outcome, local_time, non_empty
+from rinkhouse.functions import club_rank, game_outcome, local_time, non_empty, parse_body
 from rinkhouse.operators.constraints import enforce_constraints
 from rinkhouse.operators.dedup import first_per
 from rinkhouse.operators.merge import replay_upserts
@@ -28,7 +28,7 @@ def schedule_games(docs: DataFrame) -> DataFrame:
     """One row per ``games[]`` element of schedule documents, with request context."""
     parsed = docs.select(
         "doc_id", "load_id", "fetched_at", "team", F.col("season").alias("req_season"),
-        F.from_json("payload", SCHEDULE_PAYLOAD).alias("p"),
+        parse_body(SCHEDULE_PAYLOAD).alias("p"),
     )
     return parsed.select(
         "doc_id", "load_id", "fetched_at", "team", "req_season",
@@ -63,6 +63,15 @@ def game_columns(g, season) -> list[F.Column]:
     ]
 
 
+def candidate_games(docs: DataFrame) -> DataFrame:
+    """Every copy of a regular-season game in good schedule documents, with its load and order columns."""
+    cands = schedule_games(docs).filter(is_regular_valid(F.col("g")))
+    return cands.select(
+        "load_id", "doc_id", "fetched_at", "pos", club_rank(F.col("team")).alias("team_rank"),
+        *game_columns(F.col("g"), F.col("req_season")),
+    )
+
+
 def load_winners(landing: Landing) -> tuple[DataFrame, DataFrame]:
     """Per load and game, the winning candidate row; plus the quarantined rows.
 
@@ -70,12 +79,7 @@ def load_winners(landing: Landing) -> tuple[DataFrame, DataFrame]:
     load), the run time the merge stamps on them.
     """
     docs = landing.good("schedule_docs")
-    cands = schedule_games(docs).filter(is_regular_valid(F.col("g")))
-    rows = cands.select(
-        "load_id", "doc_id", "fetched_at", "pos", club_rank(F.col("team")).alias("team_rank"),
-        *game_columns(F.col("g"), F.col("req_season")),
-    )
-    valid, rejected = enforce_constraints(rows, GAMES)
+    valid, rejected = enforce_constraints(candidate_games(docs), GAMES)
     winners = first_per(valid, ["load_id", "game_id"], candidate_order())
     # One row per load: broadcasting it is bounded by the number of loads.
     load_ts = docs.groupBy("load_id").agg(F.max("fetched_at").alias("load_ts"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.functions import implied_probability
+from rinkhouse.functions import implied_probability, parse_body
 from rinkhouse.operators.joins import small_side
 from rinkhouse.plans.games import GOOD_DOC_SQL
 from rinkhouse.plans.lake import Lake
@@ -24,7 +24,7 @@ def utc_text(col: F.Column) -> F.Column:
 
 def line_rows(docs: DataFrame) -> DataFrame:
     """One row per odds element of each document, with its order columns."""
-    parsed = docs.select("partner_id", "doc_id", "fetched_at", F.from_json("payload", ODDS_PAYLOAD).alias("p"))
+    parsed = docs.select("partner_id", "doc_id", "fetched_at", parse_body(ODDS_PAYLOAD).alias("p"))
     games = parsed.select("partner_id", "doc_id", "fetched_at", F.col("p.lastUpdatedUTC").alias("updated"),
                           F.col("p.currentOddsDate").alias("odds_date"), F.posexplode("p.games").alias("g_pos", "g"))
     sides = F.array(F.struct(F.lit("home").alias("side"), F.col("g.homeTeam").alias("t"), F.lit(0).alias("s_pos")),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rinkhouse.functions import club_rank, non_empty
+from rinkhouse.functions import club_rank, non_empty, parse_body
 from rinkhouse.operators.constraints import enforce_constraints
 from rinkhouse.operators.dedup import first_per
 from rinkhouse.operators.merge import replay_upserts
@@ -29,7 +29,7 @@ def candidate_order() -> list[F.Column]:
 def roster_candidates(docs: DataFrame) -> DataFrame:
     """One row per roster entry; ``pos`` orders group first, then array position."""
     empty = F.array().cast(T.ArrayType(ROSTER_PLAYER))
-    parsed = docs.select("doc_id", "load_id", "fetched_at", "team", F.from_json("payload", ROSTER_PAYLOAD).alias("p"))
+    parsed = docs.select("doc_id", "load_id", "fetched_at", "team", parse_body(ROSTER_PAYLOAD).alias("p"))
     groups = [F.coalesce(F.col("p." + g), empty) for g in ROSTER_GROUPS]
     return parsed.select("doc_id", "load_id", "fetched_at", "team",
                          F.posexplode(F.concat(*groups)).alias("pos", "r"))
@@ -53,13 +53,17 @@ def is_valid_candidate(r) -> F.Column:
             & non_empty(r.lastName.default) & non_empty(r.positionCode))
 
 
+def candidate_players(docs: DataFrame) -> DataFrame:
+    """Every usable roster entry of good documents, with its load and order columns."""
+    cands = roster_candidates(docs).filter(is_valid_candidate(F.col("r")))
+    return cands.select("load_id", "doc_id", "fetched_at", "pos", club_rank(F.col("team")).alias("team_rank"),
+                        *player_columns(F.col("r"), F.col("team")))
+
+
 def load_winners(landing: Landing) -> tuple[DataFrame, DataFrame]:
     """Per load and player, the winning candidate; plus quarantined rows."""
     docs = landing.good("roster_docs")
-    cands = roster_candidates(docs).filter(is_valid_candidate(F.col("r")))
-    rows = cands.select("load_id", "doc_id", "fetched_at", "pos", club_rank(F.col("team")).alias("team_rank"),
-                        *player_columns(F.col("r"), F.col("team")))
-    valid, rejected = enforce_constraints(rows, PLAYERS)
+    valid, rejected = enforce_constraints(candidate_players(docs), PLAYERS)
     winners = first_per(valid, ["load_id", "player_id"], candidate_order())
     load_ts = docs.groupBy("load_id").agg(F.max("fetched_at").alias("load_ts"))
     winners = winners.join(F.broadcast(load_ts), "load_id")

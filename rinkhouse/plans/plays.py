@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.functions import shot_distance, strength
+from rinkhouse.functions import parse_body, shot_distance, strength
 from rinkhouse.operators.constraints import enforce_constraints
 from rinkhouse.plans.games import GAMES_CTE, GOOD_DOC_SQL
 from rinkhouse.operators.joins import semi_join
@@ -24,7 +24,7 @@ from rinkhouse.sources.landing import Landing
 def parse_pbp(docs: DataFrame) -> DataFrame:
     """Good play-by-play documents with the parsed body as ``p``."""
     return docs.select("doc_id", "load_id", "fetched_at", "landed_at", "game_id",
-                       F.from_json("payload", PBP_PAYLOAD).alias("p"))
+                       parse_body(PBP_PAYLOAD).alias("p"))
 
 
 def play_rows(parsed: DataFrame) -> DataFrame:
@@ -91,8 +91,7 @@ def play_rows(parsed: DataFrame) -> DataFrame:
 def candidate_plays(landing: Landing, completed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid play rows of completed games (all copies) and the quarantined ones."""
     docs = semi_join(landing.answered("pbp_docs"), completed, "game_id")
-    rows = play_rows(parse_pbp(docs))
-    return enforce_constraints(rows, PLAY_BY_PLAY)
+    return enforce_constraints(play_rows(parse_pbp(docs)), PLAY_BY_PLAY)
 
 
 def latest_plays(rows: DataFrame) -> DataFrame:

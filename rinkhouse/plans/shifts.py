@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkhouse.functions import parse_body
 from rinkhouse.operators.constraints import enforce_constraints
 from rinkhouse.plans.games import GAMES_CTE, GOOD_DOC_SQL
 from rinkhouse.operators.joins import semi_join
@@ -21,12 +22,12 @@ from rinkhouse.sources.landing import Landing
 
 def parse_shift_docs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "load_id", "fetched_at", "landed_at", "game_id",
-                       F.from_json("payload", SHIFT_PAYLOAD).alias("p"))
+                       parse_body(SHIFT_PAYLOAD).alias("p"))
 
 
 def shift_rows(parsed: DataFrame) -> DataFrame:
-    """One row per chart element: the 13 data columns plus order columns."""
-    exploded = parsed.select("doc_id", "fetched_at", F.posexplode("p.data").alias("pos", "s"))
+    """One row per chart element: the 13 data columns, the game whose chart it is, and order columns."""
+    exploded = parsed.select("doc_id", "fetched_at", F.col("game_id").alias("chart_game_id"), F.posexplode("p.data").alias("pos", "s"))
     s = F.col("s")
     return exploded.select(
         s.id.alias("shift_id"),
@@ -42,6 +43,7 @@ def shift_rows(parsed: DataFrame) -> DataFrame:
         s.typeCode.try_cast("smallint").alias("type_code"),
         s.detailCode.try_cast("smallint").alias("detail_code"),
         s.eventNumber.alias("event_number"),
+        "chart_game_id",
         F.col("fetched_at").alias("_fetched_at"), F.col("doc_id").alias("_doc_id"), F.col("pos").alias("_pos"),
     )
 

@@ -12,7 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.functions import game_id_from_link
+from rinkhouse.functions import game_id_from_link, parse_body
 from rinkhouse.operators.dedup import first_per, latest_document
 from rinkhouse.plans.games import GOOD_DOC_SQL
 from rinkhouse.schemas import (
@@ -31,7 +31,7 @@ def tracking(landing: Landing, endpoint: str, schema) -> DataFrame:
     """Latest good document of ``endpoint`` per (player_id, load_id), parsed as ``p``."""
     docs = landing.good("tracking_docs").filter(F.col("endpoint") == endpoint)
     latest = latest_document(docs, ["player_id", "load_id"])
-    return latest.select("player_id", "load_id", F.from_json("payload", schema).alias("p"))
+    return latest.select("player_id", "load_id", parse_body(schema).alias("p"))
 
 
 def skater_detail_stats(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkhouse.functions import is_good_document
+from rinkhouse.functions import is_good_document, is_json_object, is_valid_json
 
 LANDING_TABLES = [
     "schedule_docs", "roster_docs", "pbp_docs", "shift_docs",
@@ -61,10 +61,9 @@ class Landing:
     def answered(self, name: str) -> DataFrame:
         """Responses with status 200, for jobs whose parse itself rejects bad bodies.
 
-        ``from_json`` yields only nulls for a truncated, non-object or null
-        body, so a job that keeps only rows with parsed content (a play, a
-        shift) drops exactly the documents that are not good, and each large
-        body is tokenised once instead of twice.
+        ``parse_body`` gives null for a body that isn't a JSON object, so a job
+        that keeps only rows with parsed content (a play, a shift) drops exactly
+        the documents that are not good, and each large body is read once.
         """
         return self.table(name).filter(F.col("status") == 200)
 
@@ -74,17 +73,13 @@ class Landing:
 
 
 def failure_reason(status, payload):
-    """Why a load must skip a response, or null for a good one.
-
-    A good body leaves after the cheap object test; only the few bad bodies
-    are parsed fully to tell a truncated body from a non-object one.
-    """
+    """Why a load must skip a response, or null for a good one."""
     return (
         F.when(status != 200, F.lit("http_status"))
         .when(payload.isNull(), F.lit("empty"))
-        .when(F.json_object_keys(payload).isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(payload).isNull(), F.lit("unparsable"))
-        .otherwise(F.lit("not_object"))
+        .when(is_json_object(payload), F.lit(None).cast("string"))
+        .when(is_valid_json(payload), F.lit("not_object"))
+        .otherwise(F.lit("unparsable"))
     )
 
 

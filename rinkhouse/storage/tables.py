@@ -35,6 +35,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if there is no folder."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
@@ -42,18 +48,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -131,60 +125,3 @@ class VersionedTable:
         w.parquet(target)
         mark_committed(self.spark, target)
         return version
-
-
-class PartitionedTable:
-    """A table whose partitions are replaced independently.
-
-    Version ``n`` is a folder ``<root>/v=<n>/`` holding only the partitions
-    that write touched (``_part=<value>/``); the table is, per partition
-    value, its folder in the latest committed version.  A merge therefore
-    rewrites only the partitions it touches, in one job, and a failed write
-    leaves every partition at its previous version.  The partition column
-    itself stays inside the files.
-    """
-
-    PART = "_part"
-
-    def __init__(self, spark: SparkSession, root: str, column: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.column = column
-        self.versions = VersionedTable(spark, root)
-
-    def current_paths(self, values=None) -> dict:
-        """Partition value (as its folder name) to the folder holding it now."""
-        out = {}
-        for _, base in sorted(self.versions.committed().items()):
-            for name in list_dirs(self.spark, base):
-                if name.startswith(self.PART + "="):
-                    out[name[len(self.PART) + 1:]] = f"{base}/{name}"
-        if values is not None:
-            wanted = {_folder_name(x) for x in values}
-            out = {k: p for k, p in out.items() if k in wanted}
-        return out
-
-    def read(self, schema, values=None) -> DataFrame:
-        paths = list(self.current_paths(values).values())
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def next_version(self) -> int:
-        cur = self.versions.current_version()
-        return 0 if cur is None else cur + 1
-
-    def write(self, df: DataFrame, version: int, sort_by: Sequence[str] = ()) -> None:
-        """Commit the partitions present in ``df`` as version ``version`` (kept if already committed)."""
-        if version in self.versions.committed():
-            return
-        out = df.withColumn(self.PART, F.col(self.column))
-        keys = [self.PART, *sort_by]
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        target = self.versions.new_attempt(version)
-        out.write.mode("errorifexists").partitionBy(self.PART).parquet(target)
-        mark_committed(self.spark, target)
-
-
-def _folder_name(value) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)

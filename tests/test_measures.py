@@ -11,7 +11,6 @@ import pytest
 from rinkhouse.plans import feeds, health, loads, odds, onice, ratings, requests, stats, tracking
 from rinkhouse.plans.lake import Lake
 from rinkhouse.sources.landing import Landing
-from rinkhouse.storage.tables import VersionedTable
 from tests.helpers import data_dir, good_bodies
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -205,6 +204,6 @@ def test_loads_report_failed_and_empty_documents_of_completed_games(spark, scale
             elif table == "pbp_docs" and not body.get("plays"):
                 expected[r["doc_id"]] = "no_plays"
         job(spark, Landing(spark, folder), str(tmp_path))
-        rows = VersionedTable(spark, f"{tmp_path}/failed/{table}").read().collect()
+        rows = loads.failed_table(spark, str(tmp_path), table).read().collect()
         empty = {"no_shifts", "no_home_team", "no_plays"}
         assert {r.doc_id: r.reason if r.reason in empty else None for r in rows} == expected

@@ -103,7 +103,7 @@ def test_play_and_shift_loads_merge_new_documents_and_keep_rejects(spark, sf001,
     assert _rows(plays.select(*PLAY_BY_PLAY.columns)) == _rows(lake.plays.select(*PLAY_BY_PLAY.columns))
     assert _rows(shifts.select(*SHIFTS.columns)) == _rows(lake.shifts)
     _, rejected = candidate_shifts(landing, lake.completed)
-    kept = VersionedTable(spark, f"{state}/rejected/shifts").read()
+    kept = loads.rejected(loads.event_table(spark, state, SHIFTS))
     assert kept.count() == rejected.count() > 0 and kept.filter("size(broken) = 0").count() == 0
 
 

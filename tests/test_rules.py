@@ -243,3 +243,20 @@ def test_a_far_coordinate_gives_no_distance_and_no_error(spark):
 def test_season_of_short_and_long_game_ids(spark):
     row = spark.createDataFrame([(2025021135,), (202502001135,)], "id bigint").select(season_from_game_id(F.col("id")).alias("s"))
     assert [r.s for r in row.collect()] == [20252026, 20252026]
+
+
+def test_only_whole_strict_json_objects_are_good(spark):
+    from rinkhouse.functions import is_good_document, parse_body
+    from rinkhouse.sources.landing import failure_reason
+    bodies = {
+        '{"a":1}': None, ' \n{"a":2} ': None, '{"a":3,"b":"it\'s"}': None, "{}": None,
+        "{'a':1}": "unparsable", '{"a":1} x': "unparsable", '{"a":1}}': "unparsable", '{"a":1},{"a":2}': "unparsable",
+        '{"a":1': "unparsable", "": "unparsable", "[1]": "not_object", "5": "not_object", "null": "not_object", None: "empty",
+    }
+    df = spark.createDataFrame([(b, 200) for b in bodies], "payload string, status int")
+    got = df.select("payload", failure_reason(F.col("status"), F.col("payload")).alias("reason"),
+                    F.coalesce(is_good_document(), F.lit(False)).alias("good"), parse_body("a int").alias("p")).collect()
+    assert {r.payload: r.reason for r in got} == bodies
+    for r in got:
+        assert r.good == (r.reason is None) == (r.p is not None), r
+    assert {r.p.a for r in got if r.p} == {1, 2, 3, None}
