@@ -1,11 +1,10 @@
 """Club and player ratings per season.
 
 Elo is a recurrence over a season's games: Spark sorts them and a task streams
-through, holding only the clubs' ratings.  Bradley-Terry and PageRank are
-fixed-point iterations: Spark first reduces each season to its small sufficient
-input (the win counts per club pair, the weighted assist edges) and then solves
-each season in one grouped pandas task.  That input is bounded by the league's
-clubs and rosters, not by the size of the lake, and seasons run in parallel.
+through, holding only the clubs' ratings.  Bradley-Terry is a fixed-point
+iteration: Spark first reduces each season to the win counts per club pair and
+then solves it in one grouped pandas task; seasons run in parallel.  Ranks in the
+assist network are iterated by joins over all seasons at once.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.joins import small_side
+from rinkhouse.operators.solvers import page_rank, written
 from rinkhouse.plans.lake import Lake
 
 ELO_START, ELO_K = 1500.0, 20.0
@@ -116,46 +116,15 @@ def bradley_terry_of(games: DataFrame) -> DataFrame:
         _bradley_terry_season, "season int, team string, strength double, wins long, losses long")
 
 
-DAMPING = 0.85
-
-
-def _pagerank_season(pdf: pd.DataFrame) -> pd.DataFrame:
-    nodes = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]))
-    idx = {v: i for i, v in enumerate(nodes)}
-    n = len(nodes)
-    src = np.array([idx[v] for v in pdf["src"]], dtype=np.int64)
-    dst = np.array([idx[v] for v in pdf["dst"]], dtype=np.int64)
-    w = pdf["w"].to_numpy(dtype=float)
-    out_w = np.bincount(src, weights=w, minlength=n)
-    dangling = out_w == 0
-    share = np.divide(w, out_w[src], out=np.zeros_like(w), where=out_w[src] > 0)
-    r = np.full(n, 1.0 / n)
-    for _ in range(10000):
-        flow = np.bincount(dst, weights=r[src] * share, minlength=n)
-        new = (1.0 - DAMPING) / n + DAMPING * (flow + r[dangling].sum() / n)
-        new = new / new.sum()
-        if np.max(np.abs(new - r) / new) < 1e-13:
-            r = new
-            break
-        r = new
-    else:
-        raise ArithmeticError("assist ranks did not converge")
-    season = pdf["season"].iloc[0]
-    return pd.DataFrame({"season": [season] * n, "player_id": nodes.astype("int64"), "rank": r})
-
-
 def assist_network_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
     """PageRank of players in each season's passer-to-scorer assist network."""
     lake = Lake(spark, landing_dir)
     goals = lake.plays.filter((F.col("event_type") == "goal") & lake.not_shootout()) \
         .join(small_side(lake.seasons), "game_id")
-    edges = goals.select("season", F.col("scoring_player_id").alias("dst"), F.explode(F.array_compact(
-        F.array("assist1_player_id", "assist2_player_id"))).alias("src"))
-    # A scorer without assists is still a node: a zero-weight edge to itself adds it.
-    scorers = goals.filter(F.col("scoring_player_id").isNotNull()).select(
-        "season", F.col("scoring_player_id").alias("src"), F.col("scoring_player_id").alias("dst"),
-        F.lit(0.0).alias("w"))
-    weighted = edges.filter(F.col("dst").isNotNull()).groupBy("season", "src", "dst").agg(
-        F.count("*").cast("double").alias("w"))
-    graph = weighted.unionByName(scorers.dropDuplicates(["season", "src"]))
-    return graph.groupBy("season").applyInPandas(_pagerank_season, "season int, player_id long, rank double")
+    scorer = F.col("scoring_player_id")
+    helpers = F.array_compact(F.array("assist1_player_id", "assist2_player_id"))
+    passes = written(goals.select(F.col("season").alias("part"), scorer.alias("j"), F.explode_outer(helpers).alias("i")), "passes")
+    # helpers of a goal without a scorer are players of the network too
+    nodes = passes.select("part", F.explode(F.array("i", "j")).alias("i")).filter("i is not null").distinct()
+    edges = passes.filter("i is not null and j is not null").groupBy("part", "i", "j").agg(F.count("*").cast("double").alias("w"))
+    return page_rank(nodes, edges).select(F.col("part").alias("season"), F.col("i").alias("player_id"), "rank")

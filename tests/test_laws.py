@@ -152,12 +152,12 @@ def test_pagerank_dense_power_iteration(spark, sf001, lake):
     for season in {r.season for r in got}:
         edges, nodes = defaultdict(float), set()
         for g in goals:
-            if g.season != season or g.scoring_player_id is None:
+            if g.season != season:
                 continue
-            nodes.add(g.scoring_player_id)
-            for a in (g.assist1_player_id, g.assist2_player_id):
-                if a is not None:
-                    nodes.add(a)
+            helpers = [a for a in (g.assist1_player_id, g.assist2_player_id) if a is not None]
+            nodes |= {p for p in (g.scoring_player_id, *helpers) if p is not None}
+            for a in helpers:
+                if g.scoring_player_id is not None:
                     edges[(a, g.scoring_player_id)] += 1
         order = sorted(nodes)
         idx = {v: i for i, v in enumerate(order)}
