@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep, per key, the first row by ``order`` (a total order is the caller's job)."""
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """Keep, per key, the first ``n`` rows by ``order`` (a total order is the caller's job)."""
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+
+
+def first_per(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep, per key, the first row by ``order``."""
+    return first_rows(df, keys, order, 1)
 
 
 def latest_document(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,14 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkhouse.session import fresh_dir
-
-
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a new folder that all executors share, and read back."""
-    path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from rinkhouse.storage.tables import written
 
 
 def conjugate_gradients(matrix: DataFrame, right: DataFrame, tolerance: float = 1e-6, max_rounds: int = 200) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.joins import small_side
-from rinkhouse.operators.solvers import conjugate_gradients, written
+from rinkhouse.operators.solvers import conjugate_gradients
 from rinkhouse.plans.lake import Lake
 from rinkhouse.plans.onice import stints_of
+from rinkhouse.storage.tables import written
 
 #: Seconds of average play that each rating is drawn towards.
 PRIOR_SECONDS = 36_000

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkhouse.operators.joins import small_side
-from rinkhouse.operators.solvers import page_rank, written
+from rinkhouse.operators.solvers import page_rank
 from rinkhouse.plans.lake import Lake
+from rinkhouse.storage.tables import written
 
 ELO_START, ELO_K = 1500.0, 20.0
 

@@ -7,8 +7,6 @@ bodies carry no player id, so the request column supplies it.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from rinkhouse.schemas import (
     SKATER_DETAIL_PAYLOAD,
 )
 from rinkhouse.sources.landing import Landing
+from rinkhouse.storage.tables import written
 
 BANDS = ["all", "high", "mid", "long"]
 
@@ -97,32 +96,48 @@ def skater_comparison_last10(spark: SparkSession, landing_dir: str) -> DataFrame
 COMPARISON_SECTIONS = ("shotSpeedDetails", "skatingSpeedDetails", "skatingDistanceDetails", "zoneStarts", "shotLocationTotals")
 
 
-def comparison_numbers(payload: str) -> list[tuple[str, str, float]]:
-    """``(section, path, value)`` of each number below the comparison sections, however deep.
+def _fields(v: F.Column) -> F.Column:
+    """The entries of a JSON object, or null for any other value."""
+    return v.try_cast("map<string,variant>")
+
+
+def _by_location(totals: F.Column) -> F.Column:
+    """The elements of a list by their location code; of a repeated code, the last one."""
+    items = totals.try_cast("array<variant>")
+    code = lambda e: F.when(F.schema_of_variant(F.try_variant_get(e, "$.locationCode", "variant")) == "STRING",
+                            F.try_variant_get(e, "$.locationCode", "string"))
+    coded = F.filter(F.transform(items, lambda e: F.struct(code(e).alias("key"), e.alias("value"))), lambda e: e["key"].isNotNull())
+    later = lambda i: F.slice(F.transform(coded, lambda e: e["key"]), i + 2, F.size(coded))
+    return F.map_from_entries(F.filter(coded, lambda e, i: ~F.array_contains(later(i), e["key"])))
+
+
+def comparison_numbers(docs: DataFrame) -> DataFrame:
+    """Each number below the comparison sections of ``payload``, however deep, with its section and path.
 
-    Descriptions of single shots (``overlay``) and lists are left out, except
-    the shot totals, whose elements go by their location code.
+    One level of all documents is opened at a time, until no objects are left.  Descriptions of single
+    shots (``overlay``) and lists are left out, except the shot totals, whose elements go by their location code.
     """
-    body, found = json.loads(payload), {}
-    for section in COMPARISON_SECTIONS:
-        top = body.get(section)
-        if section == "shotLocationTotals" and isinstance(top, list):
-            top = {e["locationCode"]: e for e in top if isinstance(e, dict) and isinstance(e.get("locationCode"), str)}
-        todo = [((), top)]
-        while todo:
-            path, node = todo.pop()
-            if isinstance(node, dict):
-                todo += [((*path, k), v) for k, v in node.items() if k != "overlay"]
-            elif path and isinstance(node, (int, float)) and not isinstance(node, bool):
-                found[section, ".".join(path)] = float(node)
-    return [(*k, v) for k, v in found.items()]
+    keys = [c for c in docs.columns if c != "payload"]
+    top = docs.select(*keys, F.explode(_fields(F.try_parse_json("payload"))).alias("section", "v")).filter(F.col("section").isin(*COMPARISON_SECTIONS))
+    inner = F.when(F.col("section") == "shotLocationTotals", F.coalesce(_by_location(F.col("v")), _fields(F.col("v")))).otherwise(_fields(F.col("v")))
+    level = top.select(*keys, "section", F.explode(inner).alias("measure", "v"))
+    found = None
+    while True:
+        level = written(level.filter("NOT (measure = 'overlay' OR endswith(measure, '.overlay'))").withColumn("kind", F.schema_of_variant("v")), "comparison_level")
+        number = ~F.col("kind").rlike("^(OBJECT|ARRAY|STRING|BOOLEAN|VOID)")
+        numbers = level.filter(number).select(*keys, "section", "measure", F.col("v").try_cast("double").alias("value"))
+        found = numbers if found is None else found.unionByName(numbers)
+        objects = level.filter(F.col("kind").startswith("OBJECT"))
+        if objects.isEmpty():
+            return found
+        level = objects.select(*keys, "section", "measure", F.explode(_fields(F.col("v"))).alias("key", "v")).select(
+            *keys, "section", F.concat_ws(".", "measure", "key").alias("measure"), "v")
 
 
 def skater_comparison_measures(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per skater and load, every speed bucket, distance, zone start and shot total of the comparison feed as a row."""
     docs = Landing(spark, landing_dir).good("tracking_docs").filter(F.col("endpoint") == "skater-comparison")
-    numbers = F.udf(comparison_numbers, "array<struct<section:string,measure:string,value:double>>", useArrow=True)
-    return latest_document(docs, ["player_id", "load_id"]).select("player_id", "load_id", F.inline(numbers("payload")))
+    return comparison_numbers(latest_document(docs, ["player_id", "load_id"]).select("player_id", "load_id", "payload"))
 
 
 def goalie_detail_saves(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -338,3 +338,24 @@ def test_skater_shot_areas(spark, scale):
     got = {(r.player_id, r.load_id, r.area): [r.shots, r.sog, r.goals, r.shooting_pctg]
            for r in tracking.skater_shot_areas(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_archive_keeps_the_latest_body_in_one_file(spark, tmp_path):
+    """Bodies with one slug, copies of one row, and a rerun that replaces files."""
+    from rinkhouse.plans import health
+    from rinkhouse.sources.landing import LANDING_TABLES, Landing
+    for table in LANDING_TABLES:
+        kept = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+        kept = kept.unionByName(kept) if table == "roster_docs" else kept.limit(0)
+        kept.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    archive = health.archived_documents(Landing(spark, str(tmp_path)))
+    latest = {}
+    for r, _ in good_bodies(data_dir("sf0.001"), "roster_docs"):
+        latest[f"roster_for_{r['team'].lower()}"] = max(latest.get(f"roster_for_{r['team'].lower()}", (r["fetched_at"], r["doc_id"], "")),
+                                                        (r["fetched_at"], r["doc_id"], r["payload"]))
+    rows = archive.collect()
+    assert len(rows) == len(latest) and {r.slug: (r.doc_id, r.payload) for r in rows} == {k: v[1:] for k, v in latest.items()}
+    for _ in range(2):
+        health.write_archive(archive, f"{tmp_path}/files")
+        files = {p.parent.name[5:]: p.read_text() for p in (tmp_path / "files").rglob("*.txt")}
+        assert files == {k: v[2] + "\n" for k, v in latest.items()}
