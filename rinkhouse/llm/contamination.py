@@ -8,6 +8,7 @@ item shorter than the window, the words of that match are *hit*.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from rinkhouse.llm.common import map_rows
 
 #: Item characters in one automaton; a larger test set is matched in several blocks.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 #: Bytes of words: digits, letters and everything beyond ASCII; A-Z is lowered, the rest separates.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
@@ -192,12 +193,32 @@ def is_contaminated(min_percent: int = 5):
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
-    """``docs`` without the documents that test items cover beyond the limit; the others stay as they are.
+def without_spans(text: bytes, spans: list) -> str:
+    """A text without the words of the given ranges and what stands between them."""
+    places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(WORD_BYTES))]
+    kept, last = [], 0
+    for start, end in spans:
+        kept.append(text[last:places[start][0]])
+        last = places[end - 1][1]
+    return b"".join([*kept, text[last:]]).decode()
 
-    A span below the limit is a phrase in common, not a leaked item, so the
-    text around it is left whole.  Rows without a ``doc_id`` are judged like any other.
+
+def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 13, min_percent: int = 5, max_span: int = 50,
+                        text: str = "text") -> DataFrame:
+    """``docs`` without the documents that test items cover beyond the limit, and without longer passages of items.
+
+    Of the documents that stay, spans of more than ``max_span`` words are cut; a shorter one is a phrase
+    in common, not a leaked item, and is left.  Null and empty texts stay as they are.  Rows without a
+    ``doc_id`` and repeated rows are judged like any other.
     """
     own = docs.withColumn("__row", F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    judged = benchmark_hits(own, items, window, key="__row")
-    return judged.where(~is_contaminated(min_percent)).select("__row.*")
+    judged = benchmark_hits(own, items, window, key="__row", text=text).where(~is_contaminated(min_percent))
+    long = F.filter("spans", lambda s: s[1] - s[0] > max_span)
+
+    def cut(cols: dict[str, list]) -> dict[str, list]:
+        return {"__cut": [without_spans(t, spans) if spans else None for t, spans in zip(cols["__text"], cols["spans"])]}
+
+    # only texts with something to cut are handed over
+    rows = judged.select("__row", F.when(F.size(long) > 0, F.col(f"__row.`{text}`")).alias("__text"), long.alias("spans"))
+    rows = map_rows(rows, cut, "__cut string", keep=("__row",), as_bytes=("__text",))
+    return rows.select(*[(F.coalesce("__cut", f"__row.`{c}`") if c == text else F.col(f"__row.`{c}`")).alias(c) for c in docs.columns])

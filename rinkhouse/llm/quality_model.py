@@ -3,14 +3,15 @@
 Positive-unlabelled learning: only documents labelled good are trusted.  With a
 class prior (the share of good documents), the loss on bad documents is
 estimated as the loss of calling everything bad, less the part of it that good
-documents cause.  That estimate can't really be negative, so steps that would
-make it so are cut back; this keeps the model from over-fitting.  For the
-logistic loss the risk is convex and a few Newton steps over the whole corpus
-suffice, each a pass over a small stored feature table.
+documents cause.  A real loss can't be negative, so once that estimate is, the model
+fits the good documents at hand and not goodness; steps that lead there are cut
+back.  For the logistic loss the risk is convex and a few Newton steps over the whole
+corpus suffice, each a pass over a small stored feature table.
 """
 
 from __future__ import annotations
 
+import warnings
 from operator import eq
 
 import numpy as np
@@ -44,19 +45,21 @@ def features(text: bytes) -> list[float]:
             min(1.0, letters / n / 20), min(1.0, 20 * symbols), min(1.0, 10 * bars), max(0.0, min(1.0, 3 * capitals - 1)), min(1.0, 5 * next_same)]
 
 
-def _risk(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Sums over unlabelled rows: loss of calling them bad, its gradient and its curvature, flattened."""
+def _risk(weights: np.ndarray, x: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Sums of the loss of calling rows bad: over good rows, and over all with gradient and curvature, flattened."""
     g = x @ weights
-    p = 1 / (1 + np.exp(-g))
-    return np.concatenate([[len(x), np.logaddexp(0, g).sum()], x.T @ p, (x.T @ (x * (p * (1 - p))[:, None])).ravel()])
+    p, bad = 1 / (1 + np.exp(-g)), np.logaddexp(0, g)
+    return np.concatenate([[len(x), good.sum(), bad[good].sum(), bad.sum()], x.T @ p, (x.T @ (x * (p * (1 - p))[:, None])).ravel()])
 
 
 def _total(table: DataFrame, weights: np.ndarray) -> np.ndarray:
     """``_risk`` summed over all rows: one partial sum for each chunk, added by position."""
     def run(cols: dict[str, list]) -> dict[str, list]:
-        return {"sums": [_risk(weights, np.array(cols["x"])).tolist()] + [None] * (len(cols["x"]) - 1)}
-    size = 2 + len(weights) + len(weights) ** 2
-    sums = map_rows(table.select("x"), run, "sums array<double>").where("sums is not null")
+        sums = _risk(weights, np.array(cols["x"]), np.array(cols["good"], bool))
+        return {"sums": [sums.tolist()] + [None] * (len(cols["x"]) - 1)}
+    size = 4 + len(weights) + len(weights) ** 2
+    good = F.coalesce(F.col("__label") > 0, F.lit(False)).alias("good")
+    sums = map_rows(table.select("x", good), run, "sums array<double>").where("sums is not null")
     row = sums.agg(*[F.sum(F.col("sums")[i]) for i in range(size)]).first()
     return np.array([v or 0.0 for v in row])
 
@@ -81,27 +84,33 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     penalty = PENALTY * np.eye(size)
 
     def state(w: np.ndarray):
+        """The risk, its slope and curvature, and its part for bad documents."""
         sums = _total(table, w)
-        unlabelled = sums[1:] / sums[0]
+        unlabelled, on_bad = sums[3:] / sums[0], sums[3] / sums[0] - prior * sums[2] / sums[1]
         # loss of good texts called bad = loss of good texts called good + score; the penalty keeps weights finite
         value = unlabelled[0] - prior * good @ w + w @ penalty @ w / 2
-        return value, unlabelled[1:1 + size] - prior * good + penalty @ w, unlabelled[1 + size:].reshape(size, size) + penalty
+        return value, unlabelled[1:1 + size] - prior * good + penalty @ w, unlabelled[1 + size:].reshape(size, size) + penalty, on_bad
 
-    value, slope, curve = state(weights)
+    value, slope, curve, _ = state(weights)
     for _ in range(STEPS):
         step = -np.linalg.solve(curve, slope)
         if -slope @ step < 1e-7:
             break
-        rate = 1.0
+        rate, cut_back = 1.0, False
         while rate > 1e-3:
             new = state(weights + rate * step)
-            if new[0] <= value + 1e-4 * rate * slope @ step and new[0] >= 0:
+            if new[3] >= 0 and new[0] <= value + 1e-4 * rate * slope @ step:
                 break
+            cut_back |= new[3] < 0
             rate /= 2
         else:
             break
         weights = weights + rate * step
-        value, slope, curve = new
+        value, slope, curve, _ = new
+        if cut_back:  # beyond this, only the good documents at hand would be fitted better
+            break
+    else:
+        warnings.warn(f"the quality model still moved after {STEPS} steps")
     return weights
 
 

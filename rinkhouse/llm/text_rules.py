@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.common import map_rows, map_texts, stored
+from rinkhouse.operators.joins import small_side
 
 #: The most common words of written English, German, French and Spanish; each is a bin, the last bin is all others.
 COMMON_WORDS = (
@@ -114,7 +115,7 @@ def judge_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang:
     sound = measured.where(~base_failed() & (F.col("n_words") >= MIN_WORDS))
     sums = lambda c, n: F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(f"usual_{c}")
     usual = sound.groupBy("lang").agg(sums("classes", 8), sums("common", len(WORD_BINS) + 1))
-    pairs = measured.join(usual, "lang", "left").select("id", F.struct(*counts).alias("counts"), "n_words", "classes", "common",
+    pairs = measured.join(small_side(usual), "lang", "left").select("id", F.struct(*counts).alias("counts"), "n_words", "classes", "common",
                                                         "usual_classes", "usual_common")
     compared = map_rows(pairs, _distances, "class_distance double, word_distance double", keep=("id", "counts"))
     within = lambda c, most, chance: F.coalesce(F.col(c) * F.col(c) <= most * most + chance / F.col("n_words"), F.lit(True))

@@ -51,3 +51,16 @@ def test_hits_do_not_depend_on_blocks(spark, monkeypatch):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5]
     assert remove_contaminated(docs, items.limit(0)).count() == 6
     assert benchmark_hits(docs.limit(0), items).count() == 0
+
+
+def test_a_long_passage_is_cut_from_a_long_document(spark):
+    rng = random.Random(9)
+    words = lambda stem, n: [f"{stem}{rng.randrange(10 ** 6)}" for _ in range(n)]
+    item, before, after = words("item", 200), words("é", 3000), words("b", 3000)
+    short = item[20:60]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    texts = [" ".join([*before, "(" + item[0].upper(), *item[1:], "end)", *after]), " ".join([*before, *short, *after]), " ".join(item), None]
+    docs = documents(spark, texts)
+    kept = by_id(remove_contaminated(docs, items))
+    assert {i: r.text for i, r in kept.items()} == {0: " ".join([*before, "( end)", *after]), 1: texts[1], 3: None}
+    assert kept[1].n_chars == len(texts[1])

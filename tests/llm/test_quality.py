@@ -35,6 +35,23 @@ def test_model_learns_from_good_labels_only(spark):
     assert not quality_model.fit(docs.limit(0), labels.limit(0)).any()
 
 
+def test_loss_on_bad_documents_stays_real(spark, monkeypatch):
+    """With too large a prior, the plain risk makes the estimated loss on bad documents negative."""
+    texts = _texts(300)
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1) for i in range(300) if i % 5 == 0 and i % 2], "doc_id bigint, quality int")
+    on_bad, risk = [], quality_model._total
+
+    def noted(table, weights):
+        sums = risk(table, weights)
+        on_bad.append((sums[3] / sums[0] - 0.99 * sums[2] / sums[1], tuple(weights)))
+        return sums
+    monkeypatch.setattr(quality_model, "_total", noted)
+    weights = quality_model.fit(docs, labels)
+    assert min(x for x, _ in on_bad) < 0  # a step was tried that fits the good documents too well
+    assert dict((w, x) for x, w in on_bad)[tuple(weights)] >= 0
+
+
 def _brute_repeats(words):
     runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     return len({j for i, r in enumerate(runs) if runs.count(r) > 1 for j in range(i, i + 8)})
