@@ -15,6 +15,11 @@ from rinkhouse.llm import contamination, personal_data, quality_model, simhash,
 from rinkhouse.llm.common import stored
 
 
+def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``changed`` with ``n_chars``, where ``docs`` has it, counted anew."""
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else changed
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score at least 0.3 in a model learned from the folder's quality labels.
 
@@ -35,15 +40,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of whose words at least 5 % lie in 13-word windows of the folder's benchmark items."""
-    return contamination.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=13, min_percent=5)
+    """Drop documents of whose words at least 5 % lie in 13-word windows of the folder's benchmark items.
+
+    From the others, passages of more than 50 such words are cut; ``n_chars`` follows the new text.
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _with_length(contamination.remove_contaminated(docs, items, window=13, min_percent=5, max_span=50), docs)
 
 
 def privacy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
     tagger = personal_data.train(personal_data.labelled_sample(docs))
-    masked = personal_data.mask_personal_data(docs, tagger)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+    return _with_length(personal_data.mask_personal_data(docs, tagger), docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
