@@ -105,7 +105,8 @@ class Chunk:
 def _ask_anchors(c: Chunk, state: dict) -> tuple[np.ndarray, np.ndarray]:
     found = [anchors(c.bytes[s:e].tobytes(), c.length) for s, e, known in zip(c.starts, c.ends, c.known) if known]
     starts = c.starts[c.known]
-    return (np.concatenate([np.zeros(0, np.uint64), *[h for h, _ in found]]),
+    # the smallest hashes are all near zero, so they are spread again
+    return (np.concatenate([np.zeros(0, np.uint64), *[h for h, _ in found]]) * np.uint64(0x9E3779B97F4A7C15),
             np.concatenate([np.zeros(0, np.int64), *[at + s for (_, at), s in zip(found, starts)]]))
 
 
@@ -152,7 +153,20 @@ def _take_windows(c: Chunk, state: dict, at: np.ndarray, shared: np.ndarray, ear
     return {"gone": state["gone"], "windows": at[earlier]}
 
 
-STEPS = ((_ask_anchors, _take_anchors), (_ask_surroundings, _take_surroundings), (_ask_halves, _take_halves), (_ask_windows, _take_windows))
+#: The last column says whether a match decides, or only that a place stays in question; then part of the hash will do.
+STEPS = ((_ask_anchors, _take_anchors, False), (_ask_surroundings, _take_surroundings, True),
+         (_ask_halves, _take_halves, False), (_ask_windows, _take_windows, True))
+
+
+def _packed(hashes: np.ndarray, width: int) -> bytes:
+    """The first ``width`` bytes of each hash."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 8 - width:].tobytes()
+
+
+def _unpacked(hashes: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(hashes) // width, 8), np.uint8)
+    out[:, 8 - width:] = np.frombuffer(hashes, np.uint8).reshape(-1, width)
+    return out.view(np.uint64).ravel()
 
 
 def _distinct(c: Chunk, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -170,9 +184,9 @@ def _distinct(c: Chunk, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray,
 def _answer(asked: pa.Table) -> pa.Table:
     """For one range of hashes: which of each chunk's are in another chunk, and which in a document with a smaller key."""
     unpack = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(h, np.uint64) for h in asked["hashes"].to_pylist()]
-    keys = np.concatenate([np.frombuffer(unpack(k), np.int64) for k in asked["keys"].to_pylist()])
+    parts = [_unpacked(h, width) for h, width in zip(asked["hashes"].to_pylist(), asked["width"].to_pylist())]
     hashes = np.concatenate(parts)
+    keys = np.concatenate([np.frombuffer(unpack(k), np.int64) if k else np.zeros(len(p), np.int64) for k, p in zip(asked["keys"].to_pylist(), parts)])
     order = np.lexsort((keys, hashes))
     fresh = np.concatenate(([True], hashes[order[1:]] != hashes[order[:-1]]))
     group = np.cumsum(fresh) - 1
@@ -186,7 +200,7 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 
 ANSWERS = "chunk bigint, range int, size bigint, shared binary, earlier binary"
-MADE = pa.schema([("chunk", pa.int64()), ("range", pa.int32()), ("hashes", pa.binary()), ("keys", pa.binary()), ("state", pa.binary())])
+MADE = pa.schema([("chunk", pa.int64()), ("range", pa.int32()), ("width", pa.int32()), ("hashes", pa.binary()), ("keys", pa.binary()), ("state", pa.binary())])
 
 
 def _chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -194,7 +208,7 @@ def _chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
     schema = pa.schema([("chunk", pa.int64()), ("keys", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("texts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack, number = zstandard.ZstdCompressor(level=3), TaskContext.get().partitionId() << 33
+        pack, number = zstandard.ZstdCompressor(level=6), TaskContext.get().partitionId() << 33
         keys: list = []
         texts: list[bytes] = []
 
@@ -224,31 +238,40 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     nothing from each other; rows without a key are returned whole and take nothing from others.  ``length`` is at least 32.
     """
     chunks = stored(_chunks(docs, key, text), "text_chunks")
-    ranges = int(chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0) // RANGE_BYTES + 32
+    total = int(chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0)
+    ranges = total // RANGE_BYTES + 32
+    # bytes of a hash that tell a thousand times more strings apart than there are anchors
+    enough = min(8, (total.bit_length() + 13) // 8 or 1)
     borders = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
+    def asked(c: Chunk, state: dict, step: int) -> tuple[np.ndarray, ...]:
+        """The places in question, and what ``_distinct`` gives for their hashes."""
+        ask, _, exact = STEPS[step]
+        hashes, at = ask(c, state)
+        return at, *_distinct(c, hashes if exact else hashes >> np.uint64(64 - 8 * enough) << np.uint64(64 - 8 * enough), at)
+
     def opened(row: dict, step: int) -> tuple[Chunk, dict]:
         """A chunk, and what is known of it after the answers to the step before."""
         c = Chunk(row["keys"], row["texts"], row["sizes"], length)
         if not step:
             return c, {}
         state = pickle.loads(zstandard.ZstdDecompressor().decompress(row["state"]))
-        ask, take = STEPS[step - 1]
-        hashes, at = ask(c, state)
-        _, low, high, keys, number = _distinct(c, hashes, at)
+        at, _, low, high, keys, number = asked(c, state, step - 1)
         bits = {name: np.concatenate([np.zeros(0, bool), *[np.unpackbits(np.frombuffer(a[name], np.uint8), count=a["size"]).astype(bool)
                                                            for a in sorted(row["answers"] or [], key=lambda a: a["range"])]]) for name in ("shared", "earlier")}
-        return c, take(c, state, at, ((low < high) | bits["shared"])[number], (keys > low[number]) | bits["earlier"][number])
+        return c, STEPS[step - 1][1](c, state, at, ((low < high) | bits["shared"])[number], (keys > low[number]) | bits["earlier"][number])
 
     def asking(step: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pack = zstandard.ZstdCompressor(level=1).compress
             for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
                 c, state = opened(row, step)
-                hashes, low, *_ = _distinct(c, *STEPS[step][0](c, state))
+                _, hashes, low, *_ = asked(c, state, step)
+                width = 8 if STEPS[step][2] else enough
                 cuts = [0, *np.searchsorted(hashes, borders).tolist(), len(hashes)]
-                made = [(row["chunk"], None, None, None, pack(pickle.dumps(state)))]
-                made += [(row["chunk"], i, hashes[a:b].tobytes(), pack(low[a:b].tobytes()), None) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                made = [(row["chunk"], None, None, None, None, pack(pickle.dumps(state)))]
+                made += [(row["chunk"], i, width, _packed(hashes[a:b], width), pack(low[a:b].tobytes()) if width == 8 else None, None)
+                         for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*made), MADE.types)], schema=MADE)
         return run
 
@@ -271,8 +294,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
 
     rows = chunks
     for step in range(len(STEPS)):
-        made = stored(rows.mapInArrow(asking(step), "chunk bigint, range int, hashes binary, keys binary, state binary"), "asked_hashes")
-        answers = made.where("range is not null").select("chunk", "range", "hashes", "keys").groupBy("range").applyInArrow(_answer, ANSWERS)
+        made = stored(rows.mapInArrow(asking(step), "chunk bigint, range int, width int, hashes binary, keys binary, state binary"), "asked_hashes")
+        answers = made.where("range is not null").select("chunk", "range", "width", "hashes", "keys").groupBy("range").applyInArrow(_answer, ANSWERS)
         answers = stored(answers.groupBy("chunk").agg(F.collect_list(F.struct("range", "size", "shared", "earlier")).alias("answers")), "answers")
         rows = chunks.join(made.where("range is null").select("chunk", "state"), "chunk").join(answers, "chunk", "left")
     kind = docs.schema[key].dataType.simpleString()
