@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
         c = Chunk(row["keys"], row["texts"], row["sizes"], length)
         if not step:
             return c, {}
-        state = pickle.loads(zstandard.ZstdDecompressor().decompress(row["state"]))
+        state = pickle.loads(zstandard.ZstdDecompressor().decompress(row["state"])) if "state" in row else {}
         at, _, low, high, keys, number = asked(c, state, step - 1)
         bits = {name: np.concatenate([np.zeros(0, bool), *[np.unpackbits(np.frombuffer(a[name], np.uint8), count=a["size"]).astype(bool)
                                                            for a in sorted(row["answers"] or [], key=lambda a: a["range"])]]) for name in ("shared", "earlier")}
@@ -294,9 +294,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
 
     rows = chunks
     for step in range(len(STEPS)):
-        made = stored(rows.mapInArrow(asking(step), "chunk bigint, range int, width int, hashes binary, keys binary, state binary"), "asked_hashes")
+        made = rows.mapInArrow(asking(step), "chunk bigint, range int, width int, hashes binary, keys binary, state binary")
+        if step:  # before the first answers nothing is known that would have to be kept
+            made = stored(made, "asked_hashes")
         answers = made.where("range is not null").select("chunk", "range", "width", "hashes", "keys").groupBy("range").applyInArrow(_answer, ANSWERS)
         answers = stored(answers.groupBy("chunk").agg(F.collect_list(F.struct("range", "size", "shared", "earlier")).alias("answers")), "answers")
-        rows = chunks.join(made.where("range is null").select("chunk", "state"), "chunk").join(answers, "chunk", "left")
+        rows = chunks.join(answers, "chunk", "left")
+        if step:
+            rows = rows.join(made.where("range is null").select("chunk", "state"), "chunk")
     kind = docs.schema[key].dataType.simpleString()
     return rows.mapInArrow(cut, f"`{key}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumn(key, F.col(key).cast(kind))
