@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkhouse.functions import implied_probability
 from rinkhouse.plans.lake import Lake
+from rinkhouse.plans.models import SCORED_SEASON
 from rinkhouse.plans.odds import closing_lines_of
 from rinkhouse.plans.ratings import ELO_START, bradley_terry_of, elo_history
 from rinkhouse.plans.stats import standings_of
 from rinkhouse.sources.landing import Landing
+from rinkhouse.storage.tables import written
 
 FORM_GAMES = 10
 #: Seasons drawn for the chance to finish first; its standard error is below 0.004.
@@ -60,20 +64,47 @@ def market_view(landing: Landing) -> DataFrame:
     return lines.groupBy("game_id").agg(F.avg(F.col("home") / (F.col("home") + F.col("away"))).alias("market_home_prob"))
 
 
-def pregame_features(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per game, both clubs' record, form, rating and rest and the market's view as known before it, and who won."""
-    lake = Lake(spark, landing_dir)
-    measures = ["games", "point_share", "goal_diff", "form", "elo", "rest_days"]
+MEASURES = ["games", "point_share", "goal_diff", "form", "elo", "rest_days"]
+
+
+def pregame_features_of(lake: Lake) -> DataFrame:
+    """Each game with both clubs' measures and the market's view before it, and who won."""
     records = club_records(lake.games)
     out = lake.games
     for side in ("home", "away"):
-        out = out.join(records.filter(F.col("side") == side).select("game_id", *[F.col(m).alias(f"{side}_{m}") for m in measures]), "game_id")
+        out = out.join(records.filter(F.col("side") == side).select("game_id", *[F.col(m).alias(f"{side}_{m}") for m in MEASURES]), "game_id")
     home, away = F.col("home_score"), F.col("away_score")
     return out.join(market_view(lake.landing), "game_id", "left").select(
-        "game_id", "season", "date", *[f"{side}_{m}" for side in ("home", "away") for m in measures], "market_home_prob",
+        "game_id", "season", "date", "home_team", "away_team", *[f"{side}_{m}" for side in ("home", "away") for m in MEASURES], "market_home_prob",
         F.when(home != away, home > away).alias("home_won"))
 
 
+def pregame_features(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per game, both clubs' record, form, rating and rest and the market's view as known before it, and who won."""
+    return pregame_features_of(Lake(spark, landing_dir)).drop("home_team", "away_team")
+
+
+def game_forecasts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The home club's chance to win each game of the latest season, learned from earlier seasons.
+
+    The model weighs by how much the clubs differ in each measure, and the market's view.  What isn't known
+    yet counts as no difference.
+    """
+    market = F.least(F.greatest("market_home_prob", F.lit(0.01)), F.lit(0.99))
+    inputs = {m: F.coalesce((F.col(f"home_{m}") - F.col(f"away_{m}")).cast("double"), F.lit(0.0)) for m in MEASURES}
+    inputs["rest_days"] = F.greatest(F.least(inputs["rest_days"], F.lit(3.0)), F.lit(-3.0))
+    inputs["market"] = F.coalesce(F.log(market / (1 - market)), F.lit(0.0))
+    rows = written(pregame_features_of(Lake(spark, landing_dir)).select(
+        "game_id", "season", "date", "home_team", "away_team", F.col("home_won").cast("double").alias("label"),
+        array_to_vector(F.array(*inputs.values())).alias("features")), "game_forecasts")
+    train, games = rows.filter((F.col("season") < SCORED_SEASON) & F.col("label").isNotNull()), rows.filter(F.col("season") == SCORED_SEASON)
+    chance = F.lit(0.5)
+    if not train.isEmpty():
+        games = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05).fit(train).transform(games)
+        chance = vector_to_array("probability")[1]
+    return games.select("game_id", "date", "home_team", "away_team", chance.alias("home_win_prob"))
+
+
 def _first_chances(pairs: pd.DataFrame) -> pd.DataFrame:
     """Chance of each club to end the season first, from drawn results of the open games.
 

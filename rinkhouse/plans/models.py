@@ -112,7 +112,10 @@ def area_shares(details: DataFrame) -> DataFrame:
 
 
 def player_role_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Playing role of each skater and load by k-means over tracking measures and shot areas."""
+    """Playing role of each skater and load by k-means over tracking measures and shot areas.
+
+    Roles are null where fewer different skaters were measured than there are roles.
+    """
     d = tracking(Lake(spark, landing_dir).landing, "skater-detail", SKATER_DETAIL_PAYLOAD)
     p = F.col("p")
     measures = {
@@ -126,15 +129,13 @@ def player_role_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     rows = base.join(shares, ["player_id", "load_id"], "left")
     area_cols = [c for c in shares.columns if c.startswith("area_")]
     rows = rows.na.fill(0.0, area_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    # k-means needs at least k points; the count is one small aggregate.
-    k = min(ROLE_COUNT, rows.count())
-    if k < 2:
-        return rows.select("player_id", F.col("load_id").cast("int"), F.lit(0).alias("role"))
+    if rows.drop("player_id", "load_id").distinct().limit(ROLE_COUNT).count() < ROLE_COUNT:
+        return rows.select("player_id", F.col("load_id").cast("int"), F.lit(None).cast("int").alias("role"))
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(measures), outputCols=list(measures), strategy="median"),
         VectorAssembler(inputCols=list(measures) + area_cols, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="role", k=k, seed=7, maxIter=50),
+        KMeans(featuresCol="features", predictionCol="role", k=ROLE_COUNT, seed=7, maxIter=50),
     ])
     model = pipeline.fit(rows)
     return model.transform(rows).select("player_id", F.col("load_id").cast("int"), F.col("role").cast("int"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkhouse.functions import parse_body, shot_distance, strength
 from rinkhouse.operators.constraints import enforce_constraints
@@ -21,18 +22,19 @@ from rinkhouse.schemas import PBP_PAYLOAD, PLAY_BY_PLAY
 from rinkhouse.sources.landing import Landing
 
 
-def parse_pbp(docs: DataFrame) -> DataFrame:
+def parse_pbp(docs: DataFrame, schema: T.StructType = PBP_PAYLOAD) -> DataFrame:
     """Good play-by-play documents with the parsed body as ``p``."""
     return docs.select("doc_id", "load_id", "fetched_at", "landed_at", "game_id",
-                       parse_body(PBP_PAYLOAD).alias("p"))
+                       parse_body(schema).alias("p"))
 
 
-def play_rows(parsed: DataFrame) -> DataFrame:
+def play_rows(parsed: DataFrame, *extra: F.Column) -> DataFrame:
     """One row per play of a usable document: the 40 data columns plus order and home-id columns.
 
     A usable document has a home team id and at least one play.  Each play
     carries its document's home id out of the generator, so the test runs on
     the parsed rows and is not pushed back into the scan as a second parse.
+    ``extra`` columns may read the play as ``pl``.
     """
     home = F.col("p.homeTeam.id")
     tagged = F.transform(F.col("p.plays"), lambda e, i: F.struct(
@@ -84,7 +86,7 @@ def play_rows(parsed: DataFrame) -> DataFrame:
         F.when(etype == "stoppage", d.secondaryReason).alias("stoppage_secondary_reason"),
         F.when(etype == "missed-shot", d.reason).alias("miss_reason"),
         F.col("home_team_id"),
-        F.col("fetched_at").alias("_fetched_at"), F.col("doc_id").alias("_doc_id"), F.col("pos").alias("_pos"),
+        F.col("fetched_at").alias("_fetched_at"), F.col("doc_id").alias("_doc_id"), F.col("pos").alias("_pos"), *extra,
     )
 
 

@@ -61,15 +61,24 @@ PLAY_DETAILS = struct(
     assist2PlayerId=L, assist2PlayerTotal=I, awayScore=I, homeScore=I,
     blockingPlayerId=L, playerId=L, reason=S, secondaryReason=S,
 )
-PLAY = struct(
-    eventId=I, sortOrder=I, periodDescriptor=struct(number=I, periodType=S),
-    timeInPeriod=S, timeRemaining=S, situationCode=S, homeTeamDefendingSide=S,
-    typeCode=I, typeDescKey=S, details=PLAY_DETAILS,
-)
-PBP_PAYLOAD = struct(
-    id=L, season=I, gameType=I, gameState=S,
-    homeTeam=TEAM_SIDE, awayTeam=TEAM_SIDE, plays=T.ArrayType(PLAY),
-)
+PENALTY_DETAILS = struct(typeCode=S, descKey=S, duration=I, committedByPlayerId=L, drawnByPlayerId=L)
+
+
+def pbp_payload(details: T.StructType) -> T.StructType:
+    """A play-by-play body whose plays have the given details."""
+    play = struct(
+        eventId=I, sortOrder=I, periodDescriptor=struct(number=I, periodType=S),
+        timeInPeriod=S, timeRemaining=S, situationCode=S, homeTeamDefendingSide=S,
+        typeCode=I, typeDescKey=S, details=details,
+    )
+    return struct(
+        id=L, season=I, gameType=I, gameState=S,
+        homeTeam=TEAM_SIDE, awayTeam=TEAM_SIDE, plays=T.ArrayType(play),
+    )
+
+
+PBP_PAYLOAD = pbp_payload(PLAY_DETAILS)
+PENALTY_PAYLOAD = pbp_payload(T.StructType(PLAY_DETAILS.fields + PENALTY_DETAILS.fields))
 
 SHIFT = struct(
     id=L, gameId=L, playerId=L, period=I, shiftNumber=I, startTime=S, endTime=S,
