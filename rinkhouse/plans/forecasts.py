@@ -21,6 +21,8 @@ from rinkhouse.storage.tables import written
 FORM_GAMES = 10
 #: Seasons drawn for the chance to finish first; its standard error is below 0.004.
 DRAWS = 20_000
+#: Games that speak for no effect of a measure, before any was played.
+PRIOR_GAMES = 100
 
 
 def club_results(games: DataFrame) -> DataFrame:
@@ -99,8 +101,8 @@ def game_forecasts(spark: SparkSession, landing_dir: str) -> DataFrame:
         array_to_vector(F.array(*inputs.values())).alias("features")), "game_forecasts")
     train, games = rows.filter((F.col("season") < SCORED_SEASON) & F.col("label").isNotNull()), rows.filter(F.col("season") == SCORED_SEASON)
     chance = F.lit(0.5)
-    if not train.isEmpty():
-        games = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05).fit(train).transform(games)
+    if n := train.count():
+        games = LogisticRegression(featuresCol="features", labelCol="label", regParam=PRIOR_GAMES / n).fit(train).transform(games)
         chance = vector_to_array("probability")[1]
     return games.select("game_id", "date", "home_team", "away_team", chance.alias("home_win_prob"))
 
