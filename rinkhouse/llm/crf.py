@@ -4,8 +4,23 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Longest sequence in a batch; longer ones are labelled in pieces.
-MAX_LENGTH = 128
+#: Longest sequence in a batch; longer ones are labelled in pieces, which share twice ``MARGIN`` items.
+MAX_LENGTH, MARGIN = 128, 16
+
+
+def pieces(length: int) -> list[tuple[int, int, int, int]]:
+    """``(start, end, first, last)``: where each piece of a sequence lies, and the items that take their labels from it.
+
+    At a cut, every item has at least ``MARGIN`` neighbours on either side in its piece.
+    """
+    out, first = [], 0
+    while first < length:
+        start = max(0, first - MARGIN)
+        end = min(length, start + MAX_LENGTH)
+        last = end if end == length else end - MARGIN
+        out.append((start, end, first, last))
+        first = last
+    return out
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkhouse.llm.common import SPANS, in_order, map_rows, map_texts, outside
-from rinkhouse.llm.crf import MAX_LENGTH, LinearChainCrf
+from rinkhouse.llm.crf import LinearChainCrf, pieces
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -42,6 +42,11 @@ def passes_luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def _is_card(number: str) -> bool:
+    digits = "".join(DIGIT.findall(number))
+    return 14 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def _mails(text: str) -> list[tuple[str, int, int]]:
     """Every start in the run of local-part characters before an ``@`` meets the same host, so the run decides."""
     spans, done, at = [], 0, text.find("@")
@@ -61,9 +66,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     if DIGIT.search(text):
         spans += [("ip", *m.span()) for m in IP.finditer(text)
                   if all(len(p) <= 3 and int(p or "0") <= 255 for p in (x.lstrip("0") for x in m[0].split(".")))]
-        for m in CARD.finditer(text):
-            if m.end() - m.start() >= 14 and 14 <= len(d := m[0].replace(" ", "").replace("-", "")) <= 19 and passes_luhn(d):
-                spans.append(("card", *m.span()))
+        spans += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 14 and _is_card(m[0])]
         if "+" in text:
             spans += [("phone", *m.span()) for m in PHONE.finditer(text) if 10 <= len(DIGIT.findall(m[0])) <= 15]
     return spans
@@ -80,15 +83,14 @@ def sequences(text: str) -> list[list[tuple[int, int]]]:
             end = n.end() + CONTEXT
         while end < len(text) and text[end] not in BLANKS:
             end += 1
-        words = [w.span() for w in WORD.finditer(text, start, min(end, len(text)))]
-        runs += [words[i:i + MAX_LENGTH] for i in range(0, len(words), MAX_LENGTH)]
+        runs.append([w.span() for w in WORD.finditer(text, start, min(end, len(text)))])
         pos = end
     return runs
 
 
 def shape_features(word: str) -> tuple[str, ...]:
     """Shape of a word: digits 0, capitals A, small letters a, the rest as it is; runs are counted roughly."""
-    shape = re.sub(r"[0-9]", "0", re.sub(r"[^\W\d_]", lambda c: "A" if c[0].isupper() else "a", word[:64]))
+    shape = re.sub(r"[0-9]", "0", re.sub(r"[^\W\d_]", lambda c: "A" if c[0].isupper() else "a", word))
     short = re.sub(r"(.)\1+", r"\1", shape)
     digits = shape.count("0")
     return (f"s{re.sub(r'a+', 'a', shape)}", f"t{short}", f"d{min(digits, 20)}", f"e{short[:2]}|{short[-2:]}",
@@ -144,11 +146,11 @@ class ShapeTagger:
                     for n, i in enumerate(inside):
                         own[i] = LABELS.index(("I-" if n else "B-") + kind)
                 labels.append(own)
-        short = [i for i, p in enumerate(parts) if len(p) <= 32][:20 * TRAINING_ROWS]
-        if any(labels[i].any() for i in short):
-            features, mask = _padded([parts[i] for i in short])
+        parts, labels = ([p[i:i + 32] for p in whole for i in range(0, len(p), 32)][:20 * TRAINING_ROWS] for whole in (parts, labels))
+        if any(p.any() for p in labels):
+            features, mask = _padded(parts)
             truth = np.zeros(mask.shape, np.int64)
-            truth[mask] = np.concatenate([labels[i] for i in short])
+            truth[mask] = np.concatenate(labels)
             self.field.fit(features, truth, mask)
         self.known = {}
         return self
@@ -156,22 +158,27 @@ class ShapeTagger:
     def __call__(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
         """Labelled spans of each text, without punctuation at their ends."""
         found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        todo = []
+        todo, every = [], []
         for i, text in enumerate(texts):
             runs = sequences(text)
-            todo += zip([i] * len(runs), runs, _encode(text, runs, self.known))
-        todo.sort(key=lambda x: len(x[1]))
+            for run, features in zip(runs, _encode(text, runs, self.known)):
+                labels = np.zeros(len(run), np.int64)
+                every.append((i, run, labels))
+                todo += [(features[start:end], labels[first:last], first - start) for start, end, first, last in pieces(len(run))]
+        todo.sort(key=lambda x: len(x[0]))
         for k in range(0, len(todo), 512):
             part = todo[k:k + 512]
-            for (i, run, _), labels in zip(part, self.field.decode(*_padded([p[2] for p in part])).tolist()):
-                open_kind = None
-                for (s, e), label in zip(run, labels):
-                    kind = LABELS[label][2:] if label else None
-                    if kind and kind == open_kind and LABELS[label][0] == "I":
-                        found[i][-1] = (kind, found[i][-1][1], e)
-                    elif kind:
-                        found[i].append((kind, s, e))
-                    open_kind = kind
+            for (_, labels, skip), got in zip(part, self.field.decode(*_padded([p[0] for p in part]))):
+                labels[:] = got[skip:skip + len(labels)]
+        for i, run, labels in every:
+            open_kind = None
+            for at in np.flatnonzero(labels).tolist():
+                kind, (s, e) = LABELS[labels[at]][2:], run[at]
+                if open_kind == (kind, at - 1) and LABELS[labels[at]][0] == "I":
+                    found[i][-1] = (kind, found[i][-1][1], e)
+                else:
+                    found[i].append((kind, s, e))
+                open_kind = kind, at
         return [[t for t in (_trimmed(text, *s) for s in spans) if t] for text, spans in zip(texts, found)]
 
 
@@ -181,7 +188,8 @@ def _trimmed(text: str, kind: str, start: int, end: int) -> tuple[str, int, int]
         start += 1
     while end > start and not edge.match(text[end - 1]):
         end -= 1
-    return (kind, start, end) if SIGNAL.search(text, start, end) else None
+    real = _is_card(text[start:end]) if kind == "card" else SIGNAL.search(text, start, end)
+    return (kind, start, end) if real else None
 
 
 def labelled_sample(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -206,8 +214,9 @@ def train(labelled: DataFrame) -> ShapeTagger:
 def find_personal_data(docs: DataFrame, tagger: ShapeTagger, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, base, spans)`` for every document: the patterns' spans, and those with the field's added.
 
-    A span of the field counts only where it overlaps no pattern span.  Null and
-    empty texts have no spans.
+    A span of the field counts only where it overlaps no pattern span, and as a card only if its digits
+    pass the checksum.  Null and empty texts have no spans; texts of any length are read whole, and
+    repeated rows get the same spans.
     """
     def run(texts: list[str]) -> dict[str, list]:
         base = [pattern_spans(t) for t in texts]
