@@ -112,7 +112,8 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     rows = anchored(prints)
     blocks = rows.where("home").groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK_HOMES).cast("int").alias("blocks"))
     own_block = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
-    spread = (rows.join(blocks, "anchor")
+    # each fingerprint has become up to 32 rows, so the size of its table doesn't tell whether they fit into a broadcast
+    spread = (rows.join(blocks.hint("merge"), "anchor")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("home", F.col("home") & (own_block == F.col("block"))))
 

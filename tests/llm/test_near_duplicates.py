@@ -2,7 +2,9 @@ import itertools
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
+from rinkhouse.llm.common import stored
 from rinkhouse.llm.components import connected_components
 from rinkhouse.llm.simhash import fingerprint, near_duplicates, near_links
 from tests.llm.helpers import by_id, documents
@@ -47,6 +49,13 @@ def test_links_connect_exactly_what_lies_within_three_bits(spark):
     assert {n: n if r is None else r for n, r in got.items()} == expected
 
 
+def test_fingerprints_at_their_anchors_are_not_broadcast(spark, capsys):
+    nodes = stored(spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("fp")), "nodes")
+    near_links(nodes).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100)] + [(200, i) for i in range(201, 300)] + [(400, 400)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
