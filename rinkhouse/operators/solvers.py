@@ -18,30 +18,30 @@ def conjugate_gradients(matrix: DataFrame, right: DataFrame, tolerance: float =
 
     ``matrix`` has ``part, i, j, v`` with both halves and a full diagonal, ``right`` has ``part, i, b``.  Residuals
     are scaled by the diagonal; the greatest is below ``tolerance`` in the end, or ``ArithmeticError`` is raised.
+    Each round sums up the residuals anew: a sum carried from round to round loses its digits in problems that
+    are solved long before the others, and their solutions would drift away again.
     """
     matrix = written(matrix, "matrix")
-    start = matrix.filter("i = j").select("part", "i", F.col("v").alias("d")).join(right, ["part", "i"]).select(
-        "part", "i", "d", F.lit(0.0).alias("x"), F.col("b").alias("r"), (F.col("b") / F.col("d")).alias("p"))
-    size = start.groupBy("part").agg(F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rr"))
-    state = written(start.join(F.broadcast(size), "part"), "solution")
+    state = written(matrix.filter("i = j").select("part", "i", F.col("v").alias("d")).join(right, ["part", "i"]).select(
+        "part", "i", "d", F.lit(0.0).alias("x"), F.col("b").alias("r"), (F.col("b") / F.col("d")).alias("p")), "solution")
     for _ in range(max_rounds):
         if (state.agg(F.max(F.abs(F.col("r") / F.col("d")))).first()[0] or 0.0) < tolerance:
             return state.select("part", "i", "x")
         step = matrix.join(state.select("part", F.col("i").alias("j"), "p"), ["part", "j"]).groupBy("part", "i").agg(
             F.sum(F.col("v") * F.col("p")).alias("q"))
         moved = state.join(step, ["part", "i"])
-        r, q, d = F.col("r"), F.col("q"), F.col("d")
+        r, p, q, d = F.col("r"), F.col("p"), F.col("q"), F.col("d")
         # one row per problem: how far to go, and how much of the direction to keep
-        sums = moved.groupBy("part").agg(F.first("rr").alias("rr"), F.sum(F.col("p") * q).alias("pq"), F.sum(r * q / d).alias("rq"),
-                                         F.sum(q * q / d).alias("qq"))
-        far = F.coalesce(F.try_divide("rr", "pq"), F.lit(0.0))
+        sums = moved.groupBy("part").agg(F.sum(r * r / d).alias("rr"), F.sum(r * p).alias("rp"), F.sum(p * q).alias("pq"),
+                                         F.sum(r * q / d).alias("rq"), F.sum(q * q / d).alias("qq"))
+        far = F.coalesce(F.try_divide("rp", "pq"), F.lit(0.0))
         left = F.greatest(F.lit(0.0), F.col("rr") - 2 * F.col("far") * F.col("rq") + F.col("far") * F.col("far") * F.col("qq"))
         sums = sums.withColumn("far", far).withColumn("left", left).select(
-            "part", "far", "left", F.coalesce(F.try_divide("left", "rr"), F.lit(0.0)).alias("keep"))
+            "part", "far", F.coalesce(F.try_divide("left", "rr"), F.lit(0.0)).alias("keep"))
         rest = r - F.col("far") * q
-        state = written(moved.drop("rr").join(F.broadcast(sums), "part").select(
-            "part", "i", "d", (F.col("x") + F.col("far") * F.col("p")).alias("x"), rest.alias("r"),
-            (rest / d + F.col("keep") * F.col("p")).alias("p"), F.col("left").alias("rr")), "solution")
+        state = written(moved.join(F.broadcast(sums), "part").select(
+            "part", "i", "d", (F.col("x") + F.col("far") * p).alias("x"), rest.alias("r"),
+            (rest / d + F.col("keep") * p).alias("p")), "solution")
     raise ArithmeticError(f"no solution within {max_rounds} rounds")
 
 
