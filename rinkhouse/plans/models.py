@@ -114,7 +114,7 @@ def area_shares(details: DataFrame) -> DataFrame:
 def player_role_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Playing role of each skater and load by k-means over tracking measures and shot areas.
 
-    Roles are null where fewer different skaters were measured than there are roles.
+    Where fewer different skaters were measured than there are roles, each has a role of its own.
     """
     d = tracking(Lake(spark, landing_dir).landing, "skater-detail", SKATER_DETAIL_PAYLOAD)
     p = F.col("p")
@@ -129,8 +129,11 @@ def player_role_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
     rows = base.join(shares, ["player_id", "load_id"], "left")
     area_cols = [c for c in shares.columns if c.startswith("area_")]
     rows = rows.na.fill(0.0, area_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    if rows.drop("player_id", "load_id").distinct().limit(ROLE_COUNT).count() < ROLE_COUNT:
-        return rows.select("player_id", F.col("load_id").cast("int"), F.lit(None).cast("int").alias("role"))
+    profile = F.xxhash64(*measures, *area_cols)
+    profiles = sorted(r[0] for r in rows.select(profile).distinct().limit(ROLE_COUNT).collect())
+    if len(profiles) < ROLE_COUNT:
+        role = F.array_position(F.array(*map(F.lit, profiles)).cast("array<bigint>"), profile) - 1
+        return rows.select("player_id", F.col("load_id").cast("int"), role.cast("int").alias("role"))
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(measures), outputCols=list(measures), strategy="median"),
         VectorAssembler(inputCols=list(measures) + area_cols, outputCol="raw", handleInvalid="keep"),

@@ -13,6 +13,7 @@ from rinkhouse.functions import clock_seconds
 from rinkhouse.plans import approx, models, onice, ratings, tracking
 from rinkhouse.plans.lake import Lake
 from tests.helpers import data_dir
+from tests.landing_docs import at, table
 
 
 @pytest.fixture(scope="module")
@@ -235,3 +236,12 @@ def test_on_ice_brute_force(spark, sf001, lake):
                 expected.setdefault((p.game_id, p.event_id, s.player_id), s.team_id)
     got = {(r.game_id, r.event_id, r.player_id): r.team_id for r in onice.on_ice_at_event(spark, sf001).collect()}
     assert got == expected
+
+
+def test_few_skaters_have_a_role_each(spark, tmp_path):
+    # tracking documents made up for the test
+    rows = [{"doc_id": i, "load_id": load, "endpoint": "skater-detail", "fetched_at": at(i), "player_id": 7 + i % 2, "season": 20252026, "game_type": 2,
+             "payload": {"topShotSpeed": {"imperial": 80.0 + i % 2}}} for i, load in enumerate((1, 1, 2))]
+    table(spark, "tracking_docs", rows).write.parquet(f"{tmp_path}/tracking_docs.parquet")
+    roles = {(r.player_id, r.load_id): r.role for r in models.player_role_clusters(spark, str(tmp_path)).collect()}
+    assert set(roles.values()) == {0, 1} and roles[7, 1] == roles[7, 2] != roles[8, 1]
