@@ -59,19 +59,23 @@ def line_results(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ice time, shot attempts and goals for and against of each trio of forwards and pair of defenders, per season and club."""
     lake = Lake(spark, landing_dir)
     games = lake.games.select("game_id", "season", "home_team", "away_team")
-    stints = written(stints_of(lake).join(small_side(games), "game_id").withColumn("stint", F.monotonically_increasing_id()), "stints")
     role = F.when(F.col("position").isin("C", "L", "R"), "forwards").when(F.col("position") == "D", "defense")
     roles = lake.players.select("player_id", role.alias("unit")).filter("unit is not null")
     counts = ["attempts_for", "attempts_against", "goals_for", "goals_against"]
-    units = None
-    for own, other in (("home", "away"), ("away", "home")):
-        side = stints.select("stint", F.lit(own).alias("side"), "season", F.col(f"{own}_team").alias("team"), "game_id",
-                             (F.col("end_seconds") - F.col("start_seconds")).alias("seconds"), F.explode(_players(f"{own}_players")).alias("player_id"),
-                             *[F.col(f"{s}_{what}").alias(f"{what}_{way}") for what in ("attempts", "goals") for s, way in ((own, "for"), (other, "against"))])
-        units = side if units is None else units.unionByName(side)
-    lines = units.join(small_side(roles), "player_id").groupBy("stint", "side", "unit").agg(
-        F.array_join(F.array_sort(F.collect_list("player_id")).cast("array<string>"), ",").alias("players"), F.count("*").alias("n"),
-        *[F.first(c).alias(c) for c in ("season", "team", "game_id", "seconds", *counts)])
+
+    def side(own: str, other: str) -> F.Column:
+        return F.struct(F.lit(own).alias("side"), F.col(f"{own}_team").alias("team"), _players(f"{own}_players").alias("on"),
+                        *[F.col(f"{s}_{what}").alias(f"{what}_{way}") for what in ("attempts", "goals") for s, way in ((own, "for"), (other, "against"))])
+
+    # a stint's players stay in the task that found the stint, since the stints of a period lie together
+    stint = ["game_id", "period", "start_seconds"]
+    sides = stints_of(lake).join(small_side(games), "game_id").select(
+        *stint, "season", (F.col("end_seconds") - F.col("start_seconds")).alias("seconds"), F.inline(F.array(side("home", "away"), side("away", "home"))))
+    # units have two or three players, so the least and greatest id and the sum tell them all
+    ids = [F.min("player_id").alias("low"), F.max("player_id").alias("high"), F.sum("player_id").alias("total")]
+    lines = sides.withColumn("player_id", F.explode("on")).join(small_side(roles), "player_id") \
+        .groupBy(*stint, "side", "unit", "season", "team", "seconds", *counts).agg(F.count("*").alias("n"), *ids)
     whole = (F.col("n") == 3) & (F.col("unit") == "forwards") | (F.col("n") == 2) & (F.col("unit") == "defense")
-    return lines.filter(whole).groupBy("season", "team", "unit", "players").agg(
+    middle = F.when(F.col("n") == 3, F.col("total") - F.col("low") - F.col("high"))
+    return lines.filter(whole).groupBy("season", "team", "unit", F.concat_ws(",", "low", middle, "high").alias("players")).agg(
         F.countDistinct("game_id").alias("games"), *[F.sum(c).cast("bigint").alias(c) for c in ("seconds", *counts)])

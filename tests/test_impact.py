@@ -64,6 +64,14 @@ def test_line_results_equal_row_by_row_sums(spark, sf001, stints):
     assert got == {k: (len(games[k]), *v) for k, v in expected.items()} and got
 
 
+def test_line_results_read_shift_charts_once_and_keep_players_in_place(spark, sf001, capsys):
+    lines = impact.line_results(spark, sf001)
+    assert not [f for f in lines.inputFiles() if "shift_docs" in f]  # parsed before, into a table that is read instead
+    lines.explain()
+    assert "Exchange" in (plan := capsys.readouterr().out)
+    assert not [row for row in plan.splitlines() if "Exchange hashpartitioning" in row and "side#" in row]
+
+
 def test_a_solved_problem_stays_solved_while_others_go_on(spark):
     chain = 2.1 * np.eye(14) - np.eye(14, k=1) - np.eye(14, k=-1)
     problems = {1: (np.array([[4.0, 1, 0], [1, 3, 1], [0, 1, 2]]), np.array([1.0, 2, 3])), 2: (chain, np.eye(14)[0]),
