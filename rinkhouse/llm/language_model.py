@@ -6,9 +6,10 @@ seen after it, in proportion to their chance after the context without its first
 word.  Single words have one more than their count, and one such share is left
 for new words, so that every context sums to one.
 
-The n-grams are tables as large as the corpus makes them, and texts look theirs
-up by a join.  Frequent n-grams also go to every task, which saves most look-ups
-of common words: at most ``1 / KNOWN_SHARE`` of each length can be that frequent.
+The n-grams are a table as large as the corpus makes it.  Words stand in it as
+numbers, and n-grams travel in packed columns: texts ask about theirs in large
+chunks, each range of contexts answers with counts, and what is left for a
+context is only sent where an n-gram was never seen.
 """
 
 from __future__ import annotations
@@ -17,22 +18,32 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import log10
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from rinkhouse.llm.common import CHUNK_ROWS, LOWER_AZ, stored
+from rinkhouse.llm.common import LOWER_AZ, stored
 
 #: Words in the longest n-grams.
 ORDER = 3
-#: Least share of the training tokens of the n-grams that every task knows.
-KNOWN_SHARE = 2 ** -17
+#: Least share of the training tokens of the words that every task has a short number for.
+KNOWN_SHARE = 2 ** -21
 #: Counts up to this are discounted.
 LARGEST_DISCOUNTED = 5
-#: N-grams that a task counts before it passes them on.
-HELD_GRAMS = 500_000
+#: Different words that a task counts before it passes them on.
+HELD_WORDS = 500_000
+#: Tokens in a chunk of texts; a longer text is a chunk of its own.
+CHUNK_TOKENS = 1 << 20
+#: Training tokens for which one task compares n-grams.
+RANGE_TOKENS = 1 << 19
+#: Parts of the n-grams that are looked up one after the other, so that only one part is on its way at a time.
+PASSES = 3
 #: The token after the last word of a text, which also stands before its first.
 END = b""
 
@@ -41,27 +52,22 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(LOWER_AZ).split()
 
 
-def grams_of(text: bytes, size: int) -> list[bytes]:
-    """Each token of a text, its ``END`` too, after the ``size - 1`` tokens before it, joined by spaces."""
-    tokens = [END] * (size - 1) + words_of(text) + [END]
-    return [*map(b" ".join, zip(*(tokens[i:] for i in range(size))))]
-
-
-def count_grams(texts: DataFrame, size: int) -> DataFrame:
-    """``(gram, n)`` over a single text column."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """``(word, n)`` over a single text column, with one ``END`` for each text."""
     def counts(held: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["gram", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["word", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()):
-                held.update(grams_of(text.as_py(), size))
-                if len(held) > HELD_GRAMS:
+                held.update(words_of(text.as_py()))
+                held[END] += 1
+                if len(held) > HELD_WORDS:
                     yield counts(held)
                     held = Counter()
         yield counts(held)
-    return texts.mapInArrow(run, "gram binary, n bigint").groupBy(F.col("gram").cast("string").alias("gram")).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def good_turing(of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED) -> list[float]:
@@ -79,69 +85,219 @@ def good_turing(of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED) ->
     return out
 
 
-@dataclass
-class KatzModel:
-    """What each n-gram adds to a text's score, as a table and for every task.
+class WordNumbers(dict):
+    """Numbers of words: small ones for frequent words, and for others so many bits of a hash that no two are likely to be equal."""
+
+    def __init__(self, frequent: list[bytes], n_words: int):
+        super().__init__({END: 0} | {w: i for i, w in enumerate(frequent, 1)})
+        self.bits = min(62, 2 * n_words.bit_length() + 10)
+
+    def __missing__(self, word: bytes) -> int:
+        return int.from_bytes(blake2b(word, digest_size=8).digest()) >> 64 - self.bits | 1 << self.bits
+
+    def __reduce__(self):
+        return _word_numbers, (dict(self), self.bits)
+
+    def of(self, text: bytes) -> np.ndarray:
+        """The tokens of a text, its ``END`` too."""
+        words = words_of(text)
+        return np.fromiter(map(self.__getitem__, [*words, END]), np.uint64, len(words) + 1)
+
+
+def _word_numbers(numbers: dict[bytes, int], bits: int) -> WordNumbers:
+    made = WordNumbers([], 0)
+    made.update(numbers)
+    made.bits = bits
+    return made
+
+
+def _packed(columns: np.ndarray) -> bytes:
+    """Rows of whole numbers; bytes of equal weight lie side by side, which compresses well."""
+    widths = [(int(c.max(initial=1)).bit_length() + 7) // 8 for c in columns]
+    planes = [(c >> np.uint64(8 * i)).astype(np.uint8) for c, width in zip(columns, widths) for i in range(width)]
+    return bytes(widths) + zstandard.ZstdCompressor(level=1).compress(np.concatenate(planes))
+
+
+def _unpacked(packed: bytes, n_columns: int) -> np.ndarray:
+    widths = packed[:n_columns]
+    planes = iter(np.frombuffer(zstandard.ZstdDecompressor().decompress(packed[n_columns:]), np.uint8).reshape(sum(widths), -1))
+    return np.stack([reduce(np.bitwise_or, [next(planes).astype(np.uint64) << np.uint64(8 * i) for i in range(width)]) for width in widths])
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different key, in their order, and the number of the key at each place."""
+    order = np.argsort(keys)
+    ordered, number = keys[order], np.empty(len(keys), np.int64)
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
+def n_grams(texts: list[np.ndarray], order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``, the different n-grams (a row for each of their words) and which of them ends at each token."""
+    before = np.zeros(order - 1, np.uint64)
+    tokens = np.concatenate([part for text in texts for part in (before, text)])
+    real = np.ones(len(tokens), bool)
+    starts = np.cumsum([0, *(len(before) + len(text) for text in texts[:-1])])
+    for i in range(order - 1):
+        real[starts + i] = False
+    padded = np.concatenate((np.zeros(order, np.uint64), tokens))
+    at, number = _numbered(tokens)
+    words, n_words, out = number, len(at), []
+    for size in range(1, order + 1):
+        if size > 1:
+            at, number = _numbered(np.concatenate(([0], number[:-1])) * n_words + words)
+        here = number[real]
+        used = np.zeros(len(at), bool)  # some only end before a text's first word
+        used[here] = True
+        first = at[used] + order - size + 1
+        out.append((np.stack([padded[first + i] for i in range(size)]), (np.cumsum(used) - 1)[here]))
+    return out
+
+
+def _hashed(columns: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row."""
+    h = np.zeros(columns.shape[1], np.uint64)
+    for column in columns:
+        h = (h ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(32)
+    return h
+
+
+def _by_range(columns: np.ndarray, ranges: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that brings equal rows into one of ``ranges``, and the number, start and end of each range that has any."""
+    place = (_hashed(columns) % np.uint64(ranges)).astype(np.uint16 if ranges < 1 << 16 else np.uint32)
+    order = np.argsort(place, kind="stable")
+    cuts = np.cumsum([0, *np.bincount(place, minlength=ranges)]).tolist()
+    return order, [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+
+
+def _context(grams: np.ndarray) -> np.ndarray:
+    return grams[:-1] if len(grams) > 1 else grams
+
+
+def _end(grams: np.ndarray) -> np.ndarray:
+    return grams[1:] if len(grams) > 1 else grams
+
+
+def _kept(n: np.ndarray, factors: np.ndarray | None) -> np.ndarray:
+    """The discounted counts of n-grams; single words, which have no factors, have one more than their count."""
+    return n + 1.0 if factors is None else n * factors[np.minimum(n, LARGEST_DISCOUNTED + 1).astype(np.int64)]
+
+
+def _add_up(size: int, ranges: int):
+    """Sum the counts of n-grams, for one range of their ends.
 
-    ``base`` is log10 of one more than a word's count, and null for longer
-    n-grams.  ``gain`` is what an n-gram scores above the estimate without its
-    first word, and its back-off weight as the context of the next word.
+    Gives the n-grams by context, each with its count and that of its end, and the ends, which are the n-grams of the next
+    smaller size.  ``low`` is the number of n-grams with each of the lowest counts.
     """
+    def packets(size: int, rows: np.ndarray, by: np.ndarray) -> list[tuple]:
+        order = np.argsort(rows[0])
+        by_range, cuts = _by_range(by[:, order], ranges)
+        rows = rows[:, order[by_range]]
+        return [(size, i, _packed(rows[:, a:b]), None) for i, a, b in cuts]
+
+    def run(parts: pa.Table) -> pa.Table:
+        rows = np.concatenate([_unpacked(g, size + 1) for g in parts["grams"].to_pylist()], axis=1)
+        at, number = _numbered(_hashed(rows[:size]))
+        grams, n = rows[:size, at], np.bincount(number, rows[size]).astype(np.uint64)
+        low = np.bincount(np.minimum(n, LARGEST_DISCOUNTED + 2).astype(np.int64), minlength=LARGEST_DISCOUNTED + 3)[1:-1].tolist()
+        made = [(size, None, None, low)]
+        if size > 1:
+            at, end = _numbered(_hashed(grams[1:]))
+            n_end = np.bincount(end, n).astype(np.uint64)
+            made += packets(size, np.vstack((grams, n, n_end[end])), _context(grams))
+            made += packets(size - 1, np.vstack((grams[1:, at], n_end)), _end(grams[1:, at]))
+        else:
+            made += packets(size, np.vstack((grams, n, n)), grams)
+        return pa.table([pa.array(v, t) for v, t in zip(zip(*made), (pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())))],
+                        names=["size", "range", "grams", "low"])
+    return run
+
+
+@dataclass
+class KatzModel:
+    """The n-grams of a corpus with their counts, packed by length and range of contexts."""
 
     grams: DataFrame
-    known: dict[bytes, tuple[float, float]]
+    numbers: WordNumbers
     order: int
+    ranges: int
+    n_texts: int
     n_tokens: int
     n_words: int
-    #: log10 of the total of counts, of one more for each word, and of one for new words.
-    scale: float
-    #: Sum of the back-off weights of the contexts before a text's first word.
-    start: float
-
-
-def _kept(rows: DataFrame) -> Column:
-    """The discounted count of each row of ``(gram, n)``."""
-    low = {r.n: r.number for r in rows.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("number")).collect()}
-    factors = F.array(*map(F.lit, good_turing(low)))
-    discounted = F.col("n") * F.element_at(factors, F.least("n", F.lit(LARGEST_DISCOUNTED)).cast("int"))
-    return F.when(F.col("n") <= LARGEST_DISCOUNTED, discounted).otherwise(F.col("n")).cast("double")
+    #: For each length, what is kept of counts from 0 to one more than the largest discounted; null for single words.
+    factors: dict[int, np.ndarray | None]
 
 
 def fit(docs: DataFrame, text: str = "text", order: int = ORDER) -> KatzModel:
     """Count all texts of ``docs`` and work out the model.  Null texts count as empty: they have an ``END`` only."""
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    counts = {order: stored(count_grams(texts, order).where("n > 0"), "gram_counts")}
-    for size in range(order - 1, 0, -1):
-        shorter = counts[size + 1].groupBy(F.substring_index("gram", " ", -size).alias("gram")).agg(F.sum("n").alias("n"))
-        counts[size] = stored(shorter, "gram_counts")
-    n_tokens, n_words = (int(x or 0) for x in counts[1].agg(F.sum("n"), F.count("*")).first())
-    scale, start = log10(n_tokens + n_words + 1), 0.0
-
-    base = F.log10(F.col("n") + 1.0)
-    level = counts[1].select("gram", "n", base.alias("base"), (base - scale).alias("chance"), F.lit(0.0).alias("gain"))
-    levels = []
-    for size in range(2, order + 1):
-        kept = _kept(counts[size])
-        context, blank = F.substring_index("gram", " ", size - 1), " " * (size - 2)
-        # the end of a counted n-gram was counted too
-        rows = stored(counts[size].withColumn("end", F.substring_index("gram", " ", 1 - size))
-                      .join(level.select(F.col("gram").alias("end"), F.col("chance").alias("end_chance")), "end").drop("end"), "gram_ends")
-        total = F.sum("n") + 1  # one more than the count, so that something is always left
-        contexts = stored(rows.groupBy(context.alias("context")).agg(
-            F.log10(total).alias("log_total"),
-            F.log10((1 - F.sum(kept) / total) / (1 - F.sum(F.pow(F.lit(10.0), "end_chance")))).alias("back_off")), "gram_contexts")
-        start += sum(r.back_off for r in contexts.where(F.col("context") == blank).collect())
-        weights = contexts.where(F.col("context") != blank).select(F.col("context").alias("gram"), "back_off")
-        levels.append(stored(level.join(weights, "gram", "left").select(
-            "gram", "n", "base", (F.col("gain") + F.coalesce("back_off", F.lit(0.0))).alias("gain")), "grams"))
-        chance = F.log10(kept) - F.col("log_total")
-        level = stored(rows.withColumn("context", context).join(contexts, "context").select(
-            "gram", "n", F.lit(None).cast("double").alias("base"), chance.alias("chance"),
-            (chance - F.col("back_off") - F.col("end_chance")).alias("gain")), "grams")
-    grams = reduce(DataFrame.union, [*levels, level.drop("chance")])
-    frequent = grams.where(F.col("n") >= max(1, n_tokens * KNOWN_SHARE)).withColumn("gram", F.col("gram").cast("binary"))
-    known = {bytes(r.gram): (r.base or 0.0, r.gain) for r in frequent.collect()}
-    return KatzModel(grams.drop("n"), known, order, n_tokens, n_words, scale, start)
+    words = stored(count_words(texts).where("n > 0"), "word_counts")
+    n_tokens, n_words = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
+    n_texts = sum(r.n for r in words.where(F.octet_length("word") == 0).collect())
+    frequent = words.where((F.col("n") >= max(1, n_tokens * KNOWN_SHARE)) & (F.octet_length("word") > 0)).collect()
+    numbers = WordNumbers([bytes(r.word) for r in sorted(frequent, key=lambda r: (-r.n, r.word))], n_words)
+    shared, ranges = docs.sparkSession.sparkContext.broadcast(numbers), n_tokens // RANGE_TOKENS + 8
+
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, number = n_grams(held, order)[-1]
+        rows = np.vstack((grams, np.bincount(number).astype(np.uint64)))
+        by_end, cuts = _by_range(_end(grams), ranges)
+        return pa.RecordBatch.from_arrays([pa.array([i for i, _, _ in cuts], pa.int32()),
+                                           pa.array([_packed(rows[:, by_end[a:b]]) for _, a, b in cuts], pa.binary())], names=["range", "grams"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for body in batch.column(0).cast(pa.binary()):
+                held.append(shared.value.of(body.as_py()))
+                size += len(held[-1])
+                if size >= CHUNK_TOKENS:
+                    yield counts(held)
+                    held, size = [], 0
+        if held:
+            yield counts(held)
+
+    parts, levels, factors = texts.mapInArrow(count, "range int, grams binary"), [], {}
+    for size in range(order, 0, -1):
+        found = stored(parts.groupBy("range").applyInArrow(_add_up(size, ranges), "size int, range int, grams binary, low array<bigint>"), "gram_counts")
+        levels.append(found.where((F.col("size") == size) & F.col("range").isNotNull()).select("size", "range", "grams"))
+        parts = found.where(F.col("size") == size - 1).select("range", "grams")
+        low = found.where("low is not null").agg(*[F.sum(F.get("low", F.lit(i))) for i in range(LARGEST_DISCOUNTED + 1)]).first()
+        factors[size] = np.array([0, *good_turing({r: n or 0 for r, n in enumerate(low, 1)}), 1]) if size > 1 else None
+    return KatzModel(reduce(DataFrame.union, levels), numbers, order, ranges, n_texts, n_tokens, n_words, factors)
+
+
+def _answer(factors: dict[int, np.ndarray | None]):
+    """For one range of contexts, the counts of each chunk's n-grams.
+
+    For n-grams never seen, ``left`` has the sums of what is kept for the words after their context, with and without the
+    context's first word.
+    """
+    def run(key: tuple, asked: pa.Table) -> pa.Table:
+        size, chunks = key[0].as_py(), asked["chunk"].to_pylist()
+        packets = asked["grams"].to_pylist()
+        model = np.concatenate([np.zeros((size + 2, 0), np.uint64), *[_unpacked(g, size + 2) for c, g in zip(chunks, packets) if c is None]], axis=1)
+        parts = [(c, _unpacked(g, size)) for c, g in zip(chunks, packets) if c is not None]
+        asks = np.concatenate([np.zeros((size, 0), np.uint64), *[p for _, p in parts]], axis=1)
+        n, n_end, known = model[size], model[size + 1], model.shape[1]
+        number = _numbered(np.concatenate((_hashed(model[:size]), _hashed(asks))))[1]
+        counts = np.bincount(number[:known], n, minlength=len(number))[number[known:]].astype(np.uint64)
+        left = np.zeros((2, len(counts)))
+        if size > 1:
+            new = counts == 0
+            context = _numbered(np.concatenate((_hashed(model[:size - 1]), _hashed(asks[:size - 1, new]))))[1]
+            for row, kept in zip(left, (_kept(n, factors[size]), _kept(n_end, factors[size - 1]))):
+                row[new] = np.bincount(context[:known], kept, minlength=len(context))[context[known:]]
+        made, start = [], 0
+        for chunk, part in parts:
+            own = slice(start, start := start + part.shape[1])
+            made.append((chunk, size, key[1].as_py(), _packed(counts[None, own]), _packed(left[:, own][:, counts[own] == 0].view(np.uint64))))
+        return pa.table([pa.array([m[i] for m in made], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                        names=["chunk", "size", "range", "counts", "left"])
+    return run
 
 
 def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,52 +307,78 @@ def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "t
     probability of the text with its end.  Rows that repeat a key get their mean,
     and rows without a key count as one.  Null texts count as empty ones.
     """
-    shared, order = docs.sparkSession.sparkContext.broadcast(model.known), model.order
-    sums = {"n_tokens": pa.int64(), "near_known": pa.int64(), "near_base": pa.float64(), "near_gain": pa.float64()}
-
-    def look_up(text: bytes) -> tuple[tuple, list[tuple[bytes, int]]]:
-        """Sums over the frequent n-grams of a text, and its other n-grams with their counts."""
-        n_known, base, gain, far = 0, 0.0, 0.0, []
-        for size in range(1, order + 1):
-            grams = grams_of(text, size)
-            for gram, n in Counter(grams).items():
-                if found := shared.value.get(gram):
-                    n_known += n if size == 1 else 0
-                    base += n * found[0]
-                    gain += n * found[1]
-                else:
-                    far.append((gram, n))
-        return (len(grams), n_known, base, gain), far or [(grams[-1], 0)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared, order, ranges = docs.sparkSession.sparkContext.broadcast(model.numbers), model.order, model.ranges
+    factors, n_texts = model.factors, model.n_texts
+    key_type = to_arrow_type(docs.schema[key].dataType)
+    scale, kind = model.n_tokens + model.n_words + 1, docs.schema[key].dataType.simpleString()
+
+    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, keys, held, size = TaskContext.get().partitionId() << 33, [], [], 0
+
+        def chunk() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array([number], pa.int64()), pa.array([keys], pa.list_(key_type)), pa.array([[len(h) for h in held]], pa.list_(pa.int64())),
+                pa.array([_packed(np.concatenate(held)[None])], pa.binary())], names=["chunk", "keys", "sizes", "tokens"])
         for batch in batches:
-            for i in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(i, CHUNK_ROWS)
-                rows, grams, times, near = [], [], [], []
-                for row, body in enumerate(part.column(1).cast(pa.binary()).to_pylist()):
-                    found, far = look_up(body)
-                    rows += [row] * len(far)
-                    grams += [g for g, _ in far]
-                    times += [n for _, n in far]
-                    near += [found] + [(None,) * len(sums)] * (len(far) - 1)  # a text's sums stand in one of its rows
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(grams, pa.binary()), pa.array(times, pa.int64()),
-                     *(pa.array(v, t) for v, t in zip(zip(*near), sums.values()))], names=[key, "gram", "times", *sums])
+            for k, body in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                keys.append(k)
+                held.append(shared.value.of(body.as_py()))
+                size += len(held[-1])
+                if size >= CHUNK_TOKENS:
+                    yield chunk()
+                    number, keys, held, size = number + 1, [], [], 0
+        if held:
+            yield chunk()
+
+    def opened(row: dict) -> list[tuple[np.ndarray, np.ndarray]]:
+        return n_grams(np.split(_unpacked(row["tokens"], 1)[0], np.cumsum(row["sizes"])[:-1]), order)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist())
+
+    def asking(turn: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in rows_of(batches):
+                for size, (grams, _) in enumerate(opened(row), 1):
+                    by_context, cuts = _by_range(_context(grams), ranges)
+                    made = [(row["chunk"], size, i, _packed(grams[:, by_context[a:b]])) for i, a, b in cuts if i % PASSES == turn]
+                    yield pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
+                                                     names=["chunk", "size", "range", "grams"])
+        return run
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            answers = sorted(row["answers"], key=lambda a: (a["size"], a["range"]))
+            starts = np.cumsum([0, *row["sizes"][:-1]])
+            for size, (grams, number) in enumerate(opened(row), 1):
+                own, by_context = [a for a in answers if a["size"] == size], _by_range(_context(grams), ranges)[0]
+                counts, left = np.concatenate([_unpacked(a["counts"], 1)[0] for a in own]), np.zeros((2, grams.shape[1]))
+                left[:, by_context[counts == 0]] = np.concatenate([_unpacked(a["left"], 2) for a in own], axis=1).view(float)
+                n = np.empty(len(counts), np.uint64)
+                n[by_context] = counts
+                n, kept = n[number], _kept(n, factors[size])[number]
+                if size == 1:
+                    known, base, total = n > 0, np.log10(kept / scale), np.full(len(n), float(scale))
+                    chance = base
+                else:
+                    # one more than the count of the context, so that something is always left
+                    whole = np.concatenate(([0.0], before[:-1])) + 1
+                    whole[starts] = n_texts + 1
+                    seen, (long, short) = n > 0, left[:, number]
+                    chance = np.where(seen, np.log10(np.where(seen, kept, 1) / whole), chance + np.log10((whole - long) / whole * total / (total - short)))
+                    total = whole
+                before = n
+            yield pa.RecordBatch.from_arrays([pa.array(row["keys"], key_type), pa.array(row["sizes"], pa.int64()),
+                                              *(pa.array(np.add.reduceat(v, starts)) for v in (known.astype(np.int64), base, chance))],
+                                             names=[key, "n_tokens", "n_known", "base_score", "score"])
 
     texts = docs.select(F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("__text"))
-    parts = texts.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, gram binary, times bigint, n_tokens bigint, "
-                                  "near_known bigint, near_base double, near_gain double")
-    found = parts.withColumn("gram", F.col("gram").cast("string")).join(model.grams, "gram", "left")
-    copies = F.count("n_tokens")
-
-    def mean(near: str, far: Column) -> Column:
-        return (F.sum(near) + F.coalesce(F.sum(far), F.lit(0))) / copies
-
-    return found.groupBy(key).agg(
-        (F.sum("n_tokens") / copies).alias("n_tokens"),
-        mean("near_known", F.when(F.col("base").isNotNull(), F.col("times"))).alias("n_known"),
-        mean("near_base", F.col("times") * F.col("base")).alias("base"),
-        mean("near_gain", F.col("times") * F.col("gain")).alias("gain"),
-    ).select(key, F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
-             (F.col("base") - F.col("n_tokens") * model.scale).alias("base_score"),
-             (F.col("base") - F.col("n_tokens") * model.scale + F.col("gain") + model.start).alias("score"))
+    chunks = stored(texts.mapInArrow(chunked, f"chunk bigint, keys array<{kind}>, sizes array<bigint>, tokens binary"), "token_chunks")
+    answers = []
+    for turn in range(PASSES):
+        asked = chunks.mapInArrow(asking(turn), "chunk bigint, size int, range int, grams binary")
+        known = model.grams.where(F.col("range") % PASSES == turn).select(F.lit(None).cast("bigint").alias("chunk"), "size", "range", "grams")
+        answers.append(stored(known.union(asked).groupBy("size", "range").applyInArrow(_answer(factors), "chunk bigint, size int, range int, counts binary, left binary"), "gram_answers"))
+    by_chunk = reduce(DataFrame.union, answers).groupBy("chunk").agg(F.collect_list(F.struct("size", "range", "counts", "left")).alias("answers"))
+    found = chunks.join(by_chunk, "chunk").mapInArrow(scored, f"`{key}` {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return found.groupBy(key).agg(*[F.avg(c).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))])

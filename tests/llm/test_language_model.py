@@ -3,10 +3,12 @@ import itertools
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from rinkhouse.llm import language_model
+from rinkhouse.session import checkpoint_root
 from tests.llm.helpers import by_id, documents
 
 
@@ -75,6 +77,18 @@ def test_rare_words_have_n_grams_of_their_own(spark):
     assert got[0].score > max(got[1].score, got[2].score) + 1
 
 
+def test_n_grams_take_less_room_than_their_texts(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(300)]  # made up for the test
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(400)]
+
+    def stored_bytes():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored_bytes()
+    language_model.fit(documents(spark, texts))
+    assert 0 < stored_bytes() - before < sum(map(len, texts))
+
+
 def test_discounts_lie_between_zero_and_one():
     assert all(0 < f < 1 for f in language_model.good_turing({1: 1000, 2: 400, 3: 220, 4: 140, 5: 100, 6: 75}))
     for counts in itertools.product((0, 3), repeat=6):
