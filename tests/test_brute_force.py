@@ -359,3 +359,10 @@ def test_archive_keeps_the_latest_body_in_one_file(spark, tmp_path):
         health.write_archive(archive, f"{tmp_path}/files")
         files = {p.parent.name[5:]: p.read_text() for p in (tmp_path / "files").rglob("*.txt")}
         assert files == {k: v[2] + "\n" for k, v in latest.items()}
+
+
+def test_archive_writes_nothing_beside_the_bodies(spark, tmp_path):
+    from rinkhouse.plans import health
+    health.write_archive(spark.createDataFrame([("roster_a", "{}"), ("roster_b", "[]")], "slug string, payload string"), f"{tmp_path}/files")
+    assert sorted(p.parent.name for p in (tmp_path / "files").glob("slug=*/*")) == ["slug=roster_a", "slug=roster_b"]
+    assert not [*(tmp_path / "files").glob("slug=*/.*")]
