@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,15 +20,20 @@ LOWER_AZ = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 CHUNK_ROWS = 500
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Drop the shuffle files of finished steps: they fill the disks until the driver's JVM collects its garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder that all executors share, and read back.
 
     Later steps start from the stored rows, so a lost executor costs only its own tasks.
     """
     path = fresh_dir(df.sparkSession, job)
+    free_shuffles(df.sparkSession)  # right after a step, its own may still be in use
     df.write.parquet(path)
-    # shuffle files of finished steps fill the disks until the driver's JVM collects its garbage
-    df.sparkSession.sparkContext._jvm.System.gc()
+    free_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,10 +6,10 @@ seen after it, in proportion to their chance after the context without its first
 word.  Single words have one more than their count, and one such share is left
 for new words, so that every context sums to one.
 
-The n-grams are a table as large as the corpus makes it.  Words stand in it as
-numbers, and n-grams travel in packed columns: texts ask about theirs in large
-chunks, each range of contexts answers with counts, and what is left for a
-context is only sent where an n-gram was never seen.
+The n-grams take several times the room of their corpus, so they are not kept.
+Words are numbers, and large chunks of texts send their n-grams in packed columns,
+one length after the other.  Each range of contexts adds them up and answers with
+counts; what is left for a context is only sent where an n-gram was never seen.
 """
 
 from __future__ import annotations
@@ -19,16 +19,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rinkhouse.llm.common import LOWER_AZ, stored
+from rinkhouse.llm.common import LOWER_AZ, free_shuffles, stored
 
 #: Words in the longest n-grams.
 ORDER = 3
@@ -42,8 +43,8 @@ HELD_WORDS = 500_000
 CHUNK_TOKENS = 1 << 20
 #: Training tokens for which one task compares n-grams.
 RANGE_TOKENS = 1 << 19
-#: Parts of the n-grams that are looked up one after the other, so that only one part is on its way at a time.
-PASSES = 3
+#: Bytes that are kept of every number in a packed column.
+LOW_BYTES = 3
 #: The token after the last word of a text, which also stands before its first.
 END = b""
 
@@ -112,48 +113,83 @@ def _word_numbers(numbers: dict[bytes, int], bits: int) -> WordNumbers:
 
 
 def _packed(columns: np.ndarray) -> bytes:
-    """Rows of whole numbers; bytes of equal weight lie side by side, which compresses well."""
-    widths = [(int(c.max(initial=1)).bit_length() + 7) // 8 for c in columns]
-    planes = [(c >> np.uint64(8 * i)).astype(np.uint8) for c, width in zip(columns, widths) for i in range(width)]
-    return bytes(widths) + zstandard.ZstdCompressor(level=1).compress(np.concatenate(planes))
+    """Rows of whole numbers; bytes of equal weight lie side by side, and high bytes are only kept for large numbers."""
+    widths, planes = [], []
+    for column in columns:
+        rising = bool((column[1:] >= column[:-1]).all())
+        column = np.diff(column, prepend=np.uint64(0)) if rising else np.ascontiguousarray(column)
+        width, low = (int(column.max(initial=1)).bit_length() + 7) // 8, column.view(np.uint8).reshape(-1, 8)
+        widths.append(width + 16 * rising)
+        planes += [low[:, i] for i in range(min(width, LOW_BYTES))]
+        if width > LOW_BYTES:
+            large = column >> np.uint64(8 * LOW_BYTES) > 0
+            planes += [np.packbits(large), low[large, LOW_BYTES:width].T.ravel()]
+    return bytes(widths) + columns.shape[1].to_bytes(4, "little") + zstandard.ZstdCompressor(level=1).compress(np.concatenate(planes))
 
 
 def _unpacked(packed: bytes, n_columns: int) -> np.ndarray:
-    widths = packed[:n_columns]
-    planes = iter(np.frombuffer(zstandard.ZstdDecompressor().decompress(packed[n_columns:]), np.uint8).reshape(sum(widths), -1))
-    return np.stack([reduce(np.bitwise_or, [next(planes).astype(np.uint64) << np.uint64(8 * i) for i in range(width)]) for width in widths])
+    n, data = int.from_bytes(packed[n_columns:n_columns + 4], "little"), zstandard.ZstdDecompressor().decompress(packed[n_columns + 4:])
+    out, at = np.zeros((n_columns, n, 8), np.uint8), 0
+
+    def taken(size: int) -> np.ndarray:
+        nonlocal at
+        at += size
+        return np.frombuffer(data, np.uint8, size, at - size)
+    for column, kind in zip(out, packed[:n_columns]):
+        width = kind % 16
+        for i in range(min(width, LOW_BYTES)):
+            column[:, i] = taken(n)
+        if width > LOW_BYTES:
+            large = np.flatnonzero(np.unpackbits(taken((n + 7) // 8), count=n))
+            column[large, LOW_BYTES:width] = taken(len(large) * (width - LOW_BYTES)).reshape(width - LOW_BYTES, -1).T
+    numbers = out.view(np.uint64)[:, :, 0]
+    for column, kind in zip(numbers, packed[:n_columns]):
+        if kind >= 16:
+            np.cumsum(column, out=column)
+    return numbers
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each different key, in their order, and the number of the key at each place."""
-    order = np.argsort(keys)
-    ordered, number = keys[order], np.empty(len(keys), np.int64)
-    new = np.ones(len(keys), bool)
+    keys, bits = keys.astype(np.uint64, copy=False), np.uint64(len(keys).bit_length())
+    # sorting is fastest with the place in the low bits of the key; the bits that this takes from long keys hardly ever matter
+    cut = np.uint64(max(0, int(keys.max(initial=0)).bit_length() + int(bits) - 64))
+    ordered = np.sort(keys >> cut << bits | np.arange(len(keys), dtype=np.uint64))
+    order = (ordered & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
+    ordered >>= bits
+    new, number = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
     new[1:] = ordered[1:] != ordered[:-1]
+    if cut:
+        same = np.flatnonzero(~new)
+        if (keys[order[same]] != keys[order[same - 1]]).any():
+            order = np.argsort(keys)
+            ordered = keys[order]
+            new[1:] = ordered[1:] != ordered[:-1]
     number[order] = np.cumsum(new) - 1
     return order[new], number
 
 
-def n_grams(texts: list[np.ndarray], order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``order``, the different n-grams (a row for each of their words) and which of them ends at each token."""
-    before = np.zeros(order - 1, np.uint64)
-    tokens = np.concatenate([part for text in texts for part in (before, text)])
-    real = np.ones(len(tokens), bool)
-    starts = np.cumsum([0, *(len(before) + len(text) for text in texts[:-1])])
-    for i in range(order - 1):
-        real[starts + i] = False
-    padded = np.concatenate((np.zeros(order, np.uint64), tokens))
-    at, number = _numbered(tokens)
-    words, n_words, out = number, len(at), []
+def n_grams(tokens: np.ndarray, sizes: list[int], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``order``, the different n-grams of texts with ``sizes`` tokens (a row for each of their words).
+
+    With them comes where each one's end, without its first word, stands among those of the length before, and which one ends at each token.
+    """
+    starts = np.cumsum([0, *sizes[:-1]])
+
+    def before(values: np.ndarray) -> np.ndarray:
+        moved = np.concatenate((values[:1], values[:-1]))
+        moved[starts] = 0
+        return moved
+    words, rare = tokens.copy(), tokens >> np.uint64(32) > 0
+    words[rare] = _numbered(words[rare])[1] + (1 << 32)
+    at, words = _numbered(words)
+    number, n_words, shorter, columns = words, len(at), np.zeros(len(tokens), np.int64), [tokens]
     for size in range(1, order + 1):
         if size > 1:
-            at, number = _numbered(np.concatenate(([0], number[:-1])) * n_words + words)
-        here = number[real]
-        used = np.zeros(len(at), bool)  # some only end before a text's first word
-        used[here] = True
-        first = at[used] + order - size + 1
-        out.append((np.stack([padded[first + i] for i in range(size)]), (np.cumsum(used) - 1)[here]))
-    return out
+            at, number = _numbered(before(number + 1) * n_words + words)
+            columns.insert(0, before(columns[0]))
+        yield np.stack([column[at] for column in columns]), shorter[at], number
+        shorter = number
 
 
 def _hashed(columns: np.ndarray) -> np.ndarray:
@@ -165,220 +201,205 @@ def _hashed(columns: np.ndarray) -> np.ndarray:
     return h
 
 
-def _by_range(columns: np.ndarray, ranges: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """An order that brings equal rows into one of ``ranges``, and the number, start and end of each range that has any."""
-    place = (_hashed(columns) % np.uint64(ranges)).astype(np.uint16 if ranges < 1 << 16 else np.uint32)
+def _by_range(grams: np.ndarray, ranges: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that brings n-grams with equal contexts into one of ``ranges``, and the number, start and end of each range that has any."""
+    place = (_hashed(grams[:-1] if len(grams) > 1 else grams) % np.uint64(ranges)).astype(np.uint16 if ranges < 1 << 16 else np.uint32)
     order = np.argsort(place, kind="stable")
     cuts = np.cumsum([0, *np.bincount(place, minlength=ranges)]).tolist()
     return order, [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
 
 
-def _context(grams: np.ndarray) -> np.ndarray:
-    return grams[:-1] if len(grams) > 1 else grams
-
-
-def _end(grams: np.ndarray) -> np.ndarray:
-    return grams[1:] if len(grams) > 1 else grams
-
-
 def _kept(n: np.ndarray, factors: np.ndarray | None) -> np.ndarray:
     """The discounted counts of n-grams; single words, which have no factors, have one more than their count."""
     return n + 1.0 if factors is None else n * factors[np.minimum(n, LARGEST_DISCOUNTED + 1).astype(np.int64)]
 
 
-def _add_up(size: int, ranges: int):
-    """Sum the counts of n-grams, for one range of their ends.
-
-    Gives the n-grams by context, each with its count and that of its end, and the ends, which are the n-grams of the next
-    smaller size.  ``low`` is the number of n-grams with each of the lowest counts.
-    """
-    def packets(size: int, rows: np.ndarray, by: np.ndarray) -> list[tuple]:
-        order = np.argsort(rows[0])
-        by_range, cuts = _by_range(by[:, order], ranges)
-        rows = rows[:, order[by_range]]
-        return [(size, i, _packed(rows[:, a:b]), None) for i, a, b in cuts]
-
-    def run(parts: pa.Table) -> pa.Table:
-        rows = np.concatenate([_unpacked(g, size + 1) for g in parts["grams"].to_pylist()], axis=1)
-        at, number = _numbered(_hashed(rows[:size]))
-        grams, n = rows[:size, at], np.bincount(number, rows[size]).astype(np.uint64)
-        low = np.bincount(np.minimum(n, LARGEST_DISCOUNTED + 2).astype(np.int64), minlength=LARGEST_DISCOUNTED + 3)[1:-1].tolist()
-        made = [(size, None, None, low)]
-        if size > 1:
-            at, end = _numbered(_hashed(grams[1:]))
-            n_end = np.bincount(end, n).astype(np.uint64)
-            made += packets(size, np.vstack((grams, n, n_end[end])), _context(grams))
-            made += packets(size - 1, np.vstack((grams[1:, at], n_end)), _end(grams[1:, at]))
-        else:
-            made += packets(size, np.vstack((grams, n, n)), grams)
-        return pa.table([pa.array(v, t) for v, t in zip(zip(*made), (pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64())))],
-                        names=["size", "range", "grams", "low"])
-    return run
-
-
 @dataclass
 class KatzModel:
-    """The n-grams of a corpus with their counts, packed by length and range of contexts."""
+    """A corpus as numbered words, from which n-grams are counted when texts are scored: they take several times its room."""
 
-    grams: DataFrame
+    #: Chunks of texts, with their keys and whether the model learns from them.
+    texts: DataFrame
+    key: str | None
     numbers: WordNumbers
     order: int
     ranges: int
     n_texts: int
     n_tokens: int
     n_words: int
-    #: For each length, what is kept of counts from 0 to one more than the largest discounted; null for single words.
-    factors: dict[int, np.ndarray | None]
 
 
-def fit(docs: DataFrame, text: str = "text", order: int = ORDER) -> KatzModel:
-    """Count all texts of ``docs`` and work out the model.  Null texts count as empty: they have an ``END`` only."""
-    texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    words = stored(count_words(texts).where("n > 0"), "word_counts")
+def _numbered_texts(docs: DataFrame, numbers: WordNumbers, key: Column, text: str, learned: Column, first: int) -> DataFrame:
+    """Chunks of texts as packed numbers.  Their own numbers are even or odd, as ``first`` is 0 or 1."""
+    rows = docs.select(key.alias("key"), _text(text), F.coalesce(learned, F.lit(False)).alias("learned"))
+    shared, key_type = docs.sparkSession.sparkContext.broadcast(numbers), to_arrow_type(rows.schema["key"].dataType)
+    types = {"chunk": pa.int64(), "learned": pa.bool_(), "keys": pa.list_(key_type), "sizes": pa.list_(pa.int64()), "tokens": pa.binary()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, chunks = {True: ([], []), False: ([], [])}, count((TaskContext.get().partitionId() << 33) + first, 2)
+        room = dict.fromkeys(held, CHUNK_TOKENS)
+
+        def chunk(learned: bool) -> pa.RecordBatch:
+            keys, texts = held[learned]
+            values = next(chunks), learned, keys, [len(t) for t in texts], _packed(np.concatenate(texts)[None])
+            held[learned], room[learned] = ([], []), CHUNK_TOKENS
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types.values())], names=list(types))
+        for batch in batches:
+            for k, body, learned in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
+                tokens = shared.value.of(body.as_py())
+                held[learned][0].append(k)
+                held[learned][1].append(tokens)
+                room[learned] -= len(tokens)
+                if room[learned] <= 0:
+                    yield chunk(learned)
+        yield from (chunk(learned) for learned in held if held[learned][0])
+    kind = rows.schema["key"].dataType.simpleString()
+    return stored(rows.mapInArrow(run, f"chunk bigint, learned boolean, keys array<{kind}>, sizes array<bigint>, tokens binary"), "token_chunks")
+
+
+def _text(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias("text")
+
+
+def fit(docs: DataFrame, text: str = "text", order: int = ORDER, *, learn: Column | None = None, key: str | None = None) -> KatzModel:
+    """Learn from all texts of ``docs``, or from those for which ``learn`` is true.  Null texts count as empty: they have an ``END`` only.
+
+    With a ``key``, ``score`` can score the texts of ``docs`` themselves, those held out too.
+    """
+    learned = F.lit(True) if learn is None else learn
+    words = stored(count_words(docs.where(learned).select(_text(text))).where("n > 0"), "word_counts")
     n_tokens, n_words = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
     n_texts = sum(r.n for r in words.where(F.octet_length("word") == 0).collect())
     frequent = words.where((F.col("n") >= max(1, n_tokens * KNOWN_SHARE)) & (F.octet_length("word") > 0)).collect()
     numbers = WordNumbers([bytes(r.word) for r in sorted(frequent, key=lambda r: (-r.n, r.word))], n_words)
-    shared, ranges = docs.sparkSession.sparkContext.broadcast(numbers), n_tokens // RANGE_TOKENS + 8
+    texts = _numbered_texts(docs, numbers, F.lit(None).cast("long") if key is None else F.col(key), text, learned, 0)
+    return KatzModel(texts, key, numbers, order, n_tokens // RANGE_TOKENS + 8, n_texts, n_tokens, n_words)
 
-    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
-        grams, number = n_grams(held, order)[-1]
-        rows = np.vstack((grams, np.bincount(number).astype(np.uint64)))
-        by_end, cuts = _by_range(_end(grams), ranges)
-        return pa.RecordBatch.from_arrays([pa.array([i for i, _, _ in cuts], pa.int32()),
-                                           pa.array([_packed(rows[:, by_end[a:b]]) for _, a, b in cuts], pa.binary())], names=["range", "grams"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for body in batch.column(0).cast(pa.binary()):
-                held.append(shared.value.of(body.as_py()))
-                size += len(held[-1])
-                if size >= CHUNK_TOKENS:
-                    yield counts(held)
-                    held, size = [], 0
-        if held:
-            yield counts(held)
 
-    parts, levels, factors = texts.mapInArrow(count, "range int, grams binary"), [], {}
-    for size in range(order, 0, -1):
-        found = stored(parts.groupBy("range").applyInArrow(_add_up(size, ranges), "size int, range int, grams binary, low array<bigint>"), "gram_counts")
-        levels.append(found.where((F.col("size") == size) & F.col("range").isNotNull()).select("size", "range", "grams"))
-        parts = found.where(F.col("size") == size - 1).select("range", "grams")
-        low = found.where("low is not null").agg(*[F.sum(F.get("low", F.lit(i))) for i in range(LARGEST_DISCOUNTED + 1)]).first()
-        factors[size] = np.array([0, *good_turing({r: n or 0 for r, n in enumerate(low, 1)}), 1]) if size > 1 else None
-    return KatzModel(reduce(DataFrame.union, levels), numbers, order, ranges, n_texts, n_tokens, n_words, factors)
+#: What a range of contexts says to a chunk about its n-grams; ``low`` is the number of n-grams with each of the lowest counts.
+ANSWER = {"chunk": pa.int64(), "size": pa.int32(), "range": pa.int32(), "counts": pa.binary(), "left": pa.binary(), "low": pa.list_(pa.int64())}
+ANSWER_SCHEMA = "chunk bigint, size int, range int, counts binary, left binary, low array<bigint>"
 
 
-def _answer(factors: dict[int, np.ndarray | None]):
-    """For one range of contexts, the counts of each chunk's n-grams.
+def _answer(size: int, shorter: np.ndarray | None):
+    """Count the n-grams of one range of contexts, and tell each chunk the counts of its own.
 
-    For n-grams never seen, ``left`` has the sums of what is kept for the words after their context, with and without the
-    context's first word.
+    For n-grams never seen, ``left`` has what is known of the words after their context: how many were seen once, twice and so on
+    there, and the sum of what is kept for them without the context's first word, by the factors ``shorter``.
     """
-    def run(key: tuple, asked: pa.Table) -> pa.Table:
-        size, chunks = key[0].as_py(), asked["chunk"].to_pylist()
-        packets = asked["grams"].to_pylist()
-        model = np.concatenate([np.zeros((size + 2, 0), np.uint64), *[_unpacked(g, size + 2) for c, g in zip(chunks, packets) if c is None]], axis=1)
-        parts = [(c, _unpacked(g, size)) for c, g in zip(chunks, packets) if c is not None]
-        asks = np.concatenate([np.zeros((size, 0), np.uint64), *[p for _, p in parts]], axis=1)
-        n, n_end, known = model[size], model[size + 1], model.shape[1]
-        number = _numbered(np.concatenate((_hashed(model[:size]), _hashed(asks))))[1]
-        counts = np.bincount(number[:known], n, minlength=len(number))[number[known:]].astype(np.uint64)
-        left = np.zeros((2, len(counts)))
-        if size > 1:
-            new = counts == 0
-            context = _numbered(np.concatenate((_hashed(model[:size - 1]), _hashed(asks[:size - 1, new]))))[1]
-            for row, kept in zip(left, (_kept(n, factors[size]), _kept(n_end, factors[size - 1]))):
-                row[new] = np.bincount(context[:known], kept, minlength=len(context))[context[known:]]
-        made, start = [], 0
-        for chunk, part in parts:
-            own = slice(start, start := start + part.shape[1])
-            made.append((chunk, size, key[1].as_py(), _packed(counts[None, own]), _packed(left[:, own][:, counts[own] == 0].view(np.uint64))))
-        return pa.table([pa.array([m[i] for m in made], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                        names=["chunk", "size", "range", "counts", "left"])
+    def run(parts: pa.Table) -> pa.Table:
+        learned, place = parts["learned"].to_pylist(), parts["range"][0].as_py()
+        packets = [_unpacked(g, size + 2 * own) for g, own in zip(parts["grams"].to_pylist(), learned)]
+        widths = [p.shape[1] for p in packets]
+        grams, known = np.concatenate([p[:size] for p in packets], axis=1), np.repeat(learned, widths)
+        n_own, n_end = np.concatenate([np.zeros((2, 0), np.uint64), *[p[size:] for p, own in zip(packets, learned) if own]], axis=1)
+        del packets
+        at, number = _numbered(_hashed(grams))
+        n = np.bincount(number[known], n_own, minlength=len(at)).astype(np.uint64)
+        counts = n[number]
+        new = counts == 0
+        left = np.zeros((LARGEST_DISCOUNTED + 1, np.count_nonzero(new)), np.uint64)
+        if size > 1 and new.any():
+            end, seen = np.zeros(len(at), np.uint64), n > 0
+            end[number[known]] = n_end
+            n_seen, of_seen = n[seen], np.count_nonzero(seen)
+            context = _numbered(np.concatenate((_hashed(grams[:-1, at[seen]]), _hashed(grams[:-1, new]))))[1]
+            context, asked = context[:of_seen], context[of_seen:]
+            for r in range(1, LARGEST_DISCOUNTED + 1):
+                left[r - 1] = np.bincount(context[n_seen == r], minlength=len(at) + len(asked))[asked]
+            left[-1] = np.bincount(context, _kept(end[seen], shorter), minlength=len(at) + len(asked))[asked].view(np.uint64)
+        low = np.bincount(np.minimum(n, LARGEST_DISCOUNTED + 2).astype(np.int64), minlength=LARGEST_DISCOUNTED + 3)[1:-1].tolist()
+        made, start, start_new = [(None, size, place, None, None, low)], 0, 0
+        for chunk, width in zip(parts["chunk"].to_pylist(), widths):
+            own = counts[start:start + width]
+            end_new = start_new + np.count_nonzero(own == 0)
+            if chunk is not None:
+                made.append((chunk, size, place, _packed(own[None]), _packed(left[:, start_new:end_new]), None))
+            start, start_new = start + width, end_new
+        return pa.table([pa.array(v, t) for v, t in zip(zip(*made), ANSWER.values())], names=list(ANSWER))
     return run
 
 
-def score(docs: DataFrame, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _told(answers: list[dict], size: int, grams: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The counts of a chunk's n-grams, which of them were never seen, and what is left for those."""
+    own = sorted((a for a in answers if a["size"] == size), key=lambda a: a["range"])
+    by_context, n = _by_range(grams, ranges)[0], np.empty(grams.shape[1], np.uint64)
+    n[by_context] = np.concatenate([_unpacked(a["counts"], 1)[0] for a in own])
+    return n, by_context[n[by_context] == 0], np.concatenate([_unpacked(a["left"], LARGEST_DISCOUNTED + 1) for a in own], axis=1)
+
+
+def score(docs: DataFrame | None, model: KatzModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_tokens, n_known, base_score, score)``, one row for each key.
 
     ``base_score`` is an add-one unigram score; ``score`` is the model's log10
     probability of the text with its end.  Rows that repeat a key get their mean,
     and rows without a key count as one.  Null texts count as empty ones.
+    Without ``docs``, the texts that the model was fitted with are scored; each of
+    their n-grams is then sent once, to be counted and to be asked about.
     """
-    shared, order, ranges = docs.sparkSession.sparkContext.broadcast(model.numbers), model.order, model.ranges
-    factors, n_texts = model.factors, model.n_texts
-    key_type = to_arrow_type(docs.schema[key].dataType)
-    scale, kind = model.n_tokens + model.n_words + 1, docs.schema[key].dataType.simpleString()
-
-    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, keys, held, size = TaskContext.get().partitionId() << 33, [], [], 0
-
-        def chunk() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([
-                pa.array([number], pa.int64()), pa.array([keys], pa.list_(key_type)), pa.array([[len(h) for h in held]], pa.list_(pa.int64())),
-                pa.array([_packed(np.concatenate(held)[None])], pa.binary())], names=["chunk", "keys", "sizes", "tokens"])
-        for batch in batches:
-            for k, body in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                keys.append(k)
-                held.append(shared.value.of(body.as_py()))
-                size += len(held[-1])
-                if size >= CHUNK_TOKENS:
-                    yield chunk()
-                    number, keys, held, size = number + 1, [], [], 0
-        if held:
-            yield chunk()
-
-    def opened(row: dict) -> list[tuple[np.ndarray, np.ndarray]]:
-        return n_grams(np.split(_unpacked(row["tokens"], 1)[0], np.cumsum(row["sizes"])[:-1]), order)
-
-    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist())
-
-    def asking(turn: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in rows_of(batches):
-                for size, (grams, _) in enumerate(opened(row), 1):
-                    by_context, cuts = _by_range(_context(grams), ranges)
-                    made = [(row["chunk"], size, i, _packed(grams[:, by_context[a:b]])) for i, a, b in cuts if i % PASSES == turn]
-                    yield pa.RecordBatch.from_arrays([pa.array([m[i] for m in made], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                                                     names=["chunk", "size", "range", "grams"])
+    order, ranges, n_texts, scale = model.order, model.ranges, model.n_texts, model.n_tokens + model.n_words + 1
+    if docs is None:
+        key, chunks = model.key, model.texts.withColumn("scored", F.lit(True))
+    else:
+        asked = _numbered_texts(docs, model.numbers, F.col(key), text, F.lit(False), 1).withColumn("scored", F.lit(True))
+        learned = model.texts.where("learned").withColumn("keys", F.lit(None).cast(asked.schema["keys"].dataType)).withColumn("scored", F.lit(False))
+        chunks = asked.unionByName(learned)
+    keys_type = chunks.schema["keys"].dataType
+    key_type, kind = to_arrow_type(keys_type.elementType), keys_type.elementType.simpleString()
+    result = {"key": key_type, "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+
+    def asking(size: int):
+        def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+            row, n = chunk.to_pylist()[0], np.zeros(1, np.uint64)
+            for length, (grams, ends, number) in enumerate(n_grams(_unpacked(row["tokens"], 1)[0], row["sizes"], order), 1):
+                if length == size:
+                    break
+                if length == size - 1 and row["learned"]:
+                    n = _told(answers.to_pylist(), length, grams, ranges)[0]
+            by_context, cuts = _by_range(grams, ranges)
+            if row["learned"]:
+                grams = np.vstack((grams, np.bincount(number).astype(np.uint64), n[ends]))
+            told = row["chunk"] if row["scored"] or size < order else None
+            return pa.table([pa.array([told] * len(cuts), pa.int64()), pa.array([row["learned"]] * len(cuts), pa.bool_()), pa.array([i for i, _, _ in cuts], pa.int32()),
+                             pa.array([_packed(grams[:, by_context[a:b]]) for _, a, b in cuts], pa.binary())], names=["chunk", "learned", "range", "grams"])
         return run
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            answers = sorted(row["answers"], key=lambda a: (a["size"], a["range"]))
-            starts = np.cumsum([0, *row["sizes"][:-1]])
-            for size, (grams, number) in enumerate(opened(row), 1):
-                own, by_context = [a for a in answers if a["size"] == size], _by_range(_context(grams), ranges)[0]
-                counts, left = np.concatenate([_unpacked(a["counts"], 1)[0] for a in own]), np.zeros((2, grams.shape[1]))
-                left[:, by_context[counts == 0]] = np.concatenate([_unpacked(a["left"], 2) for a in own], axis=1).view(float)
-                n = np.empty(len(counts), np.uint64)
-                n[by_context] = counts
-                n, kept = n[number], _kept(n, factors[size])[number]
-                if size == 1:
-                    known, base, total = n > 0, np.log10(kept / scale), np.full(len(n), float(scale))
-                    chance = base
-                else:
-                    # one more than the count of the context, so that something is always left
-                    whole = np.concatenate(([0.0], before[:-1])) + 1
-                    whole[starts] = n_texts + 1
-                    seen, (long, short) = n > 0, left[:, number]
-                    chance = np.where(seen, np.log10(np.where(seen, kept, 1) / whole), chance + np.log10((whole - long) / whole * total / (total - short)))
-                    total = whole
-                before = n
-            yield pa.RecordBatch.from_arrays([pa.array(row["keys"], key_type), pa.array(row["sizes"], pa.int64()),
-                                              *(pa.array(np.add.reduceat(v, starts)) for v in (known.astype(np.int64), base, chance))],
-                                             names=[key, "n_tokens", "n_known", "base_score", "score"])
-
-    texts = docs.select(F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("__text"))
-    chunks = stored(texts.mapInArrow(chunked, f"chunk bigint, keys array<{kind}>, sizes array<bigint>, tokens binary"), "token_chunks")
-    answers = []
-    for turn in range(PASSES):
-        asked = chunks.mapInArrow(asking(turn), "chunk bigint, size int, range int, grams binary")
-        known = model.grams.where(F.col("range") % PASSES == turn).select(F.lit(None).cast("bigint").alias("chunk"), "size", "range", "grams")
-        answers.append(stored(known.union(asked).groupBy("size", "range").applyInArrow(_answer(factors), "chunk bigint, size int, range int, counts binary, left binary"), "gram_answers"))
-    by_chunk = reduce(DataFrame.union, answers).groupBy("chunk").agg(F.collect_list(F.struct("size", "range", "counts", "left")).alias("answers"))
-    found = chunks.join(by_chunk, "chunk").mapInArrow(scored, f"`{key}` {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
-    return found.groupBy(key).agg(*[F.avg(c).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))])
+    def scored(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        if not chunk.num_rows:  # only learned from
+            return pa.table([pa.array([], t) for t in result.values()], names=list(result))
+        row, answers = chunk.to_pylist()[0], answers.to_pylist()
+        starts = np.cumsum([0, *row["sizes"][:-1]])
+        for size, (grams, _, number) in enumerate(n_grams(_unpacked(row["tokens"], 1)[0], row["sizes"], order), 1):
+            n, new, left = _told(answers, size, grams, ranges)
+            kept = _kept(n, factors[size])[number]
+            if size == 1:
+                known, base, total = n[number] > 0, np.log10(kept / scale), np.full(len(number), float(scale))
+                chance = base
+            else:
+                # one more than the count of the context, so that something is always left
+                whole = np.concatenate(([0.0], before[:-1])) + 1
+                whole[starts] = n_texts + 1
+                free, short = np.ones(len(n)), np.zeros(len(n))
+                free[new] += (np.arange(1, LARGEST_DISCOUNTED + 1) * (1 - factors[size][1:-1])) @ left[:-1]
+                short[new] = left[-1].view(float)
+                chance = np.where(n[number] > 0, np.log10(np.where(kept > 0, kept, 1) / whole),
+                                  chance + np.log10(free[number] / whole * total / (total - short[number])))
+                total = whole
+            before = n[number]
+        sums = (np.add.reduceat(v, starts) for v in (known.astype(np.int64), base, chance))
+        return pa.table([pa.array(v, t) for v, t in zip((row["keys"], row["sizes"], *sums), result.values())], names=list(result))
+
+    def with_answers(chunks: DataFrame, answers: DataFrame, run, schema: str) -> DataFrame:
+        return chunks.groupBy("chunk").cogroup(answers.where("chunk is not null").groupBy("chunk")).applyInArrow(run, schema)
+
+    answers, factors = [chunks.sparkSession.createDataFrame([], ANSWER_SCHEMA)], {0: None, 1: None}
+    for size in range(1, order + 1):
+        packets = with_answers(chunks, answers[-1], asking(size), "chunk bigint, learned boolean, range int, grams binary")
+        answers.append(stored(packets.groupBy("range").applyInArrow(_answer(size, factors[size - 1]), ANSWER_SCHEMA), "gram_answers"))
+        if size > 1:
+            low = answers[-1].where("low is not null").agg(*[F.sum(F.get("low", F.lit(i))) for i in range(LARGEST_DISCOUNTED + 1)]).first()
+            factors[size] = np.array([0, *good_turing({r: n or 0 for r, n in enumerate(low, 1)}), 1])
+    free_shuffles(chunks.sparkSession)
+    found = with_answers(chunks.where("scored"), reduce(DataFrame.union, answers[1:]), scored,
+                         f"key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return found.groupBy(F.col("key").alias(key)).agg(*[F.avg(c).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))])

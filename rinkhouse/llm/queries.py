@@ -84,8 +84,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document under a model of six sevenths of the corpus; the rest is marked as held out."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model = language_model.fit(docs.where(~held_out))
-    return language_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+    model = language_model.fit(docs, learn=~held_out, key="doc_id")
+    return language_model.score(None, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                     F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

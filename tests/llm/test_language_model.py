@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rinkhouse.llm import language_model
 from rinkhouse.session import checkpoint_root
@@ -89,6 +90,29 @@ def test_n_grams_take_less_room_than_their_texts(spark):
     assert 0 < stored_bytes() - before < sum(map(len, texts))
 
 
+def test_a_corpus_scores_its_own_texts(spark):
+    docs = documents(spark, [*_texts(150), None, ""])
+    learn = F.col("doc_id") % 7 != 2
+    own = by_id(language_model.score(None, language_model.fit(docs, learn=learn, key="doc_id")))
+    other = by_id(language_model.score(docs, language_model.fit(docs.where(learn))))
+    assert own.keys() == other.keys() and len(own) == 152
+    for i, row in own.items():
+        assert (row.n_tokens, row.n_known) == (other[i].n_tokens, other[i].n_known)
+        assert math.isclose(row.base_score, other[i].base_score) and math.isclose(row.score, other[i].score)
+
+
+def test_scoring_keeps_no_table_of_n_grams(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(300)]  # made up for the test
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(400)]
+
+    def stored_bytes():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before, docs = stored_bytes(), documents(spark, texts)
+    assert language_model.score(None, language_model.fit(docs, key="doc_id")).count() == 400
+    assert stored_bytes() - before < sum(map(len, texts)) / 3
+
+
 def test_discounts_lie_between_zero_and_one():
     assert all(0 < f < 1 for f in language_model.good_turing({1: 1000, 2: 400, 3: 220, 4: 140, 5: 100, 6: 75}))
     for counts in itertools.product((0, 3), repeat=6):
